@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanloom.functions.sql import literal
-from loanloom.operators.joins import merge
+from loanloom.functions.sql import is_in, literal
+from loanloom.operators.joins import merge, union_all
 from loanloom.sizing import collect_bounded
-from loanloom.sources.csv_tables import drop_index_columns, read_csv
-from loanloom.sources.deliveries import file_as_table, read_lines
-from loanloom.storage import is_folder, list_names
+from loanloom.sources.csv_tables import drop_index_columns, is_export, read_csv
+from loanloom.sources.deliveries import lines_as_table, read_lines
+from loanloom.storage import list_names
 
 EXTENSIONS = ("csv", "parquet")
 
@@ -23,7 +22,7 @@ class Catalog(Mapping[str, DataFrame]):
     Files that share a name make up one table. A folder with a stray file loads nothing.
     """
 
-    def __init__(self, files: Sequence[str], extension: str, read: Callable[[str], DataFrame]):
+    def __init__(self, files: list[str], extension: str, read: Callable[[list[str]], DataFrame]):
         strays = [name for name in files if not name.lower().endswith(f".{extension}")]
         if strays:
             raise ValueError(f"not .{extension} files: {', '.join(strays)}")
@@ -39,13 +38,13 @@ class Catalog(Mapping[str, DataFrame]):
         if extension not in EXTENSIONS:
             raise ValueError(f"cannot read .{extension} files, only {' and '.join(EXTENSIONS)}")
 
-        def read(name: str) -> DataFrame:
-            path = f"{folder}/{name}"
+        def read(names: list[str]) -> DataFrame:
+            paths = [f"{folder}/{name}" for name in names]
             if extension == "parquet":
-                return drop_index_columns(spark.read.parquet(path))
-            if is_folder(spark, path):
-                return read_csv(spark, path)
-            return file_as_table(read_lines(spark, folder, name))
+                return drop_index_columns(spark.read.parquet(*paths))
+            if all(is_export(spark, path) for path in paths):
+                return union_all(read_csv(spark, path) for path in paths)
+            return lines_as_table(read_lines(spark, folder, names))
 
         return cls(list_names(spark, folder), extension, read)
 
@@ -57,17 +56,14 @@ class Catalog(Mapping[str, DataFrame]):
         if not files:
             raise FileNotFoundError(folder)
         return cls(
-            files, "csv", lambda name: file_as_table(inside.where(f"file_name = {literal(name)}"))
+            files, "csv", lambda names: lines_as_table(inside.where(is_in("file_name", names)))
         )
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._files:
             raise KeyError(f"no table {name!r}; the catalog has {', '.join(self._files)}")
         if name not in self._tables:
-            self._tables[name] = reduce(
-                lambda table, part: table.unionByName(part, allowMissingColumns=True),
-                map(self._read, self._files[name]),
-            )
+            self._tables[name] = self._read(self._files[name])
         return self._tables[name]
 
     def __contains__(self, name: object) -> bool:

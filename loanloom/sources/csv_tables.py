@@ -51,6 +51,11 @@ def write_csv_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str,
     return dict(zip(tables, in_parallel(spark, export, tables)))
 
 
+def is_export(spark: SparkSession, path: str) -> bool:
+    """Whether ``write_csv_tables`` wrote the table at this path."""
+    return exists(spark, f"{path}/{_SCHEMA_FILE}")
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
@@ -63,7 +68,7 @@ def read_csv(
     index columns are dropped, ``missing`` tokens and unreadable numbers become null, and columns
     are text unless ``types`` names them.
     """
-    if exists(spark, f"{path}/{_SCHEMA_FILE}"):
+    if is_export(spark, path):
         columns = read_json(spark, f"{path}/{_SCHEMA_FILE}")
         schema = ", ".join(f"{quote(name)} {kind}" for name, kind in columns)
         return spark.read.options(**_LOSSLESS).csv(path, schema)

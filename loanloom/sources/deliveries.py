@@ -11,12 +11,12 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanloom.functions.sql import is_in, literal, named
+from loanloom.functions.sql import is_in, let, literal, named
 from loanloom.functions.text import csv_fields, is_decimal, parse_integer
 from loanloom.operators.aggregates import aggregate
 from loanloom.operators.columns import distinct_names, with_columns
-from loanloom.operators.joins import lookup_join, measured
-from loanloom.sizing import collect_bounded
+from loanloom.operators.joins import balanced_join, lookup_join, measured
+from loanloom.sizing import collect_bounded, local_table
 from loanloom.sources.csv_tables import INDEX_MARK, MISSING_TOKENS
 from loanloom.sources.files import listed_paths, relative_path
 
@@ -24,14 +24,16 @@ FILE = ("folder", "file_name")
 IS_CSV = "endswith(lower(file_name), '.csv')"
 FILE_STEM = "substring_index(file_name, '.', 1)"
 
+_IS_RECORD = "line_no > header_no AND size(fields) <= size(header)"
 
-def read_lines(spark: SparkSession, root: str, entry: str = "") -> DataFrame:
-    """The lines of all files below ``root``, or below one ``entry`` of it.
+
+def read_lines(spark: SparkSession, root: str, entries: Collection[str] = ("",)) -> DataFrame:
+    """The lines of all files below ``root``, or below some ``entries`` of it.
 
     ``folder`` is relative to ``root``, and an empty file has one empty line. Large files are read
     in splits, whose lines are numbered on from the sizes of the splits before them.
     """
-    scan = spark.read.text(f"{root}/{entry}", recursiveFileLookup=True)
+    scan = spark.read.text([f"{root}/{entry}" for entry in entries], recursiveFileLookup=True)
     lines = scan.selectExpr(
         "_metadata.file_path AS uri",
         "_metadata.file_block_start AS split_start",
@@ -112,47 +114,68 @@ def infer_types(lines: DataFrame, missing: Collection[str] = MISSING_TOKENS) ->
     All lines count except overlong ones. Whole numbers and booleans must have no gaps; with gaps
     they are 'double' and 'string'.
     """
-    records = under_headers(lines, headers_of(lines))
-    cells = records.selectExpr(
+    cells = under_headers(lines, headers_of(lines)).selectExpr(
         *FILE,
-        "fields",
-        "line_no > header_no AND size(fields) <= size(header) AS is_data",
+        f"IF({_IS_RECORD}, fields, NULL) AS record",
         "posexplode_outer(header) AS (column_no, column_name)",
     )
-    field = "get(fields, column_no)"
-    values = with_columns(cells, {"value": f"IF(is_data AND NOT {is_in(field, missing)}, {field}, NULL)"})
-    rows, present = "count_if(is_data)", "count(value)"
-    inferred = f"""CASE
-        WHEN {rows} = 0 THEN 'string'
-        WHEN count({parse_integer("value")}) = {rows} THEN 'bigint'
-        WHEN count_if({is_decimal("value")}) = {present} THEN 'double'
-        WHEN count_if(lower(value) IN ('true', 'false')) = {rows} THEN 'boolean'
-        ELSE 'string'
-    END"""
-    return aggregate(
-        values,
-        [*FILE, "column_no", "column_name"],
-        {"inferred_type": inferred, "missing_count": f"{rows} - {present}"},
-    )
+    values = with_columns(cells, {"value": field_value("record", "column_no", missing)})
+    return aggregate(values, [*FILE, "column_no", "column_name"], _type_evidence("count(record)"))
 
 
-def file_as_table(lines: DataFrame, missing: Collection[str] = MISSING_TOKENS) -> DataFrame:
-    """The lines of one file as a table with inferred types and without index columns.
+def lines_as_table(lines: DataFrame, missing: Collection[str] = MISSING_TOKENS) -> DataFrame:
+    """The files of one table as that table, with inferred types and without index columns.
 
-    Short lines are padded with nulls and overlong ones left out.
+    Files are matched by column name. Short lines are padded with nulls, overlong ones left out.
     """
-    inferred = infer_types(lines, missing).select("column_no", "column_name", "inferred_type")
-    columns = [
-        (f"get(fields, {number})", name, kind)
-        for number, name, kind in sorted(collect_bounded(inferred, "columns"))
-        if name and INDEX_MARK not in name
-    ]
-    records = under_headers(lines, headers_of(lines))
-    rows = records.where("line_no > header_no AND size(fields) <= size(header)").selectExpr(
-        *(f"CAST(IF({is_in(field, missing)}, NULL, {field}) AS {kind})" for field, _, kind in columns)
-    )
-    return rows.toDF(*distinct_names([name for _, name, _ in columns]))
+    headers = measured(headers_of(lines))
+    names, layouts = _common_columns(headers)
+    records = under_headers(lines, balanced_join(headers, layouts, ["header"])).where(_IS_RECORD)
+    rows = records.selectExpr(f"{cells_at('places', missing)} AS cells")
+    values = rows.selectExpr("posexplode_outer(cells) AS (place, value)")
+    inferred = aggregate(values, ["place"], _type_evidence("count(1)")).drop("missing_count")
+    types = dict(collect_bounded(inferred, "columns"))
+    typed = (f"CAST(cells[{place}] AS {types.get(place, 'string')})" for place in range(len(names)))
+    return rows.selectExpr(*typed).toDF(*distinct_names(names))
+
+
+def field_value(fields: str, place: str, missing: Collection[str] = MISSING_TOKENS) -> str:
+    """The field at a place; null if the line lacks it or it is spelled as missing."""
+    field = f"get({fields}, {place})"
+    return f"IF({is_in(field, missing)}, NULL, {field})"
+
+
+def cells_at(places: str, missing: Collection[str] = MISSING_TOKENS) -> str:
+    """The values of a line's ``fields`` at an array of places, in which -1 gives null."""
+    picked = f"transform({places}, place -> {field_value('line', 'place', missing)})"
+    return let("line", "fields", picked)
 
 
 def _filled_csv_lines(lines: DataFrame) -> DataFrame:
     return lines.where(f"{IS_CSV} AND line_text != ''")
+
+
+def _type_evidence(records: str) -> dict[str, str]:
+    """Aggregates over a column's ``value`` cells, given one that counts its records."""
+    inferred = f"""CASE
+        WHEN {records} = 0 THEN 'string'
+        WHEN count({parse_integer("value")}) = {records} THEN 'bigint'
+        WHEN count_if({is_decimal("value")}) = count(value) THEN 'double'
+        WHEN count_if(lower(value) IN ('true', 'false')) = {records} THEN 'boolean'
+        ELSE 'string'
+    END"""
+    return {"inferred_type": inferred, "missing_count": f"{records} - count(value)"}
+
+
+def _common_columns(headers: DataFrame) -> tuple[list[str], DataFrame]:
+    """All column names by first appearance, and their ``places`` in each different ``header``."""
+    first_use = aggregate(headers, ["header"], {"file_name": "min(file_name)"})
+    places = {
+        tuple(header): {(name, header[:i].count(name)): i for i, name in enumerate(header)}
+        for header, _ in sorted(collect_bounded(first_use, "headers"), key=lambda row: row[::-1])
+    }
+    every_column = dict.fromkeys(column for found in places.values() for column in found)
+    kept = [(name, copy) for name, copy in every_column if name and INDEX_MARK not in name]
+    layouts = [(header, [found.get(c, -1) for c in kept]) for header, found in places.items()]
+    schema = "header array<string>, places array<int>"
+    return [name for name, _ in kept], local_table(headers.sparkSession, layouts, schema)

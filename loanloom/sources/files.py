@@ -18,6 +18,6 @@ def relative_path(df: DataFrame, root: str, uri: str = "_metadata.file_path") ->
 def listed_paths(scan: DataFrame, root: str) -> DataFrame:
     """The ``path`` of every file that a scan has listed, also the empty ones that yield no row."""
     spark = scan.sparkSession
-    addresses = spark._jvm.java.lang.String.join("\n", scan._jdf.inputFiles())
+    addresses = spark._jvm.org.apache.hadoop.util.StringUtils.join("\n", scan._jdf.inputFiles())
     listed = local_table(spark, [(uri,) for uri in addresses.split("\n") if uri], "uri string")
     return listed.selectExpr(f"{relative_path(scan, root, 'uri')} AS path")

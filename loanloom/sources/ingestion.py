@@ -4,15 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from loanloom.functions.sql import is_in, let, literal, named
+from loanloom.functions.sql import literal, named
 from loanloom.functions.text import parse_finite, parse_whole, typed_value
 from loanloom.operators.columns import with_columns
 from loanloom.operators.joins import balanced_join
 from loanloom.schemas import CREDIT_TABLES, Table
 from loanloom.sizing import local_table, spread
 from loanloom.sources.batches import BatchedTables
-from loanloom.sources.csv_tables import MISSING_TOKENS
-from loanloom.sources.deliveries import FILE, FILE_STEM, headers_of, under_headers
+from loanloom.sources.deliveries import FILE, FILE_STEM, cells_at, headers_of, under_headers
 from loanloom.storage import staging_folder, write_table
 
 QUARANTINE = "quarantine"
@@ -58,8 +57,6 @@ def _credit_files(lines: DataFrame) -> DataFrame:
 
 def _checked_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Each data line as ``cells`` in declared order, or else its text and why it is rejected."""
-    field = "get(line, place)"
-    picked = f"transform(places, place -> IF({is_in(field, MISSING_TOKENS)}, NULL, {field}))"
     unreadable = f"""cell IS NOT NULL AND CASE type
         WHEN 'bigint' THEN {parse_whole("cell")} IS NULL
         WHEN 'double' THEN {parse_finite("cell")} IS NULL
@@ -70,7 +67,7 @@ def _checked_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
             THEN 'bad_number'
     END"""
     records = under_headers(spread(lines), files).where("line_no > header_no")
-    judged = with_columns(records, {"cells": let("line", "fields", picked)})
+    judged = with_columns(records, {"cells": cells_at("places")})
     return with_columns(judged, {"reason": reason}).selectExpr(
         *FILE,
         "line_no",

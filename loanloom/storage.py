@@ -107,12 +107,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
-def is_folder(spark: SparkSession, path: str) -> bool:
-    """Whether an existing path is a folder."""
-    files, location = _locate(spark, path)
-    return files.getFileStatus(location).isDirectory()
-
-
 def absolute_path(spark: SparkSession, path: str) -> str:
     """A path from its file system's root, without scheme and host."""
     files, location = _locate(spark, path)

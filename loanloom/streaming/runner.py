@@ -11,9 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loanloom.sources.batches import BatchedTables
 
+FILES_PER_BATCH = 1000
+
 
 def read_arrivals(
-    spark: SparkSession, folder: str, schema: str, files_per_batch: int = 1000
+    spark: SparkSession, folder: str, schema: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The Parquet files that appear in a folder, as a stream of bounded batches."""
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
