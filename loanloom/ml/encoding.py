@@ -17,7 +17,7 @@ from loanloom.ml.base import Fitted, Learner
 from loanloom.operators.aggregates import aggregate
 from loanloom.operators.columns import categorical_columns, distinct_names, require_columns
 from loanloom.operators.joins import balanced_join
-from loanloom.operators.profile import category_cells
+from loanloom.operators.profile import category_counts
 from loanloom.sizing import collect_bounded, local_table
 
 MISSING_CLASS = "na"
@@ -36,7 +36,7 @@ def learn_classes(
     if not any(columns.values()):
         return classes
     texts = {name: df.selectExpr(*map(quote, columns[name])) for name, df in tables.items()}
-    found = collect_bounded(category_cells(texts).distinct(), "classes", MAX_CLASSES)
+    found = collect_bounded(category_counts(texts).drop("row_count"), "classes", MAX_CLASSES)
     for table, column, value in sorted(found, key=lambda row: (row[2] is None, row[2] or "")):
         if value is not None or table in missing_is_class_in:
             classes[table][column].append(value)

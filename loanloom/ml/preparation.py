@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from loanloom.functions.numeric import finite, floored_log
 from loanloom.functions.sql import array, literal, number_array, quote
 from loanloom.ml.base import Fitted, Learner
-from loanloom.ml.summaries import Summary, summarise
+from loanloom.ml.summaries import summarise
 from loanloom.operators.aggregates import aggregate
 from loanloom.operators.columns import (
     FEATURES,
@@ -26,7 +26,7 @@ from loanloom.operators.columns import (
     require_columns,
     with_columns,
 )
-from loanloom.operators.profile import category_cells
+from loanloom.operators.profile import category_counts
 from loanloom.session import together
 from loanloom.sizing import collect_bounded
 
@@ -60,9 +60,9 @@ class Imputer(Learner):
 
 def _modes(df: DataFrame, columns: Sequence[str]) -> dict[str, str]:
     """The most frequent value of each column that has any; ties go to the first in text order."""
-    cells = category_cells({"table": df.selectExpr(*map(quote, columns))}).dropna()
-    counts = cells.groupBy("column_name", "category").count()
-    modes = aggregate(counts, ["column_name"], {"mode": "min(struct(-count, category)).category"})
+    counts = category_counts({"table": df.selectExpr(*map(quote, columns))})
+    mode = {"mode": "min(struct(-row_count, category)).category"}
+    modes = aggregate(counts.where("category IS NOT NULL"), ["column_name"], mode)
     return dict(sorted(collect_bounded(modes, "columns", len(columns))))
 
 

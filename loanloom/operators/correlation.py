@@ -19,7 +19,7 @@ from loanloom.functions.numeric import clip, finite
 from loanloom.functions.sql import constants, literal
 from loanloom.operators.aggregates import aggregate
 from loanloom.operators.columns import FEATURES, with_columns
-from loanloom.operators.matrices import to_matrix
+from loanloom.operators.matrices import matrix_chunks
 from loanloom.sizing import local_table
 
 # A pair whose variance is a smaller part of its sum of squares has lost too many digits.
@@ -74,7 +74,7 @@ class _Moments(NamedTuple):
 
 
 def _task_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parts = (_batch_moments(to_matrix(batch.column(0))) for batch in batches if batch.num_rows)
+    parts = map(_chunk_moments, matrix_chunks(batches))
     first = next(parts, None)
     if first is not None:
         count, mean, squares, products = reduce(_combine, parts, first)
@@ -93,7 +93,7 @@ def _task_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         )
 
 
-def _batch_moments(values: np.ndarray) -> _Moments:
+def _chunk_moments(values: np.ndarray) -> _Moments:
     known = np.isfinite(values)
     weights = known.astype(np.float64)
     ordered = np.sort(np.where(known, values, np.nan), axis=0)

@@ -12,7 +12,7 @@ from loanloom.functions.sql import is_in, quote
 from loanloom.operators.columns import require_columns
 from loanloom.session import shuffle_partitions
 from loanloom.sizing import is_small
-from loanloom.storage import write_table
+from loanloom.storage import materialize
 
 HOT_KEY_ROWS = 100_000
 # Past the thousand most frequent keys, none can hold more than a thousandth of the rows.
@@ -54,7 +54,7 @@ def lookup_join(
 
 def measured(df: DataFrame) -> DataFrame:
     """Store ``df`` unless it is already known to be small, so that its true size is known."""
-    return df if is_small(df) else write_table(df)
+    return df if is_small(df) else materialize(df)
 
 
 def salted_join(
@@ -113,7 +113,11 @@ def _join(
     if not match_nulls:
         return left.join(right, list(keys), how)
     twins = {key: f"_right_{key}" for key in keys}
-    same = " AND ".join(f"{quote(key)} <=> {quote(twin)}" for key, twin in twins.items())
+    # Plain equality hashes faster, and means the same for a key that cannot be null.
+    same = " AND ".join(
+        f"{quote(key)} {'<=>' if left.schema[key].nullable else '='} {quote(twin)}"
+        for key, twin in twins.items()
+    )
     return left.join(right.withColumnsRenamed(twins), F.expr(same), how).drop(*twins.values())
 
 

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 
+CHUNK_ROWS = 2048
+
 
 def to_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of equally long arrays as a matrix, with NaN for null elements."""
@@ -16,6 +20,13 @@ def to_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return values.astype(np.float64, copy=False).reshape(len(lists), lengths[0].as_py())
 
 
+def matrix_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The first column of the batches, in matrices small enough to stay in the processor's cache."""
+    for batch in batches:
+        for start in range(0, len(batch), CHUNK_ROWS):
+            yield to_matrix(batch.column(0).slice(start, CHUNK_ROWS))
+
+
 def to_lists(matrix: np.ndarray) -> pa.ListArray:
     """The rows of a matrix as a column of arrays."""
     rows, width = matrix.shape

@@ -6,23 +6,24 @@ narrow plan, however many columns and tables there are.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, FloatType, IntegralType
+from pyspark.sql.types import DataType, DoubleType, FloatType, IntegralType, StructField
 
 from loanloom.functions.numeric import finite
 from loanloom.functions.sql import array, constants, literal, named, quote
 from loanloom.operators.aggregates import aggregate
-from loanloom.operators.columns import floating_columns, with_columns
+from loanloom.operators.columns import with_columns
 from loanloom.operators.joins import balanced_join, union_all
 from loanloom.operators.quantiles import QUARTILES, exact_summary
 from loanloom.operators.ranking import number_rows
 from loanloom.sizing import local_table
-from loanloom.storage import write_table
+from loanloom.storage import materialize
 
 Tables = Mapping[str, DataFrame]
+Reader = Callable[[StructField], str]
 
 # 2**14 registers give a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -45,20 +46,18 @@ def column_profile(tables: Tables) -> DataFrame:
 
 def approximate_profile(tables: Tables) -> DataFrame:
     """Like ``column_profile``, with a sketched distinct_estimate; no value is shuffled."""
-    missing = "whole IS NULL AND real IS NULL AND text IS NULL"
-    sketch = f"hll_sketch_agg(IF({missing}, NULL, xxhash64(whole, real, text)), {SKETCH_BITS})"
     counts = {
         "row_count": "count(1)",
-        "missing_count": f"count_if({missing})",
-        "distinct_estimate": f"hll_sketch_estimate({sketch})",
+        "missing_count": "count(1) - count(value)",
+        "distinct_estimate": f"hll_sketch_estimate(hll_sketch_agg(value, {SKETCH_BITS}))",
     }
-    described = aggregate(_typed_cells(tables), ["column_id"], counts)
+    described = aggregate(_cells(tables, "bigint", _hashed), ["column_id"], counts)
     return _for_every_column(tables, described, counts=list(counts))
 
 
 def numeric_summary(tables: Tables) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of each column's finite values."""
-    summary = exact_summary(_numeric_cells(tables), ["column_id"], "number")
+    summary = exact_summary(_cells(tables, "double"), ["column_id"], "value")
     deviation = "sqrt(try_divide(squared_deviations, value_count - 1))"
     return _summary_rows(tables, with_columns(summary, {"std_value": deviation}))
 
@@ -67,15 +66,15 @@ def approximate_summary(tables: Tables, rank_error: float = 0.0005) -> DataFrame
     """Like ``numeric_summary`` in a single scan, with quartiles off by at most ``rank_error``."""
     shares = array(map(literal, QUARTILES.values()))
     summary = aggregate(
-        with_columns(_numeric_cells(tables), {"number": finite("number")}),
+        with_columns(_cells(tables, "double"), {"value": finite("value")}),
         ["column_id"],
         {
-            "value_count": "count(number)",
-            "mean_value": "avg(number)",
-            "std_value": "stddev_samp(number)",
-            "min_value": "min(number)",
-            "max_value": "max(number)",
-            "quartiles": f"percentile_approx(number, {shares}, {int(1 / rank_error)})",
+            "value_count": "count(value)",
+            "mean_value": "avg(value)",
+            "std_value": "stddev_samp(value)",
+            "min_value": "min(value)",
+            "max_value": "max(value)",
+            "quartiles": f"percentile_approx(value, {shares}, {int(1 / rank_error)})",
         },
     )
     quartiles = {name: f"quartiles[{index}]" for index, name in enumerate(QUARTILES)}
@@ -84,49 +83,49 @@ def approximate_summary(tables: Tables, rank_error: float = 0.0005) -> DataFrame
 
 def missing_share(tables: Tables) -> DataFrame:
     """Per table: cell_count, missing_cells (null or NaN) and their missing_share."""
-    totals = union_all(
-        df.selectExpr(
+
+    def counted(name: str, df: DataFrame) -> DataFrame:
+        known = array(f"count({_known(field)})" for field in df.schema)
+        cells = f"count(1) * {len(df.columns)}"
+        return df.selectExpr(
             f"{literal(name)} AS table_name",
-            f"count(1) * {len(df.columns)} AS cell_count",
-            f"coalesce(sum({_gaps_in(_missing_mask(df))}), 0) AS missing_cells",
+            f"{cells} AS cell_count",
+            f"aggregate({known}, {cells}, (rest, n) -> rest - n) AS missing_cells",
         )
-        for name, df in tables.items()
-    )
+
+    totals = union_all(counted(name, df) for name, df in tables.items())
     return with_columns(totals, {"missing_share": "try_divide(missing_cells, cell_count)"})
 
 
 def missing_map(df: DataFrame, key: str) -> DataFrame:
     """Per row: a missing_mask with '1' for each null or NaN column, and their missing_count."""
-    masks = df.selectExpr(quote(key), f"{_missing_mask(df)} AS missing_mask")
-    return with_columns(masks, {"missing_count": _gaps_in("missing_mask")})
-
-
-def category_cells(tables: Tables) -> DataFrame:
-    """One row per cell: table_name, column_name and the value as text in category."""
-    return union_all(
-        df.selectExpr(
-            f"posexplode({array(f'string({quote(column)})' for column in df.columns)})"
-        ).selectExpr(
-            f"{literal(name)} AS table_name",
-            f"{constants(df.columns)}[pos] AS column_name",
-            "col AS category",
-        )
-        for name, df in tables.items()
-        if df.columns
+    marks = ", ".join(f"IF({_known(field)} IS NULL, '1', '0')" for field in df.schema)
+    masks = df.selectExpr(quote(key), f"concat({marks}) AS missing_mask")
+    return with_columns(masks, {"missing_count": "length(replace(missing_mask, '0', ''))"})
+
+
+def category_counts(tables: Tables) -> DataFrame:
+    """The row_count of each table_name, column_name and category (the value as text, or null)."""
+    counts = aggregate(_cells(tables, "string"), ["column_id", "value"], {"row_count": "count(1)"})
+    owners, columns = zip(*((name, c) for name, df in tables.items() for c in df.columns))
+    return counts.selectExpr(
+        f"{constants(owners)}[column_id] AS table_name",
+        f"{constants(columns)}[column_id] AS column_name",
+        "value AS category",
+        "row_count",
     )
 
 
 def value_counts(tables: Tables) -> DataFrame:
     """The row_count of each non-null category, with rank_no by falling count, then by text."""
-    cells = category_cells(tables).where("category IS NOT NULL")
-    counts = aggregate(cells, cells.columns, {"row_count": "count(1)"})
+    counts = category_counts(tables).where("category IS NOT NULL")
     order = [F.desc("row_count"), F.asc("category")]
     return number_rows(counts, ["table_name", "column_name"], order, "rank_no")
 
 
 def distinct_values(tables: Tables) -> DataFrame:
     """Each column's categories, with value_no from 1 in code-point order and null last."""
-    values = category_cells(tables).distinct()
+    values = category_counts(tables).drop("row_count")
     order = [F.asc_nulls_last("category")]
     return number_rows(values, ["table_name", "column_name"], order, "value_no")
 
@@ -135,7 +134,7 @@ def box_stats(df: DataFrame, group: str, value: str) -> DataFrame:
     """Box-plot numbers per group. A whisker ends at the last value within 1.5 box lengths."""
     values = df.selectExpr(quote(group), f"{finite(quote(value))} AS _amount").dropna()
     box = ["value_count", "mean_value", *QUARTILES]
-    boxes = write_table(exact_summary(values, [group], "_amount").select(quote(group), *box))
+    boxes = materialize(exact_summary(values, [group], "_amount").select(quote(group), *box))
     reach = "1.5D * (q3 - q1)"
     whiskers = {
         "whisker_low": f"least(q1, min(_amount) FILTER (WHERE _amount >= q1 - {reach}))",
@@ -146,34 +145,33 @@ def box_stats(df: DataFrame, group: str, value: str) -> DataFrame:
     )
 
 
-def _missing_mask(df: DataFrame) -> str:
-    floating = set(floating_columns(df))
-    tests = (
-        f"{quote(name)} IS NULL" + (f" OR isnan({quote(name)})" if name in floating else "")
-        for name in df.columns
-    )
-    return f"array_join(transform({array(tests)}, missing -> IF(missing, '1', '0')), '')"
-
-
-def _gaps_in(mask: str) -> str:
-    return f"length(replace({mask}, '0', ''))"
-
-
 def _first_column_ids(tables: Tables) -> list[tuple[int, DataFrame]]:
     """Each table with the id of its first column; ids run on from table to table."""
     widths = [len(df.columns) for df in tables.values()]
     return [(sum(widths[:index]), df) for index, df in enumerate(tables.values())]
 
 
-def _numeric_cells(tables: Tables) -> DataFrame:
+def _cells(tables: Tables, kind: str, read: Reader = lambda field: quote(field.name)) -> DataFrame:
+    """One row of (column_id, value) per cell, with all values cast to one type."""
     return union_all(
         df.selectExpr(
-            f"posexplode({array(f'double({quote(name)})' for name in df.columns)})"
-        ).selectExpr(f"{first} + pos AS column_id", "double(col) AS number")
+            f"posexplode({array(f'{kind}({read(field)})' for field in df.schema)})"
+        ).selectExpr(f"{first} + pos AS column_id", "col AS value")
         for first, df in _first_column_ids(tables)
+        if df.columns
     )
 
 
+def _known(field: StructField) -> str:
+    """A column with NaN turned into null."""
+    name = quote(field.name)
+    return f"nanvl({name}, NULL)" if _slot(field.dataType) == "real" else name
+
+
+def _hashed(field: StructField) -> str:
+    return f"IF({_known(field)} IS NULL, NULL, xxhash64({quote(field.name)}))"
+
+
 def _slot(kind: DataType) -> str:
     if isinstance(kind, IntegralType):
         return "whole"

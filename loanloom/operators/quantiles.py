@@ -18,7 +18,7 @@ from loanloom.functions.sql import array, literal, named, quote
 from loanloom.operators.aggregates import aggregate
 from loanloom.operators.columns import with_columns
 from loanloom.operators.joins import balanced_join
-from loanloom.storage import write_table
+from loanloom.storage import materialize
 
 QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
 SORTABLE_ROWS = 100_000
@@ -58,13 +58,14 @@ def exact_summary(
             break
 
     by_rank = {"_at": "map_from_entries(collect_list(struct(_rank, _low)))"}
-    found = aggregate(located, groups, {**{name: f"max({name})" for name in _MOMENTS}, **by_rank})
+    ranked = with_columns(located, {"_rank": "explode(_ranks)"})
+    found = aggregate(ranked, groups, {**{name: f"max({name})" for name in _MOMENTS}, **by_rank})
     results = {name: _interpolated(position) for name, position in positions.items()}
     return found.selectExpr(*map(quote, groups), *_MOMENTS, *named(results))
 
 
 def _first_scan(values: DataFrame, groups: Sequence[str], positions: Sequence[str]) -> DataFrame:
-    """One row per group and wanted rank: the group's moments and the bin that holds the rank."""
+    """The bins that hold wanted ``_ranks``, each with the moments of its whole group."""
     content = {**_BIN_CONTENT, "_sum": "sum(_value)", "_variance": "var_pop(_value)"}
     bins = aggregate(with_columns(values, {"_bin": _FIRST_BIN}), [*groups, "_bin"], content)
     partition = f"PARTITION BY {', '.join(map(quote, groups))}"
@@ -77,21 +78,25 @@ def _first_scan(values: DataFrame, groups: Sequence[str], positions: Sequence[st
     }
     spread = "_size * (_variance + pow(_sum / _size - mean_value, 2))"
     ranks = array(f"{side}{position}" for position in positions for side in ("floor", "ceil"))
-    inside = f"filter(array_distinct({ranks}), r -> r >= _before AND r < _before + _size)"
-    moments = {
+    derived = {
         "mean_value": "IF(min_value = max_value, min_value, mean_value)",
         "squared_deviations": f"IF(min_value = max_value, 0, sum({spread}) OVER ({partition}))",
+        "_ranks": f"array_distinct({ranks})",
     }
-    return with_columns(with_columns(bins, totals), moments).selectExpr(
-        *map(quote, groups), *_MOMENTS, f"explode({inside}) AS _rank", "_before", *_BIN_CONTENT
-    )
+    return _holding_ranks(with_columns(with_columns(bins, totals), derived), groups)
+
+
+def _holding_ranks(bins: DataFrame, groups: Sequence[str]) -> DataFrame:
+    inside = "filter(_ranks, r -> r >= _before AND r < _before + _size) AS _ranks"
+    columns = [*map(quote, groups), *_MOMENTS, inside, "_before", *_BIN_CONTENT]
+    return bins.selectExpr(*columns).where("size(_ranks) > 0")
 
 
 def _store(located: DataFrame) -> tuple[DataFrame, int]:
     """Store the search state, and tell the size of the largest bin with several values in it."""
     progress = Observation()
     largest = F.expr("coalesce(max(IF(_low < _high, _size, 0)), 0) AS largest")
-    return write_table(located.observe(progress, largest)), progress.get["largest"]
+    return materialize(located.observe(progress, largest)), progress.get["largest"]
 
 
 def _narrow(
@@ -104,11 +109,10 @@ def _narrow(
         inside.where("_value BETWEEN _low AND _high"),
         {"_bin": f"IF(_size <= {sortable_rows}, _value, {part})"},
     )
-    bins = aggregate(parted, [*groups, *_MOMENTS, "_rank", "_before", "_bin"], _BIN_CONTENT)
-    window = f"PARTITION BY {', '.join(map(quote, groups))}, _rank ORDER BY _bin"
+    bins = aggregate(parted, [*groups, *_MOMENTS, "_ranks", "_before", "_bin"], _BIN_CONTENT)
+    window = f"PARTITION BY {', '.join(map(quote, groups))}, _before ORDER BY _bin"
     placed = with_columns(bins, {"_before": f"_before + sum(_size) OVER ({window}) - _size"})
-    narrowed = placed.where("_rank >= _before AND _rank < _before + _size").drop("_bin")
-    return located.where("_low = _high").unionByName(narrowed)
+    return located.where("_low = _high").union(_holding_ranks(placed, groups))
 
 
 def _interpolated(position: str) -> str:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from loanloom.operators.aggregates import aggregate
 from loanloom.operators.joins import balanced_join
 from loanloom.sizing import collect_bounded, is_small, local_table
-from loanloom.storage import checkpoint
+from loanloom.storage import materialize
 
 BUCKET = "_bucket"
 
@@ -29,7 +29,7 @@ def number_rows(
         return df.withColumn(name, place.cast("bigint"))
     # Range bounds are sampled anew on every evaluation, so the buckets are stored before use.
     ranged = df.repartitionByRange(*groups, *order).withColumn(BUCKET, F.spark_partition_id())
-    return number_in_buckets(checkpoint(ranged), groups, [BUCKET], order, name).drop(BUCKET)
+    return number_in_buckets(materialize(ranged), groups, [BUCKET], order, name).drop(BUCKET)
 
 
 def number_in_buckets(

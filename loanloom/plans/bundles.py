@@ -20,14 +20,14 @@ from loanloom.schemas import APPLICATIONS, CLIENT, HISTORIES, LABEL, REQUEST
 from loanloom.session import together
 from loanloom.sources import bundle_reader, bundle_writer
 from loanloom.sources.tables import read_credit_tables, read_table
-from loanloom.storage import write_table, write_tables
+from loanloom.storage import materialize, scratch_space, write_table, write_tables
 
 
 def validate_bundles(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, requests_dir: str | None = None
 ) -> DataFrame:
     """Say why each request cannot be scored, and set those aside with their bodies."""
-    checked = write_table(bundle_reader.check_requests(_requests(spark, data_dir, requests_dir)))
+    checked = materialize(bundle_reader.check_requests(_requests(spark, data_dir, requests_dir)))
     _set_aside(checked, output_folder(spark, output_dir))
     return checked.drop("body")
 
@@ -92,9 +92,11 @@ def export_client_bundles(
     rows_per_document: int = bundle_writer.ROWS_PER_DOCUMENT,
 ) -> DataFrame:
     """Write every applicant's rows as lines of JSON in ``bundles.jsonl``; count what was written."""
-    bundles = bundle_writer.to_bundles(by_client(read_credit_tables(spark, data_dir)), rows_per_document)
+    tables = read_credit_tables(spark, data_dir)
     path = f"{output_folder(spark, output_dir)}/bundles.jsonl"
-    bundle_writer.write_bundle_lines(bundles, path)
+    with scratch_space(spark):
+        bundles = bundle_writer.to_bundles(by_client(tables), rows_per_document)
+        bundle_writer.write_bundle_lines(bundles, path)
     histories = ("bureau", "balance", "previous", "pos", "payment", "card")
     return bundle_writer.count_written(spark, path).toDF(
         CLIENT, *(f"{history}_rows" for history in histories), "missing_cells"
@@ -110,9 +112,9 @@ def example_bundles(
 ) -> DataFrame:
     """Draw applicants of each outcome, and write each as ``Example_<outcome>_<n>/data.json``."""
     tables = read_credit_tables(spark, data_dir)
-    drawn = write_table(sample_rows(tables[APPLICATIONS.name], CLIENT, per_class, seed, per=[LABEL]))
+    drawn = materialize(sample_rows(tables[APPLICATIONS.name], CLIENT, per_class, seed, per=[LABEL]))
     documents = bundle_writer.to_bundles(by_client(cascade(tables, drawn)), rows_per_document=None)
-    examples = write_table(
+    examples = materialize(
         attach(drawn, documents, [CLIENT]).selectExpr(
             LABEL,
             "int(draw_no - 1) AS example_no",
@@ -133,7 +135,7 @@ def _requests(spark: SparkSession, data_dir: str, requests_dir: str | None) -> D
 
 def _parsed(spark: SparkSession, data_dir: str, requests_dir: str | None) -> DataFrame:
     requests = bundle_reader.distinct_requests(_requests(spark, data_dir, requests_dir))
-    return write_table(bundle_reader.parse_requests(requests))
+    return materialize(bundle_reader.parse_requests(requests))
 
 
 def _set_aside(judged: DataFrame, folder: str) -> None:

@@ -13,14 +13,13 @@ from loanloom.credit.builder import (
     as_codes,
     fit_on_train,
     learn_credit_classes,
-    select_features,
 )
 from loanloom.credit.tables import IS_TRAIN, SPLIT
 from loanloom.functions.numeric import finite
 from loanloom.functions.sql import constants, literal, named
 from loanloom.ml.preparation import VectorPreparer
 from loanloom.operators.aggregates import aggregate, roll_up, statistics
-from loanloom.operators.columns import FEATURES, clear_non_finite, feature_cells, melt, unpack
+from loanloom.operators.columns import FEATURES, clear_non_finite, feature_cells, melt, pack, unpack
 from loanloom.operators.joins import union_all
 from loanloom.plans.folders import output_folder, read_applications, read_split_tables
 from loanloom.schemas import (
@@ -35,7 +34,7 @@ from loanloom.schemas import (
     PREVIOUS,
 )
 from loanloom.sources.tables import read_credit_table, read_credit_tables
-from loanloom.storage import checkpoint, write_table
+from loanloom.storage import write_table
 
 
 def feature_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -47,9 +46,9 @@ def feature_matrix(spark: SparkSession, data_dir: str, output_dir: str | None =
     tables, folder = read_credit_tables(spark, data_dir), output_folder(spark, output_dir)
     builder = FeatureBuilder.fit(tables)
     builder.save(f"{folder}/builder")
-    matrix = checkpoint(builder.transform(tables, carry=[LABEL]))
-    write_table(unpack(matrix, builder.names), f"{folder}/features.parquet")
-    return select_features(matrix, builder.names, FeatureBuilder.engineered().names)
+    by_name = unpack(builder.transform(tables, carry=[LABEL]), builder.names)
+    written = write_table(by_name, f"{folder}/features.parquet", dictionary=False)
+    return pack(written, FeatureBuilder.engineered().names, keep=[CLIENT, LABEL])
 
 
 def train_test_feature_tables(
@@ -65,7 +64,7 @@ def train_test_feature_tables(
     builder, matrix = fit_on_train(read_split_tables(spark, data_dir), max_missing_rate)
     folder, names = output_folder(spark, output_dir), builder.names
     builder.save(f"{folder}/builder")
-    write_table(unpack(matrix, names), f"{folder}/features.parquet", partition_by=SPLIT)
+    write_table(unpack(matrix, names), f"{folder}/features.parquet", SPLIT, dictionary=False)
     summary = {
         "row_count": "count(1)",
         "missing_count": "count_if(value IS NULL)",

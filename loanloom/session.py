@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -21,6 +22,15 @@ SETTINGS = {
     # One feature plan generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
+# Short local jobs spend much of their time on class loading and on touching fresh memory.
+_LOCAL_JVM_OPTIONS = (
+    "-XX:+UseParallelGC",
+    "-XX:+UseTransparentHugePages",
+    "-Xms2g",
+    "-Xmn768m",
+    "-XX:MetaspaceSize=512m",
+    "-XX:ReservedCodeCacheSize=512m",
+)
 
 
 def build_session(
@@ -38,7 +48,7 @@ def local_session(cores: int | str = "*", partitions: int = 8, memory: str = "8g
         {
             "spark.sql.shuffle.partitions": str(partitions),
             "spark.driver.memory": memory,
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": " ".join(_LOCAL_JVM_OPTIONS),
             "spark.buffer.pageSize": "2m",
             "spark.broadcast.blockSize": "256k",
         },
@@ -55,7 +65,10 @@ def in_parallel(
 ) -> list[Result]:
     """Submit the Spark jobs of ``action`` for up to ``limit`` items at once; keep the order."""
     with ThreadPoolExecutor(limit) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         return [future.result() for future in futures]
 
 

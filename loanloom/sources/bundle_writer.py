@@ -12,7 +12,7 @@ from loanloom.functions.sql import array, constants, let, literal, named, quote
 from loanloom.operators.aggregates import aggregate
 from loanloom.operators.joins import balanced_join, union_all
 from loanloom.schemas import APPLICATIONS, CLIENT, CREDIT_TABLES, HISTORIES, Table
-from loanloom.storage import checkpoint, list_names, move_file, staging_folder, write_table
+from loanloom.storage import list_names, materialize, move_file, scratch_folder, scratch_space
 
 ROWS_PER_DOCUMENT = 20_000
 
@@ -56,8 +56,8 @@ def write_bundle_lines(bundles: DataFrame, path: str) -> None:
 def write_bundle_files(bundles: DataFrame, root: str) -> None:
     """Write each of a few documents as ``<root>/<folder>/data.json``, replacing an older file."""
     spark = bundles.sparkSession
-    with staging_folder(spark, root) as staging:
-        written = f"{staging}/documents"
+    with scratch_space(spark):
+        written = scratch_folder(spark, parent=root)
         bundles.select("folder", "document").write.partitionBy("folder").text(written)
         for entry in list_names(spark, written):
             if folder := entry.partition("folder=")[2]:
@@ -89,13 +89,13 @@ def _in_parts(rows: DataFrame, rows_per_document: int | None) -> DataFrame:
     if rows_per_document is None:
         return rows.selectExpr("*", *whole)
     sizes = aggregate(rows, [CLIENT], {"parts": f"ceil(count(1) / {rows_per_document})"})
-    large = write_table(sizes.where("parts > 1"))
+    large = materialize(sizes.where("parts > 1"))
     # Serial numbers also part identical rows. A retry may assign them otherwise, so they are stored.
     numbered = balanced_join(rows, large, [CLIENT]).selectExpr(
         "*", "monotonically_increasing_id() AS serial"
     )
     part = f"IF({_IS_APPLICATION}, sequence(0, parts - 1), array(pmod(xxhash64(serial), parts)))"
-    divided = checkpoint(numbered).selectExpr("*", f"explode({part}) AS part").drop("serial")
+    divided = materialize(numbered).selectExpr("*", f"explode({part}) AS part").drop("serial")
     return balanced_join(rows, large, [CLIENT], "left_anti").selectExpr("*", *whole).union(divided)
 
 

@@ -12,7 +12,7 @@ from loanloom.schemas import CREDIT_TABLES, Table
 from loanloom.sizing import local_table, spread
 from loanloom.sources.batches import BatchedTables
 from loanloom.sources.deliveries import FILE, FILE_STEM, cells_at, headers_of, under_headers
-from loanloom.storage import staging_folder, write_table
+from loanloom.storage import materialize, scratch_space
 
 QUARANTINE = "quarantine"
 LOADED_FILES = "loaded_files"
@@ -30,10 +30,10 @@ def ingest(lines: DataFrame, folder: str) -> BatchedTables:
     files = _credit_files(lines)
     if store.next_batch:
         files = files.join(store.read(LOADED_FILES), list(FILE), "left_anti")
-    with staging_folder(spark) as staging:
-        files = write_table(files, f"{staging}/files")
+    with scratch_space(spark):
+        files = materialize(files)
         # Lines are split and checked once; each table then reads only its own partition.
-        checked = write_table(_checked_lines(lines, files), f"{staging}/lines", "table_name")
+        checked = materialize(_checked_lines(lines, files), partition_by="table_name")
         rejected = checked.where("reason IS NOT NULL").drop("cells")
         tables = {table.name: _typed_rows(checked, table) for table in CREDIT_TABLES}
         store.append(

@@ -13,6 +13,7 @@ import threading
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loanloom.session import in_parallel
 
 _ROOT_LOCK = threading.Lock()
+_SCRATCH: ContextVar[list[str]] = ContextVar("scratch")
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -40,35 +42,54 @@ def _temporary_root(master: str) -> str:
     return folder
 
 
-def fresh_folder(spark: SparkSession, purpose: str) -> str:
-    """A path under the shared folder that nothing has used yet."""
-    return f"{shared_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+def fresh_folder(spark: SparkSession, purpose: str, parent: str | None = None) -> str:
+    """A path that nothing has used yet, inside ``parent`` or else the shared folder."""
+    return f"{(parent or shared_root(spark)).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
 @contextmanager
-def staging_folder(spark: SparkSession, parent: str | None = None) -> Iterator[str]:
-    """Lend a new folder inside ``parent`` (default: the shared folder), then remove just it."""
-    folder = f"{parent or shared_root(spark)}/staging-{uuid.uuid4().hex}"
-    files, path = _locate(spark, folder)
-    files.mkdirs(path)
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate results made inside the block, and only those, when it ends."""
+    made: list[str] = []
+    outer = _SCRATCH.set(made)
     try:
-        yield folder
+        yield
     finally:
-        files.delete(path, True)
+        _SCRATCH.reset(outer)
+        for path in made:
+            files, location = _locate(spark, path)
+            files.delete(location, True)
+
+
+def scratch_folder(spark: SparkSession, parent: str | None = None) -> str:
+    """A fresh folder that lasts as long as the enclosing ``scratch_space``, if there is one."""
+    folder = fresh_folder(spark, "scratch", parent)
+    _SCRATCH.get([]).append(folder)
+    return folder
+
+
+def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Compute ``df`` once into a scratch table, which cuts its lineage and makes its size known."""
+    return write_table(df, scratch_folder(df.sparkSession), partition_by, dictionary=False)
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage, keeping its partitions and their row order."""
+    """Like ``materialize``, but uncompressed and keeping the partitions and their row order."""
     shared_root(df.sparkSession)
-    return df.checkpoint()
+    stored = df.checkpoint()
+    _SCRATCH.get([]).append(stored._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    return stored
 
 
 def write_table(
-    df: DataFrame, path: str | None = None, partition_by: str | None = None
+    df: DataFrame, path: str, partition_by: str | None = None, dictionary: bool = True
 ) -> DataFrame:
-    """Store ``df`` as Parquet at ``path`` (default: a fresh folder) and return the stored table."""
-    path = path or fresh_folder(df.sparkSession, "table")
-    df.write.parquet(path, mode="overwrite", partitionBy=partition_by)
+    """Store ``df`` as the Parquet table at ``path``, and return the stored table.
+
+    Switching ``dictionary`` encoding off nearly halves the time to write computed doubles.
+    """
+    writer = df.write.option("parquet.enable.dictionary", dictionary)
+    writer.parquet(path, mode="overwrite", partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

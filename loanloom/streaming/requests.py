@@ -14,7 +14,7 @@ from loanloom.operators.joins import union_all
 from loanloom.schemas import APPLICATIONS, CREDIT_TABLES, LABEL, REQUEST
 from loanloom.sources.batches import BatchedTables
 from loanloom.sources.bundle_reader import invalid_requests, parse_requests, typed_tables
-from loanloom.storage import staging_folder, write_table
+from loanloom.storage import scratch_folder, scratch_space, write_table
 from loanloom.streaming.runner import first_occurrences, start
 
 RESPONSES = "responses"
@@ -68,9 +68,9 @@ def _process(
     """Parse each new request once; store what ``derive`` makes of it, and the invalid ones."""
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        with staging_folder(store.spark) as staging:
-            path = f"{staging}/parsed"
-            schema = write_table(parse_requests(batch), path).schema
+        with scratch_space(store.spark):
+            path = scratch_folder(store.spark)
+            schema = write_table(parse_requests(batch), path, dictionary=False).schema
             # The stream's own session runs without adaptive execution; the caller's has it.
             parsed = store.spark.read.schema(schema).parquet(path)
             store.append(batch_id, {**derive(parsed), INVALID: invalid_requests(parsed)})

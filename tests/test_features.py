@@ -11,7 +11,7 @@ from loanloom.operators.columns import distinct_names
 from loanloom.plans import features, features_sql
 from loanloom.plans.folders import read_split_tables
 from loanloom.sources.tables import read_credit_tables
-from tests.support import assert_same_rows, plan_of, read_rows, rows, sql_result, write_credit_tables
+from tests.support import assert_same_rows, plan_of, read_rows, sql_result, write_credit_tables
 
 
 def client(key: int, **values) -> dict:

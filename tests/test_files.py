@@ -12,6 +12,7 @@ import pytest
 from loanloom import storage
 from loanloom.plans import dashboard, enrichment
 from loanloom.schemas import CREDIT_TABLES
+from loanloom.session import in_parallel
 from loanloom.sizing import local_table
 from loanloom.sources.batches import BatchedTables
 from loanloom.sources.csv_tables import write_csv_tables
@@ -96,9 +97,14 @@ def test_a_cluster_must_name_its_shared_folder():
     assert chosen == ["hdfs:///shared"]
 
 
-def test_staging_removes_only_its_own_folder(spark, tmp_path):
+def test_scratch_space_removes_only_what_was_made_inside_it(spark, tmp_path):
     (tmp_path / "kept.txt").write_text("kept")
-    with storage.staging_folder(spark, str(tmp_path)) as folder:
+    earlier = storage.materialize(spark.range(3))
+    with storage.scratch_space(spark):
+        folder = storage.scratch_folder(spark, parent=str(tmp_path))
         storage.write_json(spark, f"{folder}/note.json", {"é": 1})
         assert storage.read_json(spark, f"{folder}/note.json") == {"é": 1}
+        [from_thread] = in_parallel(spark, storage.materialize, [earlier])
+    assert not storage.exists(spark, from_thread.inputFiles()[0])
+    assert earlier.count() == 3
     assert [path.name for path in tmp_path.iterdir()] == ["kept.txt"]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loanloom.operators import aggregates, columns, joins
 from loanloom.operators.ranking import number_rows
 from loanloom.sizing import collect_bounded, is_small, local_table
-from loanloom.storage import checkpoint, write_table
+from loanloom.storage import checkpoint, materialize
 from tests.support import INF, NAN, plan_of, rows
 
 
@@ -88,7 +88,7 @@ def test_salting_spreads_identical_rows_over_tasks(spark):
 
 def test_only_tables_of_measured_size_are_broadcast(spark, skewed):
     left, right = skewed
-    assert is_small(write_table(right)) and not is_small(checkpoint(right))
+    assert is_small(materialize(right)) and not is_small(checkpoint(right))
     assert "BroadcastHashJoin" in plan_of(joins.lookup_join(left, right, ["k"]))
     assert "Broadcast" not in plan_of(joins.balanced_join(left, checkpoint(right), ["k"]))
 
