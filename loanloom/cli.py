@@ -48,6 +48,7 @@ _OPTION_STYLES = {
     str: {"type": str},
     str | None: {"type": str},
     int: {"type": int},
+    int | None: {"type": int},
     float: {"type": float},
     bool: {"action": argparse.BooleanOptionalAction},
     Sequence[str]: {"type": str, "nargs": "+"},
@@ -73,7 +74,9 @@ def build_parser() -> argparse.ArgumentParser:
         text = inspect.getdoc(job)
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.add_argument("data_dir", help="the folder to read")
-        command.add_argument("--result", help="a new path for the result as Parquet; else it is shown")
+        command.add_argument(
+            "--result", help="a new path for the result as Parquet; else it is shown"
+        )
         types = get_type_hints(job)
         for option in list(inspect.signature(job).parameters.values())[2:]:
             if style := _OPTION_STYLES.get(types[option.name]):

@@ -64,7 +64,11 @@ def all_cohorts(spark: SparkSession) -> DataFrame:
 
 
 def members(
-    applications: DataFrame, gender: str = ALL, outcome: str = ALL, car: str = ALL, realty: str = ALL
+    applications: DataFrame,
+    gender: str = ALL,
+    outcome: str = ALL,
+    car: str = ALL,
+    realty: str = ALL,
 ) -> DataFrame:
     """The applications of one cohort, as filters that reach the scan."""
     allowed = {"CODE_GENDER": None if gender == ALL else [gender]}
@@ -76,14 +80,18 @@ def members(
 def decide(applications: DataFrame, score: str = SCORE, percent: float = 50) -> DataFrame:
     """Each client's SCORE, PRED (1 when below the percentage) and the decision's label."""
     prediction = predicted_at_percent(quote(score), literal(percent))
-    columns = {SCORE: finite(quote(score)), "PRED": prediction, "decision": decode(prediction, DECISIONS)}
+    columns = {
+        SCORE: finite(quote(score)), "PRED": prediction, "decision": decode(prediction, DECISIONS)
+    }
     return applications.selectExpr(CLIENT, *named(columns))
 
 
 def sizes(applications: DataFrame, cohorts: DataFrame) -> DataFrame:
     """Add total_count, cohort_count, refused_count and refused_pct to each cohort row."""
     counts = _by_cohort(applications, [], _CLASS_COUNTS)
-    found = lookup_join(_normalised(cohorts), counts, OPTIONS, "left").fillna(0, list(_CLASS_COUNTS))
+    found = lookup_join(
+        _normalised(cohorts), counts, OPTIONS, "left"
+    ).fillna(0, list(_CLASS_COUNTS))
     return _with_total(found, applications).selectExpr(
         *cohorts.columns,
         "total_count",
@@ -99,7 +107,9 @@ def outcomes(applications: DataFrame, questions: DataFrame, score: str = SCORE)
     A score lies below a whole percent exactly when its own whole percent does. So each cohort's
     histogram and questions are sorted together, and a running sum answers them all.
     """
-    whole_percent = with_columns(applications, {"threshold": f"floor({finite(quote(score))} * 100)"})
+    whole_percent = with_columns(
+        applications, {"threshold": f"floor({finite(quote(score))} * 100)"}
+    )
     histogram = _by_cohort(whole_percent, ["threshold"], _CLASS_COUNTS)
     asked = questions.selectExpr(*OPTIONS, "threshold", "0", "0", "TRUE")
     cohort = f"PARTITION BY {', '.join(OPTIONS)}"
@@ -124,11 +134,13 @@ def outcomes(applications: DataFrame, questions: DataFrame, score: str = SCORE)
 def class_means(applications: DataFrame, cohorts: DataFrame) -> DataFrame:
     """Each cohort row once per measure_name, with its accepted_mean and refused_mean."""
     names = ", ".join(map(literal, MEASURES))
-    return _with_means(applications, cohorts.selectExpr("*", f"explode(array({names})) measure_name"))
+    return _with_means(
+        applications, cohorts.selectExpr("*", f"explode(array({names})) measure_name")
+    )
 
 
 def history_status(applications: DataFrame, previous: DataFrame, cohorts: DataFrame) -> DataFrame:
-    """Each cohort row once per status of its clients' earlier applications, with count and share."""
+    """Each cohort row once per status of its earlier applications, with count and share."""
     per_client = applications.join(_status_counts(previous), CLIENT)
     counts = _by_cohort(per_client, [STATUS], {"status_count": "sum(status_count)"})
     share = f"status_count / sum(status_count) OVER (PARTITION BY {', '.join(OPTIONS)})"
@@ -176,7 +188,7 @@ def client_cards(applications: DataFrame, views: DataFrame, score: str = SCORE)
 
 
 def client_measures(applications: DataFrame, views: DataFrame) -> DataFrame:
-    """Per view that names a client and per measure: the client's value beside the cohort's means."""
+    """Per view that names a client and per measure: their value beside the cohort's means."""
     clients = _with_client(applications, views, _measure_values(), "inner")
     own = clients.selectExpr(VIEW, *OPTIONS, CLIENT, _one_row_each(dict(zip(MEASURES, MEASURES))))
     return _with_means(applications, own).selectExpr(

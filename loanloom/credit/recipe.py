@@ -12,11 +12,10 @@ from loanloom.functions.sql import literal, named
 from loanloom.ml.encoding import MISSING_CLASS, CategoryCodes
 from loanloom.operators.aggregates import (
     Spec,
+    indicator_statistics,
     roll_up,
-    shares,
     statistic,
     statistics,
-    statistics_of_each,
 )
 from loanloom.operators.columns import (
     FEATURES,
@@ -188,23 +187,24 @@ class Block:
 
 
 def _class_shares(block: Block, codes: Codes) -> dict[str, str]:
-    return shares(_indicators(codes, block.table), block.prefix)
+    return indicator_statistics(_indicators(codes, block.table), prefix=block.prefix)
 
 
 def _credit_and_status_shares(block: Block, codes: Codes) -> dict[str, str]:
     """Class shares of the credits, and the plain mean over credits of each monthly share."""
     first = len(MONTHLY_REPORTS.numeric_aggregates())
     monthly = enumerate(MONTHLY_REPORTS.class_aggregates(codes), first)
-    per_credit = {name: f"{FEATURES}[{index}]" for index, name in monthly}
-    return {**_class_shares(block, codes), **shares(per_credit, block.prefix)}
+    means = {f"{block.prefix}{name}_MEAN": f"avg({FEATURES}[{index}])" for index, name in monthly}
+    return {**_class_shares(block, codes), **means}
 
 
 def _status_statistics(block: Block, codes: Codes) -> dict[str, str]:
     """Every card statistic of the coded status, also when it has just two classes."""
     if block.table.name not in codes:
         return {}
-    status = codes[block.table.name].coded("NAME_CONTRACT_STATUS")
-    return statistics_of_each(status, CARD_FUNCTIONS, block.prefix)
+    coded = codes[block.table.name].coded("NAME_CONTRACT_STATUS")
+    status = {name: f"coalesce({code}, 0)" for name, code in coded.items()}
+    return indicator_statistics(status, CARD_FUNCTIONS, block.prefix)
 
 
 def _segments(column: str, *values: str) -> dict[str, str]:
@@ -227,7 +227,9 @@ EARLIER_APPLICATIONS = Block(
     derived={"APP_CREDIT_PERC": signed_ratio(finite("AMT_APPLICATION"), finite("AMT_CREDIT"))},
 )
 SHOP_AND_CASH_LOANS = Block(LOAN_MONTHS, "POS_", LOAN_MONTH_STATISTICS, counted=True)
-INSTALMENTS = Block(PAYMENTS, "INSTAL_", PAYMENT_STATISTICS, derived=payment_measures(), counted=True)
+INSTALMENTS = Block(
+    PAYMENTS, "INSTAL_", PAYMENT_STATISTICS, derived=payment_measures(), counted=True
+)
 CARDS = Block(
     CARD_MONTHS,
     "CC_",
@@ -246,5 +248,7 @@ def with_monthly_reports(
     """Give each bureau credit the summary of its monthly reports, as ``OTHER_CREDITS`` needs."""
     keys = [*scope, CREDIT]
     summary = roll_up(MONTHLY_REPORTS.prepare(reports), keys, MONTHLY_REPORTS.aggregates(codes))
-    months = {name: f"{FEATURES}[{i}]" for i, name in enumerate(MONTHLY_REPORTS.numeric_aggregates())}
+    months = {
+        name: f"{FEATURES}[{i}]" for i, name in enumerate(MONTHLY_REPORTS.numeric_aggregates())
+    }
     return attach(bureau, summary, keys).selectExpr("*", *named(months))

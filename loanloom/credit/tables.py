@@ -7,8 +7,18 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from loanloom.operators.columns import exclude_value, with_columns
-from loanloom.operators.joins import balanced_join, restrict
-from loanloom.schemas import APPLICATIONS, BUREAU, BUREAU_MONTHS, CLIENT, CREDIT, HISTORIES
+from loanloom.operators.joins import lookup_join, measured, restrict
+from loanloom.schemas import (
+    APPLICATIONS,
+    BUREAU,
+    BUREAU_MONTHS,
+    CLIENT,
+    CREDIT,
+    CREDIT_TABLES,
+    HISTORIES,
+    Table,
+)
+from loanloom.session import in_parallel
 
 # The seven tables by their ``Table.name``.
 CreditTables = Mapping[str, DataFrame]
@@ -41,19 +51,23 @@ def with_applications(tables: CreditTables, applications: DataFrame) -> CreditTa
 
 def cascade(tables: CreditTables, applications: DataFrame) -> CreditTables:
     """The given applications with just their histories; monthly reports follow their credits."""
-    subset = {APPLICATIONS.name: applications}
-    for table in HISTORIES:
+    # Measuring the chosen ids lets a small choice from huge tables go without any shuffle.
+    clients = measured(applications.select(CLIENT))
+    bureau = restrict(tables[BUREAU.name], clients, [CLIENT])
+
+    def cut(table: Table) -> DataFrame:
         if table is BUREAU_MONTHS:
-            subset[table.name] = restrict(tables[table.name], subset[BUREAU.name], [CREDIT])
-        else:
-            subset[table.name] = restrict(tables[table.name], applications, [CLIENT])
-    return subset
+            return restrict(tables[table.name], measured(bureau.select(CREDIT)), [CREDIT])
+        return bureau if table is BUREAU else restrict(tables[table.name], clients, [CLIENT])
+
+    histories = in_parallel(applications.sparkSession, cut, HISTORIES)
+    return {table.name: df for table, df in zip(CREDIT_TABLES, [applications, *histories])}
 
 
 def by_client(tables: CreditTables) -> CreditTables:
     """Add the client to the monthly bureau reports, leaving out those of unknown credits."""
     owners = tables[BUREAU.name].select(CREDIT, CLIENT).distinct()
-    reports = balanced_join(tables[BUREAU_MONTHS.name], owners, [CREDIT])
+    reports = lookup_join(tables[BUREAU_MONTHS.name], owners, [CREDIT])
     return {**tables, BUREAU_MONTHS.name: reports}
 
 

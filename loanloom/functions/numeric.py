@@ -49,7 +49,7 @@ def positive_part(value: str) -> str:
 
 def clip(value: str, low: str, high: str) -> str:
     """The value moved into [low, high]. Unlike ``least`` and ``greatest``, it keeps null."""
-    return f"CASE WHEN {value} < {low} THEN {low} WHEN {value} > {high} THEN {high} ELSE {value} END"
+    return f"IF({value} < {low}, {low}, IF({value} > {high}, {high}, {value}))"
 
 
 def floored_log(value: str, floor: float = 0.01) -> str:
@@ -65,7 +65,9 @@ def weighted_sum(values: Sequence[str], weights: Sequence[float] | None = None)
     weights = [1.0] * len(values) if weights is None else weights
     if len(weights) != len(values):
         raise ValueError(f"got {len(values)} columns but {len(weights)} weights")
-    terms = (f"{literal(float(weight))} * {finite(value)}" for value, weight in zip(values, weights))
+    terms = (
+        f"{literal(float(weight))} * {finite(value)}" for value, weight in zip(values, weights)
+    )
     return f"({' + '.join(terms) or '0D'})"
 
 

@@ -51,13 +51,6 @@ def parse_whole(text: str) -> str:
     END"""
 
 
-def typed_value(text: str, kind: str) -> str:
-    """Convert text that has passed the checks above, without repeating them. 'NaN' gives null."""
-    if kind == "bigint":
-        return _whole_part(text)
-    return f"nanvl(try_cast({text} AS double), NULL)" if kind == "double" else text
-
-
 def _whole_part(number: str) -> str:
     """The bigint part of text known to be a decimal number; null beyond 64 bits."""
     magnitude = f"abs(try_cast({number} AS double))"

@@ -54,7 +54,7 @@ def unit(vector: str) -> str:
 
 
 def angle(left_unit: str, right_unit: str) -> str:
-    """The angle between two unit vectors in radians. Unlike ``acos`` it is precise near 0 and pi."""
+    """The angle between two unit vectors in radians; unlike ``acos``, precise near 0 and pi."""
     apart, along = subtract(left_unit, right_unit), add(left_unit, right_unit)
     return f"(2 * atan2({norm(apart)}, {norm(along)}))"
 

@@ -70,7 +70,9 @@ class _Reader(MLReader):
     def load(self, path: str) -> Stored:
         instance = _from_document(read_json(self.sparkSession, f"{path}/{_METADATA}"))
         if not isinstance(instance, self._kind):
-            raise TypeError(f"{path} holds a {type(instance).__name__}, not a {self._kind.__name__}")
+            raise TypeError(
+                f"{path} holds a {type(instance).__name__}, not a {self._kind.__name__}"
+            )
         return instance
 
 

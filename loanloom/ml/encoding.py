@@ -51,7 +51,9 @@ class CategoryEncoder(Learner):
 
     def _fit(self, dataset: DataFrame) -> CategoryCodes:
         tables = {"table": dataset}
-        return CategoryCodes(learn_classes(tables, tables if self.missing_is_class else ())["table"])
+        return CategoryCodes(
+            learn_classes(tables, tables if self.missing_is_class else ())["table"]
+        )
 
 
 @dataclass
@@ -142,7 +144,9 @@ def unseen_values(cells: DataFrame, classes: Mapping[str, Classes], source: str)
     ]
     kind_of = local_table(spark, kinds, "table_name string, column_name string, kind string")
     present = cells.where("category IS NOT NULL")
-    new = balanced_join(present, vocabulary_table(spark, classes), [*column, "category"], "left_anti")
+    new = balanced_join(
+        present, vocabulary_table(spark, classes), [*column, "category"], "left_anti"
+    )
     counts = {"cell_count": "count(1)", "source_count": f"count(DISTINCT {quote(source)})"}
     return aggregate(balanced_join(new, kind_of, column), [*column, "category", "kind"], counts)
 

@@ -94,7 +94,9 @@ class Standardizer(Learner):
         columns = _chosen(dataset, self.columns, numeric_columns(dataset))
         found = dict(zip(columns, summarise(pack(dataset, columns), len(columns), medians=False)))
         return Scales(
-            means={name: summary.mean if summary.count else None for name, summary in found.items()},
+            means={
+                name: summary.mean if summary.count else None for name, summary in found.items()
+            },
             deviations={name: summary.deviation for name, summary in found.items()},
         )
 
@@ -107,11 +109,11 @@ class Scales(Fitted):
     deviations: dict[str, float]
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        scaled = {
-            name: f"({finite(quote(name))} - {literal(mean)}) / {literal(self.deviations[name] or 1)}"
-            for name, mean in self.means.items()
-        }
-        return with_columns(dataset, scaled)
+        return with_columns(dataset, {name: self._scaled(name) for name in self.means})
+
+    def _scaled(self, name: str) -> str:
+        mean, scale = literal(self.means[name]), literal(self.deviations[name] or 1)
+        return f"({finite(quote(name))} - {mean}) / {scale}"
 
 
 @dataclass

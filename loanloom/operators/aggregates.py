@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.functions.sql import named, quote
-from loanloom.operators.columns import FEATURES, finite_vector
+from loanloom.operators.columns import FEATURES, finite_vector, numeric_columns
 
 Spec = Mapping[str, Sequence[str]]
 
@@ -27,6 +27,13 @@ _STATISTICS = {
     "size": "sum(1L){rows}",
     "nunique": "IF(count(1){rows} > 0, count(DISTINCT {value}){rows}, NULL)",
 }
+_FROM_COUNTS = {
+    "min": "IF({known} > 0, double({ones} = {known}), NULL)",
+    "max": "IF({known} > 0, double({ones} > 0), NULL)",
+    "mean": "try_divide({ones}, {known})",
+    "sum": "{ones}",
+    "var": "try_divide({ones} * ({known} - {ones}), double({known}) * ({known} - 1))",
+}
 
 
 def statistic(function: str, value: str, where: str | None = None) -> str:
@@ -46,22 +53,29 @@ def statistics(spec: Spec, prefix: str = "", where: str | None = None) -> dict[s
     }
 
 
-def statistics_of_each(
-    values: Mapping[str, str], functions: Sequence[str], prefix: str = ""
+def statistics_of_all(
+    df: DataFrame, keys: Sequence[str], functions: Sequence[str], prefix: str = ""
+) -> dict[str, str]:
+    """Apply every function to every numeric column other than the keys."""
+    return statistics({name: functions for name in numeric_columns(df) if name not in keys}, prefix)
+
+
+def indicator_statistics(
+    indicators: Mapping[str, str], functions: Sequence[str] = ("mean",), prefix: str = ""
 ) -> dict[str, str]:
-    """Apply every function to every one of ``{name: expression}``."""
+    """Statistics of ``{name: 0/1 expression}``, by default the share of rows on which it is set.
+
+    All of them follow from two counts, which is far less to shuffle than a state for each.
+    """
     return {
-        f"{prefix}{name}_{function.upper()}": statistic(function, value)
-        for name, value in values.items()
+        f"{prefix}{name}_{function.upper()}": _FROM_COUNTS[function].format(
+            ones=f"coalesce(sum({value}), 0)", known=f"count({value})"
+        )
+        for name, value in indicators.items()
         for function in functions
     }
 
 
-def shares(indicators: Mapping[str, str], prefix: str = "") -> dict[str, str]:
-    """The share of a group's rows on which each 0/1 indicator is set."""
-    return statistics_of_each(indicators, ["mean"], prefix)
-
-
 def aggregate(df: DataFrame, keys: Sequence[str], aggregates: Mapping[str, str]) -> DataFrame:
     """One row per key, with a column per aggregate."""
     return df.groupBy(*map(quote, keys)).agg(*map(F.expr, named(aggregates)))

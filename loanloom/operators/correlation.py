@@ -48,7 +48,9 @@ def correlations(
     )
     if critical is None:
         return result
-    return with_columns(result, {"is_critical": f"coalesce(r >= {literal(float(critical))}, FALSE)"})
+    return with_columns(
+        result, {"is_critical": f"coalesce(r >= {literal(float(critical))}, FALSE)"}
+    )
 
 
 def _merged(parts: DataFrame) -> DataFrame:

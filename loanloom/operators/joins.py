@@ -33,11 +33,13 @@ def balanced_join(
 ) -> DataFrame:
     """An inner, left, semi or anti join in which no task receives a hot key whole.
 
-    A right side that is proven small is broadcast. Otherwise both sides are shuffled, with the
-    rows of frequent keys spread over all tasks and their partners copied to each.
+    A side that is proven small is broadcast. Otherwise both sides are shuffled, with the rows of
+    frequent keys spread over all tasks and their partners copied to each.
     """
     if is_small(right):
         return _join(left, F.broadcast(right), keys, how, match_nulls)
+    if how == "inner" and is_small(left):
+        return _join(F.broadcast(left), right, keys, how, match_nulls)
     return salted_join(left, right, keys, how, match_nulls)
 
 

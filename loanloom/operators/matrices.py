@@ -21,7 +21,7 @@ def to_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def matrix_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """The first column of the batches, in matrices small enough to stay in the processor's cache."""
+    """The first column of the batches, as matrices of at most ``CHUNK_ROWS`` rows."""
     for batch in batches:
         for start in range(0, len(batch), CHUNK_ROWS):
             yield to_matrix(batch.column(0).slice(start, CHUNK_ROWS))

@@ -56,7 +56,7 @@ def approximate_profile(tables: Tables) -> DataFrame:
 
 
 def numeric_summary(tables: Tables) -> DataFrame:
-    """Count, mean, sample deviation, extremes and exact quartiles of each column's finite values."""
+    """Count, mean, sample deviation, extremes and exact quartiles of the finite values."""
     summary = exact_summary(_cells(tables, "double"), ["column_id"], "value")
     deviation = "sqrt(try_divide(squared_deviations, value_count - 1))"
     return _summary_rows(tables, with_columns(summary, {"std_value": deviation}))
@@ -85,12 +85,11 @@ def missing_share(tables: Tables) -> DataFrame:
     """Per table: cell_count, missing_cells (null or NaN) and their missing_share."""
 
     def counted(name: str, df: DataFrame) -> DataFrame:
-        known = array(f"count({_known(field)})" for field in df.schema)
         cells = f"count(1) * {len(df.columns)}"
         return df.selectExpr(
             f"{literal(name)} AS table_name",
             f"{cells} AS cell_count",
-            f"aggregate({known}, {cells}, (rest, n) -> rest - n) AS missing_cells",
+            f"aggregate({_known_counts(df)}, {cells}, (rest, n) -> rest - n) AS missing_cells",
         )
 
     totals = union_all(counted(name, df) for name, df in tables.items())
@@ -104,6 +103,28 @@ def missing_map(df: DataFrame, key: str) -> DataFrame:
     return with_columns(masks, {"missing_count": "length(replace(missing_mask, '0', ''))"})
 
 
+def missing_by_band(df: DataFrame, key: str, bands: int = 100) -> DataFrame:
+    """The map of gaps at a size that can be drawn: rows fall into equal ranges of a whole key.
+
+    Per occupied band and column_name: first_key, last_key, row_count and missing_rate.
+    """
+    if bands < 1:
+        raise ValueError(f"there must be at least one band, got {bands}")
+    low, high = df.selectExpr(f"min({quote(key)})", f"max({quote(key)})").first()
+    offset = f"(CAST({quote(key)} AS decimal(20)) - {low or 0})"
+    band = f"int({offset} * {bands} DIV {(high or 0) - (low or 0) + 1})"
+    shape = {"first_key": f"min({quote(key)})", "last_key": f"max({quote(key)})"}
+    counts = {"row_count": "count(1)", "known": _known_counts(df)}
+    banded = aggregate(with_columns(df, {"band": band}), ["band"], {**shape, **counts})
+    return banded.selectExpr("*", "posexplode_outer(known)").selectExpr(
+        "band",
+        f"{constants(df.columns)}[pos] AS column_name",
+        *shape,
+        "row_count",
+        "(row_count - col) / row_count AS missing_rate",
+    )
+
+
 def category_counts(tables: Tables) -> DataFrame:
     """The row_count of each table_name, column_name and category (the value as text, or null)."""
     counts = aggregate(_cells(tables, "string"), ["column_id", "value"], {"row_count": "count(1)"})
@@ -168,6 +189,10 @@ def _known(field: StructField) -> str:
     return f"nanvl({name}, NULL)" if _slot(field.dataType) == "real" else name
 
 
+def _known_counts(df: DataFrame) -> str:
+    return array(f"count({_known(field)})" for field in df.schema)
+
+
 def _hashed(field: StructField) -> str:
     return f"IF({_known(field)} IS NULL, NULL, xxhash64({quote(field.name)}))"
 

@@ -45,7 +45,9 @@ def exact_summary(
     """
     if not all(0 <= share <= 1 for share in quantiles.values()):
         raise ValueError("quantiles lie between 0 and 1")
-    positions = {name: f"({literal(float(p))} * (value_count - 1))" for name, p in quantiles.items()}
+    positions = {
+        name: f"({literal(float(p))} * (value_count - 1))" for name, p in quantiles.items()
+    }
     values = df.selectExpr(*map(quote, groups), f"{finite(quote(value))} AS _value")
     values = values.where("_value IS NOT NULL")
 

@@ -24,20 +24,26 @@ from loanloom.storage import materialize, scratch_space, write_table, write_tabl
 
 
 def validate_bundles(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, requests_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    requests_dir: str | None = None,
 ) -> DataFrame:
     """Say why each request cannot be scored, and set those aside with their bodies."""
     checked = materialize(bundle_reader.check_requests(_requests(spark, data_dir, requests_dir)))
-    _set_aside(checked, output_folder(spark, output_dir))
+    _set_aside(checked, output_folder(spark, data_dir, output_dir))
     return checked.drop("body")
 
 
 def unpack_bundles(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, requests_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    requests_dir: str | None = None,
 ) -> DataFrame:
     """Write the valid requests' rows as seven typed tables, and list every value in them."""
     parsed = _parsed(spark, data_dir, requests_dir)
-    write_tables(bundle_reader.typed_tables(parsed), output_folder(spark, output_dir))
+    write_tables(bundle_reader.typed_tables(parsed), output_folder(spark, data_dir, output_dir))
     return bundle_reader.present_cells(parsed)
 
 
@@ -61,7 +67,7 @@ def score_bundles(
 
     Writes ``responses.parquet``, and sets invalid requests aside with their reason.
     """
-    folder = output_folder(spark, output_dir)
+    folder = output_folder(spark, data_dir, output_dir)
     if model_dir is None:
         model_dir = f"{folder}/model"
         fit_and_save(spark, data_dir, model_dir)
@@ -91,9 +97,9 @@ def export_client_bundles(
     output_dir: str | None = None,
     rows_per_document: int = bundle_writer.ROWS_PER_DOCUMENT,
 ) -> DataFrame:
-    """Write every applicant's rows as lines of JSON in ``bundles.jsonl``; count what was written."""
+    """Write every applicant's rows as JSON lines in ``bundles.jsonl``; count what was written."""
     tables = read_credit_tables(spark, data_dir)
-    path = f"{output_folder(spark, output_dir)}/bundles.jsonl"
+    path = f"{output_folder(spark, data_dir, output_dir)}/bundles.jsonl"
     with scratch_space(spark):
         bundles = bundle_writer.to_bundles(by_client(tables), rows_per_document)
         bundle_writer.write_bundle_lines(bundles, path)
@@ -112,7 +118,9 @@ def example_bundles(
 ) -> DataFrame:
     """Draw applicants of each outcome, and write each as ``Example_<outcome>_<n>/data.json``."""
     tables = read_credit_tables(spark, data_dir)
-    drawn = materialize(sample_rows(tables[APPLICATIONS.name], CLIENT, per_class, seed, per=[LABEL]))
+    drawn = materialize(
+        sample_rows(tables[APPLICATIONS.name], CLIENT, per_class, seed, per=[LABEL])
+    )
     documents = bundle_writer.to_bundles(by_client(cascade(tables, drawn)), rows_per_document=None)
     examples = materialize(
         attach(drawn, documents, [CLIENT]).selectExpr(
@@ -123,7 +131,7 @@ def example_bundles(
             "document",
         )
     )
-    bundle_writer.write_bundle_files(examples, output_folder(spark, output_dir))
+    bundle_writer.write_bundle_files(examples, output_folder(spark, data_dir, output_dir))
     return examples
 
 

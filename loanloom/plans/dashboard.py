@@ -26,7 +26,7 @@ def dashboard_export(
     """Export scored applications and their histories as CSV; describe the files as read back."""
     tables = read_credit_tables(spark, data_dir)
     scored = with_columns(with_known_gender(tables[APPLICATIONS.name]), {SCORE: quote(score)})
-    exports = export_dashboard(tables, scored, output_folder(spark, output_dir))
+    exports = export_dashboard(tables, scored, output_folder(spark, data_dir, output_dir))
     return column_profile(exports).drop("data_type").withColumnRenamed("table_name", "export_name")
 
 
@@ -53,7 +53,7 @@ def dashboard_report(
         "client_measures": cohorts.client_measures(applications, views),
         "client_history": cohorts.client_history(applications, previous, views),
     }
-    write_tables(details, output_folder(spark, output_dir))
+    write_tables(details, output_folder(spark, data_dir, output_dir))
     return cohorts.view_overview(applications, views, score)
 
 

@@ -50,7 +50,8 @@ def _exported(table: Table) -> str:
     if table is APPLICATIONS:
         values["SCORE"] = values["EXT_SOURCE_2"]
     number = f"if(list_contains({table.text_columns}, column_name), NULL, value)::DOUBLE"
-    return f"""SELECT '{table.export_name}' AS export_name, column_name, count(present) AS row_count,
+    return f"""SELECT '{table.export_name}' AS export_name, column_name,
+            count(present) AS row_count,
             count(present) - count(value) AS missing_count, count(DISTINCT value) AS distinct_count,
             min({number}) AS min_value, max({number}) AS max_value
         FROM (SELECT unnest({list(values)}) AS column_name)

@@ -34,7 +34,7 @@ def ingest_credit_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load the files into the seven typed tables, quarantine misfits, and describe the tables."""
-    store = ingest(_lines(spark, data_dir), output_folder(spark, output_dir))
+    store = ingest(_lines(spark, data_dir), output_folder(spark, data_dir, output_dir))
     described = column_profile({table.name: store.read(table.name) for table in CREDIT_TABLES})
     # At most one row for each of the seven tables.
     rejected = aggregate(store.read(QUARANTINE), ["table_name"], {"rejected": "count(1)"})

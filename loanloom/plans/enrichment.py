@@ -33,7 +33,9 @@ def geo_value_map(
     return value_map(goods, "price", "shop_long", "shop_lat", box, interquartile).drop("price")
 
 
-def geo_category_map(spark: SparkSession, data_dir: str, box: Box | None = HOME_MARKET) -> DataFrame:
+def geo_category_map(
+    spark: SparkSession, data_dir: str, box: Box | None = HOME_MARKET
+) -> DataFrame:
     """Prepare a category map: articles per category and quarter-degree cell in a box."""
     return category_map(_goods(spark, data_dir), "goods_category", "shop_long", "shop_lat", box)
 
@@ -46,7 +48,9 @@ def convert_energy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flag_digits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the product names that contain a digit in any script."""
-    return _goods(spark, data_dir).selectExpr("goods_id", f"{has_digit('product_name')} AS has_digit")
+    return _goods(spark, data_dir).selectExpr(
+        "goods_id", f"{has_digit('product_name')} AS has_digit"
+    )
 
 
 def image_catalog(spark: SparkSession, data_dir: str, images_dir: str | None = None) -> DataFrame:

@@ -39,7 +39,8 @@ SELECT goods_id, product_name, image,
         ELSE 'unreadable' END AS status,
     if(status = 'ok', try_cast('0x' || bytes[41:48] AS INT), NULL) AS height,
     if(status = 'ok', try_cast('0x' || bytes[33:40] AS INT), NULL) AS width
-FROM financed_goods LEFT JOIN (SELECT image, hex(content) AS bytes FROM image_files) USING (image)"""
+FROM financed_goods
+LEFT JOIN (SELECT image, hex(content) AS bytes FROM image_files) USING (image)"""
 
 AGENCY_SCORE_SUMS = f"""
 SELECT SK_ID_CURR, a + b + c AS plain_sum, 0.2 * a + 0.5 * b + 0.3 * c AS weighted_sum FROM (

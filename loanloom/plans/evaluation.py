@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.functions.scores import predicted
+from loanloom.functions.sql import quote
 from loanloom.operators import metrics
 from loanloom.operators.columns import with_columns
 from loanloom.plans.folders import read_applications
@@ -20,9 +21,18 @@ def classification_report(
     threshold: float = 0.5,
 ) -> DataFrame:
     """Report precision, recall, F1, F9 and support per class, with accuracy and averages."""
-    applications = read_applications(spark, data_dir, score)
-    decided = with_columns(applications, {"PRED": predicted(score, threshold)})
-    return metrics.classification_report(decided, label, "PRED")
+    return metrics.classification_report(_decided(spark, data_dir, score, threshold), label, "PRED")
+
+
+def confusion_matrix(
+    spark: SparkSession,
+    data_dir: str,
+    label: str = LABEL,
+    score: str = AGENCY_SCORE,
+    threshold: float = 0.5,
+) -> DataFrame:
+    """Count the applications of every actual and predicted class, empty cells included."""
+    return metrics.confusion_matrix(_decided(spark, data_dir, score, threshold), label, "PRED")
 
 
 def threshold_sweep(
@@ -39,4 +49,11 @@ def regression_report(
     prediction: str = "AMT_INSTALMENT",
 ) -> DataFrame:
     """Measure how well scheduled instalments predict the amounts paid."""
-    return metrics.regression_report(read_credit_table(spark, data_dir, PAYMENTS), truth, prediction)
+    return metrics.regression_report(
+        read_credit_table(spark, data_dir, PAYMENTS), truth, prediction
+    )
+
+
+def _decided(spark: SparkSession, data_dir: str, score: str, threshold: float) -> DataFrame:
+    applications = read_applications(spark, data_dir, score)
+    return with_columns(applications, {"PRED": predicted(quote(score), threshold)})

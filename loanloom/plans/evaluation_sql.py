@@ -7,7 +7,8 @@ from loanloom.plans.common_sql import finite
 SCORE = finite("EXT_SOURCE_2")
 OUTCOME_COUNTS = """
 count(*) FILTER (TARGET = 0 AND NOT refused) AS tn, count(*) FILTER (TARGET = 0 AND refused) AS fp,
-count(*) FILTER (TARGET = 1 AND NOT refused) AS fn, count(*) FILTER (TARGET = 1 AND refused) AS tp"""
+count(*) FILTER (TARGET = 1 AND NOT refused) AS fn,
+count(*) FILTER (TARGET = 1 AND refused) AS tp"""
 
 _ACCURACY = "coalesce((tp + tn) / nullif(tn + fp + fn + tp, 0), 0) AS accuracy"
 _PRECISION = "coalesce(tp / nullif(tp + fp, 0), 0) AS precision_score"
@@ -22,16 +23,24 @@ WITH counts AS (
     FROM (SELECT TARGET, coalesce({SCORE} < 0.5, FALSE) AS refused FROM application_train)),
 classes AS (
     SELECT report_line, {_PRECISION}, {_RECALL}, {_F_SCORES}, tp + fn AS support, {_ACCURACY}
-    FROM (SELECT '1' AS report_line, * FROM counts UNION ALL SELECT '0', tp, fn, fp, tn FROM counts))
+    FROM (SELECT '1' AS report_line, * FROM counts
+        UNION ALL SELECT '0', tp, fn, fp, tn FROM counts))
 SELECT * FROM classes
 UNION ALL SELECT 'macro avg', avg({_MEASURES}), sum(support)::BIGINT, max(accuracy) FROM classes
 UNION ALL SELECT 'weighted avg', sum({_MEASURES} * support) / greatest(sum(support), 1),
     sum(support)::BIGINT, max(accuracy) FROM classes"""
 
+CONFUSION_CELLS = f"""
+SELECT actual, predicted, count(TARGET) AS row_count
+FROM (VALUES (0, 0), (0, 1), (1, 0), (1, 1)) cells(actual, predicted)
+LEFT JOIN application_train ON actual = TARGET AND predicted = if({SCORE} < 0.5, 1, 0)
+GROUP BY ALL"""
+
 MEASURES_BY_THRESHOLD = f"""
 SELECT *, {_ACCURACY}, {_RECALL}, {_PRECISION}, {_F_SCORES} FROM (
     SELECT step_no::INT AS step_no, threshold, {OUTCOME_COUNTS} FROM (
-        SELECT *, step_no * (1::DOUBLE / 99) AS threshold, coalesce(score < threshold, FALSE) AS refused
+        SELECT *, step_no * (1::DOUBLE / 99) AS threshold,
+            coalesce(score < threshold, FALSE) AS refused
         FROM (SELECT TARGET, {SCORE} AS score, unnest(range(100)) AS step_no FROM application_train)
     ) GROUP BY 1, 2)"""
 

@@ -43,7 +43,7 @@ def feature_matrix(spark: SparkSession, data_dir: str, output_dir: str | None =
     Saves the learned classes as ``builder`` and every feature, by name, as ``features.parquet``.
     Returns the 312 features that need no classes as one array, in code-point order of their names.
     """
-    tables, folder = read_credit_tables(spark, data_dir), output_folder(spark, output_dir)
+    tables, folder = read_credit_tables(spark, data_dir), output_folder(spark, data_dir, output_dir)
     builder = FeatureBuilder.fit(tables)
     builder.save(f"{folder}/builder")
     by_name = unpack(builder.transform(tables, carry=[LABEL]), builder.names)
@@ -62,7 +62,7 @@ def train_test_feature_tables(
     Returns each split's row count, missing count and mean of every kept feature.
     """
     builder, matrix = fit_on_train(read_split_tables(spark, data_dir), max_missing_rate)
-    folder, names = output_folder(spark, output_dir), builder.names
+    folder, names = output_folder(spark, data_dir, output_dir), builder.names
     builder.save(f"{folder}/builder")
     write_table(unpack(matrix, names), f"{folder}/features.parquet", SPLIT, dictionary=False)
     summary = {
@@ -83,7 +83,7 @@ def model_input_matrix(
     """
     builder, matrix = fit_on_train(read_split_tables(spark, data_dir))
     preparation = VectorPreparer(builder.names).fit(matrix.where(IS_TRAIN))
-    folder = output_folder(spark, output_dir)
+    folder = output_folder(spark, data_dir, output_dir)
     builder.save(f"{folder}/builder")
     preparation.save(f"{folder}/preparation")
     return preparation.transform(matrix)
@@ -91,7 +91,9 @@ def model_input_matrix(
 
 def application_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clear the employment placeholder and add the five affordability ratios."""
-    return read_applications(spark, data_dir).selectExpr(CLIENT, *named(recipe.application_features()))
+    return read_applications(spark, data_dir).selectExpr(
+        CLIENT, *named(recipe.application_features())
+    )
 
 
 def clean_previous_applications(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,7 +171,9 @@ def _listed(rows: DataFrame, key: str, aggregates: Mapping[str, str]) -> DataFra
     return melt(roll_up(rows, [key], aggregates), list(aggregates))
 
 
-def _class_features(spark: SparkSession, data_dir: str, blocks: Sequence[recipe.Block]) -> DataFrame:
+def _class_features(
+    spark: SparkSession, data_dir: str, blocks: Sequence[recipe.Block]
+) -> DataFrame:
     tables = read_credit_tables(spark, data_dir, [block.table for block in blocks])
     codes = as_codes(learn_credit_classes(tables))
     return union_all(
@@ -186,4 +190,6 @@ def _by_segment(block: recipe.Block, history: DataFrame) -> DataFrame:
         for index, prefix in enumerate([block.prefix, *block.segments])
     )
     summary = roll_up(block.prepare(history), [CLIENT], block.numeric_aggregates())
-    return unpack(summary.selectExpr(CLIENT, f"explode(map({parts})) AS (prefix, {FEATURES})"), names)
+    return unpack(
+        summary.selectExpr(CLIENT, f"explode(map({parts})) AS (prefix, {FEATURES})"), names
+    )

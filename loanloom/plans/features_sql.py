@@ -77,7 +77,8 @@ def _against_classes(table: Table, key: str, fitted_on: str | None) -> str:
 
 
 def _shares(table: Table, prefix: str, fitted_on: str | None, key: str = "SK_ID_CURR") -> str:
-    return f"""SELECT {key}, '{prefix}' || indicator || '_MEAN' AS feature, avg(hit) AS feature_value
+    return f"""SELECT {key}, '{prefix}' || indicator || '_MEAN' AS feature,
+            avg(hit) AS feature_value
         FROM ({_against_classes(table, key, fitted_on)}) WHERE classes != 2 GROUP BY ALL"""
 
 
@@ -96,7 +97,8 @@ def _status_shares(fitted_on: str | None = None) -> str:
 def _card_status(fitted_on: str | None = None) -> str:
     statistics = ", ".join(f"{_statistic(f, 'hit')} AS {f.upper()}" for f in recipe.CARD_FUNCTIONS)
     return _listed(
-        f"""SELECT SK_ID_CURR, 'CC_' || if(classes = 2, column_name, indicator) AS prefix, {statistics}
+        f"""SELECT SK_ID_CURR, 'CC_' || if(classes = 2, column_name, indicator) AS prefix,
+            {statistics}
         FROM ({_against_classes(CARD_MONTHS, "SK_ID_CURR", fitted_on)})
         WHERE classes != 2 OR class_no = 2 GROUP BY 1, 2""",
         prefixed=True,
@@ -118,7 +120,8 @@ _CLEANED_DOUBLES = ", ".join(
     if kind == "double"
 )
 CLEANED_EARLIER_APPLICATIONS = f"""
-SELECT * REPLACE ({_CLEANED_DOUBLES}), {quotient("AMT_APPLICATION", "AMT_CREDIT")} AS APP_CREDIT_PERC
+SELECT * REPLACE ({_CLEANED_DOUBLES}),
+    {quotient("AMT_APPLICATION", "AMT_CREDIT")} AS APP_CREDIT_PERC
 FROM previous_application"""
 
 _DAYS_LATE = f"({finite('DAYS_ENTRY_PAYMENT')} - {finite('DAYS_INSTALMENT')})"
@@ -203,7 +206,8 @@ _FITTED_ON_TRAIN = [
     WHERE column_name != 'DAYS_EMPLOYED'""",
     f"""SELECT SK_ID_CURR, if(classes = 2, column_name, indicator),
         if(classes = 2 AND value IS NULL, NULL, hit)
-    FROM ({_against_classes(APPLICATIONS, "SK_ID_CURR", _TRAIN)}) WHERE classes != 2 OR class_no = 2""",
+    FROM ({_against_classes(APPLICATIONS, "SK_ID_CURR", _TRAIN)})
+    WHERE classes != 2 OR class_no = 2""",
     _history_shares(_TRAIN),
     _status_shares(_TRAIN),
     _card_status(_TRAIN),
@@ -220,7 +224,8 @@ FROM ({_KEPT_CELLS}) GROUP BY ALL"""
 
 STANDARDIZED_FEATURE_ROWS = f"""
 WITH kept AS ({_KEPT_CELLS}),
-medians AS (SELECT feature, median(feature_value) AS fill FROM kept WHERE split = 'train' GROUP BY 1),
+medians AS (
+    SELECT feature, median(feature_value) AS fill FROM kept WHERE split = 'train' GROUP BY 1),
 filled AS (SELECT *, coalesce(feature_value, fill) AS value FROM kept JOIN medians USING (feature)),
 scales AS (
     SELECT feature, avg(value) AS mean, stddev_pop(value) AS deviation

@@ -14,7 +14,7 @@ from loanloom.credit.tables import (
 )
 from loanloom.schemas import APPLICATIONS
 from loanloom.sources.tables import read_credit_table, read_credit_tables
-from loanloom.storage import fresh_folder
+from loanloom.storage import fresh_folder, is_same_path
 
 log = logging.getLogger(__name__)
 
@@ -31,8 +31,13 @@ def read_split_tables(spark: SparkSession, data_dir: str) -> CreditTables:
     return with_applications(tables, applications)
 
 
-def output_folder(spark: SparkSession, output_dir: str | None) -> str:
-    """The folder asked for, or else a fresh one under the shared folder."""
+def output_folder(spark: SparkSession, data_dir: str, output_dir: str | None) -> str:
+    """The folder asked for, or else a fresh one under the shared folder.
+
+    Outputs replace their namesakes, and some are named like the input tables.
+    """
+    if output_dir and is_same_path(spark, data_dir, output_dir):
+        raise ValueError(f"the output folder must not be the input folder {data_dir}")
     folder = str(output_dir or fresh_folder(spark, "output"))
     log.info("writing to %s", folder)
     return folder

@@ -22,8 +22,10 @@ def category_vocabulary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Learn the classes of every text column, and save each table's as ``codes/<table>``."""
-    classes = learn_classes(read_credit_tables(spark, data_dir), [table.name for table in HISTORIES])
-    folder = output_folder(spark, output_dir)
+    classes = learn_classes(
+        read_credit_tables(spark, data_dir), [table.name for table in HISTORIES]
+    )
+    folder = output_folder(spark, data_dir, output_dir)
     for table, columns in classes.items():
         CategoryCodes(columns).save(f"{folder}/codes/{table}")
     return vocabulary_table(spark, classes)
@@ -63,7 +65,7 @@ def impute_missing(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     applications = read_applications(spark, data_dir)
     fill_values = Imputer(ATTRIBUTES).fit(training_rows(applications))
-    fill_values.save(f"{output_folder(spark, output_dir)}/fill_values")
+    fill_values.save(f"{output_folder(spark, data_dir, output_dir)}/fill_values")
     filled = _offered(fill_values.transform(applications), output_dir, "filled")
     packed = pack(filled, APPLICATIONS.measures, keep=[CLIENT, LABEL, *APPLICATIONS.text_columns])
     return packed.withColumnRenamed(FEATURES, "numeric_values")
@@ -76,7 +78,7 @@ def standardize(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     """
     applications = read_applications(spark, data_dir)
     scales = Standardizer(APPLICATIONS.measures).fit(training_rows(applications))
-    scales.save(f"{output_folder(spark, output_dir)}/scales")
+    scales.save(f"{output_folder(spark, data_dir, output_dir)}/scales")
     scaled = _offered(scales.transform(applications), output_dir, "scaled")
     return pack(scaled, APPLICATIONS.measures, keep=[CLIENT])
 

@@ -13,7 +13,9 @@ from loanloom.plans.common_sql import (
 from loanloom.schemas import APPLICATIONS, BUREAU, CREDIT_TABLES
 
 ALL_TEXT_CELLS = union_all(
-    text_cells(table, f"'{table.name}' AS table_name") for table in CREDIT_TABLES if table.text_columns
+    text_cells(table, f"'{table.name}' AS table_name")
+    for table in CREDIT_TABLES
+    if table.text_columns
 )
 
 VOCABULARY = f"""

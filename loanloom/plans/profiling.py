@@ -48,6 +48,11 @@ def missing_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.missing_map(read_applications(spark, data_dir), CLIENT)
 
 
+def missing_by_id_band(spark: SparkSession, data_dir: str, bands: int = 100) -> DataFrame:
+    """Condense the map of gaps to each column's missing rate in equal ranges of client ids."""
+    return profile.missing_by_band(read_applications(spark, data_dir), CLIENT, bands)
+
+
 def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and rank the classes of every text column and of the label."""
     tables = read_credit_tables(spark, data_dir)

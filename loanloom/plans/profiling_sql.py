@@ -48,7 +48,8 @@ COLUMN_PROFILES = union_all(
 
 MISSING_SHARES = union_all(
     f"""SELECT '{table.name}' AS table_name, count(*) AS cell_count,
-        count(*) - count(value) AS missing_cells, missing_cells / nullif(count(*), 0) AS missing_share
+        count(*) - count(value) AS missing_cells,
+        missing_cells / nullif(count(*), 0) AS missing_share
     FROM ({cells(table.name, _known(table))})"""
     for table in CREDIT_TABLES
 )
@@ -58,15 +59,26 @@ MISSING_MASKS = f"""
 SELECT *, length(replace(missing_mask, '0', ''))::INT AS missing_count
 FROM (SELECT SK_ID_CURR, concat({_MASK}) AS missing_mask FROM application_train)"""
 
+_BANDED = """(
+SELECT *, ((SK_ID_CURR::HUGEINT - min(SK_ID_CURR) OVER ()) * 100
+    // (max(SK_ID_CURR) OVER () - min(SK_ID_CURR) OVER () + 1))::INT AS band
+FROM application_train)"""
+MISSING_RATES_BY_BAND = f"""
+SELECT band, column_name, min(SK_ID_CURR) AS first_key, max(SK_ID_CURR) AS last_key,
+    count(*) AS row_count, avg((value IS NULL)::INT) AS missing_rate
+FROM ({cells(_BANDED, _known(APPLICATIONS), "band, SK_ID_CURR")}) GROUP BY ALL"""
+
 RANKED_CLASS_COUNTS = f"""
 SELECT table_name, column_name, value AS category, count(*) AS row_count,
-    row_number() OVER (PARTITION BY table_name, column_name ORDER BY count(*) DESC, value) AS rank_no
+    row_number() OVER (PARTITION BY table_name, column_name ORDER BY count(*) DESC, value)
+        AS rank_no
 FROM ({ALL_TEXT_CELLS}
     UNION ALL SELECT 'application_train', 'TARGET', TARGET::VARCHAR FROM application_train)
 WHERE value IS NOT NULL GROUP BY 1, 2, 3"""
 
 SORTED_VALUES = f"""
-SELECT column_name, row_number() OVER (PARTITION BY column_name ORDER BY value NULLS LAST) AS value_no,
+SELECT column_name,
+    row_number() OVER (PARTITION BY column_name ORDER BY value NULLS LAST) AS value_no,
     value AS category
 FROM (SELECT DISTINCT * FROM ({text_cells(APPLICATIONS)}))"""
 
@@ -75,7 +87,8 @@ ALL_SUMMARIES = _summaries(CREDIT_TABLES)
 
 CREDIT_BOXES_BY_OCCUPATION = f"""
 SELECT OCCUPATION_TYPE, len(amounts) AS value_count, list_avg(amounts) AS mean_value,
-    least(q1, list_min([x FOR x IN amounts IF x >= q1 - 1.5 * (q3 - q1)])) AS whisker_low, q1, q2, q3,
+    least(q1, list_min([x FOR x IN amounts IF x >= q1 - 1.5 * (q3 - q1)])) AS whisker_low,
+    q1, q2, q3,
     greatest(q3, list_max([x FOR x IN amounts IF x <= q3 + 1.5 * (q3 - q1)])) AS whisker_high
 FROM (
     SELECT OCCUPATION_TYPE, list(AMT_CREDIT) AS amounts, {_quartiles("AMT_CREDIT")}

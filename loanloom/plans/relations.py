@@ -52,7 +52,7 @@ def cascade_subset(
     tables = read_credit_tables(spark, data_dir)
     subset = cascade(tables, tables[APPLICATIONS.name].where(where))
     histories = {table.name: subset[table.name] for table in HISTORIES}
-    written = by_client(write_tables(histories, output_folder(spark, output_dir)))
+    written = by_client(write_tables(histories, output_folder(spark, data_dir, output_dir)))
     rows = union_all(
         df.selectExpr(f"{literal(name)} AS table_name", CLIENT) for name, df in written.items()
     )
@@ -69,7 +69,7 @@ def pad_missing_histories(
         name: pad_history(tables[name], tables[APPLICATIONS.name], child_id)
         for name, (child_id, _) in shown.items()
     }
-    written = write_tables(padded, output_folder(spark, output_dir))
+    written = write_tables(padded, output_folder(spark, data_dir, output_dir))
     return union_all(
         written[name].selectExpr(
             f"{literal(name)} AS table_name",

@@ -29,6 +29,14 @@ def sample_applications(
     return drawn.selectExpr("draw_no", CLIENT, LABEL, "CODE_GENDER")
 
 
+def sample_per_class(
+    spark: SparkSession, data_dir: str, size: int = 1_000, seed: int = 0
+) -> DataFrame:
+    """Draw equally many applications of each outcome, or all of one that has fewer."""
+    drawn = sample_rows(read_applications(spark, data_dir), CLIENT, size, seed, per=[LABEL])
+    return drawn.selectExpr(LABEL, "draw_no", CLIENT)
+
+
 def train_test_split(
     spark: SparkSession, data_dir: str, test_share: float = 0.2, seed: int = 0
 ) -> DataFrame:
@@ -39,7 +47,9 @@ def train_test_split(
     return split
 
 
-def stratified_folds(spark: SparkSession, data_dir: str, folds: int = 3, seed: int = 0) -> DataFrame:
+def stratified_folds(
+    spark: SparkSession, data_dir: str, folds: int = 3, seed: int = 0
+) -> DataFrame:
     """Assign applications to cross-validation folds that keep the class proportions."""
     applications = read_applications(spark, data_dir).selectExpr(CLIENT, LABEL)
     return assign_folds(applications, CLIENT, LABEL, folds, seed)

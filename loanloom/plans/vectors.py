@@ -31,7 +31,9 @@ def vector_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vector_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read each vector's dimension, third and last element, and zero its last but one."""
-    rows = _embeddings(spark, data_dir).selectExpr("vec_id", "CAST(embedding AS array<double>) AS u")
+    rows = _embeddings(spark, data_dir).selectExpr(
+        "vec_id", "CAST(embedding AS array<double>) AS u"
+    )
     parts = {
         "dimension": "array_size(u)",
         "third_value": vectors.component("u", 2),

@@ -67,7 +67,9 @@ def write_bundle_files(bundles: DataFrame, root: str) -> None:
 
 def count_written(spark: SparkSession, path: str) -> DataFrame:
     """Per client in a folder of bundle lines: the rows of each history, and all missing_cells."""
-    schema = ", ".join(f"{quote(t.bundle_key)} map<string, map<string, string>>" for t in CREDIT_TABLES)
+    schema = ", ".join(
+        f"{quote(t.bundle_key)} map<string, map<string, string>>" for t in CREDIT_TABLES
+    )
     bundles = spark.read.text(path).selectExpr(f"from_json(value, {literal(schema)}) AS bundle")
     columns = {table: f"map_values(bundle.{quote(table.bundle_key)})" for table in CREDIT_TABLES}
     nulls = "aggregate({}, 0L, (n, c) -> n + size(filter(map_values(c), cell -> cell IS NULL)))"
@@ -90,7 +92,7 @@ def _in_parts(rows: DataFrame, rows_per_document: int | None) -> DataFrame:
         return rows.selectExpr("*", *whole)
     sizes = aggregate(rows, [CLIENT], {"parts": f"ceil(count(1) / {rows_per_document})"})
     large = materialize(sizes.where("parts > 1"))
-    # Serial numbers also part identical rows. A retry may assign them otherwise, so they are stored.
+    # Serial numbers also part identical rows. A retry may change them, so they are stored.
     numbered = balanced_join(rows, large, [CLIENT]).selectExpr(
         "*", "monotonically_increasing_id() AS serial"
     )

@@ -52,7 +52,9 @@ class Catalog(Mapping[str, DataFrame]):
     def of_lines(cls, lines: DataFrame, folder: str) -> Catalog:
         """The catalog of one folder in a table of lines."""
         inside = lines.where(f"folder = {literal(folder)}")
-        files = [name for (name,) in collect_bounded(inside.select("file_name").distinct(), "files")]
+        files = [
+            name for (name,) in collect_bounded(inside.select("file_name").distinct(), "files")
+        ]
         if not files:
             raise FileNotFoundError(folder)
         return cls(
@@ -77,7 +79,7 @@ class Catalog(Mapping[str, DataFrame]):
 
 
 class Assembly:
-    """Chains inner joins onto a main table: ``Assembly(tables).start("a").join("b", "id").table``."""
+    """Joins tables onto a main one: ``Assembly(tables).start("a").join("b", "id").table``."""
 
     def __init__(self, tables: Mapping[str, DataFrame], table: DataFrame | None = None):
         self._tables = tables

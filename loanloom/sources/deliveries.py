@@ -103,7 +103,7 @@ def describe_files(lines: DataFrame) -> DataFrame:
     return lookup_join(files, spoiled, ["folder"], "left").selectExpr(
         *FILE,
         f"{FILE_STEM} AS table_name",
-        f"CASE WHEN NOT {IS_CSV} THEN 'stray' WHEN has_stray THEN 'refused' ELSE 'loaded' END status",
+        f"IF({IS_CSV}, IF(has_stray, 'refused', 'loaded'), 'stray') AS status",
         *named({name: f"IF(has_stray, NULL, {sql})" for name, sql in content.items()}),
     )
 

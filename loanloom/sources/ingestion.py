@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from loanloom.functions.sql import literal, named
-from loanloom.functions.text import parse_finite, parse_whole, typed_value
+from loanloom.functions.sql import literal
+from loanloom.functions.text import parse_finite, parse_whole
 from loanloom.operators.columns import with_columns
 from loanloom.operators.joins import balanced_join
 from loanloom.schemas import CREDIT_TABLES, Table
 from loanloom.sizing import local_table, spread
 from loanloom.sources.batches import BatchedTables
+from loanloom.sources.cells import typed_rows
 from loanloom.sources.deliveries import FILE, FILE_STEM, cells_at, headers_of, under_headers
 from loanloom.storage import materialize, scratch_space
 
@@ -35,7 +36,7 @@ def ingest(lines: DataFrame, folder: str) -> BatchedTables:
         # Lines are split and checked once; each table then reads only its own partition.
         checked = materialize(_checked_lines(lines, files), partition_by="table_name")
         rejected = checked.where("reason IS NOT NULL").drop("cells")
-        tables = {table.name: _typed_rows(checked, table) for table in CREDIT_TABLES}
+        tables = {table.name: _accepted(checked, table) for table in CREDIT_TABLES}
         store.append(
             store.next_batch, {**tables, QUARANTINE: rejected, LOADED_FILES: files.select(*FILE)}
         )
@@ -78,8 +79,6 @@ def _checked_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def _typed_rows(checked: DataFrame, table: Table) -> DataFrame:
-    columns = enumerate(table.types.items())
-    values = {name: typed_value(f"cells[{index}]", kind) for index, (name, kind) in columns}
+def _accepted(checked: DataFrame, table: Table) -> DataFrame:
     own = checked.where(f"table_name = {literal(table.name)} AND reason IS NULL")
-    return own.selectExpr(*named(values))
+    return typed_rows(own, table)

@@ -128,6 +128,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def is_same_path(spark: SparkSession, first: str, second: str) -> bool:
+    """Whether two spellings name the same file or folder."""
+    (files, one), (other_files, other) = _locate(spark, first), _locate(spark, second)
+    return files.makeQualified(one).equals(other_files.makeQualified(other))
+
+
 def absolute_path(spark: SparkSession, path: str) -> str:
     """A path from its file system's root, without scheme and host."""
     files, location = _locate(spark, path)

@@ -37,13 +37,15 @@ def _running_features(payments: DataFrame) -> DataFrame:
     """The batch aggregates as streaming state, which has a fixed size per client.
 
     A stream cannot count distinct values, and a set of them would grow inside one state row. So
-    each schedule version is let through once, as an extra row without amounts, and those are counted.
+    each schedule version is let through once, as an extra row without amounts, to be counted.
     """
     rows = INSTALMENTS.prepare(payments).select(CLIENT, *INSTALMENTS.spec)
     # Adding 0 makes -0.0 and 0.0 one key.
     versions = rows.selectExpr(CLIENT, f"{_VERSION} + 0D AS version")
     first_seen = first_occurrences(versions, versions.columns)
-    events = rows.selectExpr("*", "TRUE AS is_payment").unionByName(first_seen, allowMissingColumns=True)
+    events = rows.selectExpr("*", "TRUE AS is_payment").unionByName(
+        first_seen, allowMissingColumns=True
+    )
     aggregates = {name: finite(sql) for name, sql in INSTALMENTS.numeric_aggregates().items()}
     aggregates[f"{INSTALMENTS.prefix}{_VERSION}_NUNIQUE"] = "count(version)"
     aggregates[f"{INSTALMENTS.prefix}COUNT"] = "count(is_payment)"

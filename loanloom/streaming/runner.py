@@ -18,11 +18,13 @@ def read_arrivals(
     spark: SparkSession, folder: str, schema: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The Parquet files that appear in a folder, as a stream of bounded batches."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return spark.readStream.schema(schema).option(
+        "maxFilesPerTrigger", files_per_batch
+    ).parquet(folder)
 
 
 def first_occurrences(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Let each key through once. No repeat is too late, so the state keeps all keys, and only them."""
+    """Let each key through once. No repeat is too late, so the state keeps every key."""
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

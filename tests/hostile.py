@@ -1,4 +1,4 @@
-"""A deliberately corrupted copy of the given tables. All its odd values are made up for the tests."""
+"""A deliberately corrupted copy of the given tables. Its odd values are made up for tests."""
 
 from __future__ import annotations
 
@@ -30,7 +30,9 @@ ODD_TEXTS = [
 ]
 ODD_DOUBLES = [None, NAN, INF, -INF, 0.0, -0.0, -1.5, 365243.0]
 ODD_VECTORS = [None, [], [0.0] * 64, [1.0], [1.0, 2.0], [NAN] * 64, [None, 1.0, INF]]
-ODD_CLIENT_IDS = [None, "", " \t", "+", "-0", "1e7", "٣", "9" * 40, "0" * 300 + "{}", "\t+{}\n", "{} 1"]
+ODD_CLIENT_IDS = [
+    None, "", " \t", "+", "-0", "1e7", "٣", "9" * 40, "0" * 300 + "{}", "\t+{}\n", "{} 1"
+]
 
 _NEVER_NULL = {"SK_ID_CURR", "SK_ID_BUREAU", "SK_ID_PREV", "TARGET", "goods_id"}
 _TWO_CLASSES = {"FLAG_OWN_CAR", "EMERGENCYSTATE_MODE", "FLAG_LAST_APPL_PER_CONTRACT"}

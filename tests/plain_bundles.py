@@ -90,12 +90,16 @@ def awkward_bodies() -> list[str | None]:
     plain = json.dumps(bundle())
     texts = [None, "", "null", "[]", '"{}"', "{}", f"[{plain}]", plain[:-1], f" \n{plain}\t"]
     texts += [plain + tail for tail in (" x", plain, f",{plain}", "]", "}", ',{"_seal":1}]')]
-    texts += [plain.replace('"0": 1', cell) for cell in ("'0': 1", '"0": 01', '"0": 1,', '"0": -NaN')]
+    texts += [
+        plain.replace('"0": 1', cell) for cell in ("'0': 1", '"0": 01', '"0": 1,', '"0": -NaN')
+    ]
     applications = [
         {"SK_ID_CURR": cells}
         for cells in ({}, {"0": None, "1": 2}, {"0": NAN}, {"9": 5, "1": None, "0": 6}, {"0": "7"})
     ]
-    applications += [{"CNT_CHILDREN": {"0": v}} for v in (3.0, "3e0", 3.5, 2**63, -(2**63), True, "")]
+    applications += [
+        {"CNT_CHILDREN": {"0": v}} for v in (3.0, "3e0", 3.5, 2**63, -(2**63), True, "")
+    ]
     applications += [{"AMT_CREDIT": {"0": v}} for v in ("1.5", " 1", [1], {}, float("inf"), 1e-320)]
     applications += [{"AMT_CREDIT": cells} for cells in (None, [], "{}", 1)]
     applications += [{"TARGET": cells} for cells in (None, "x", {"0": "yes"}, {"0": 1, "4": "0"})]
@@ -103,7 +107,9 @@ def awkward_bodies() -> list[str | None]:
     documents = [bundle(application_train=columns) for columns in applications]
     documents += [bundle(bureau=table) for table in (None, [], "{}")]
     documents += [
-        bundle(bureau_balance={"STATUS": dict(enumerate(classes)), "MONTHS_BALANCE": {"3": -1, "x": 2}}),
+        bundle(
+            bureau_balance={"STATUS": dict(enumerate(classes)), "MONTHS_BALANCE": {"3": -1, "x": 2}}
+        ),
         bundle(bureau={"note": [1, {"SK_ID_CURR": "x"}]}) | {"_seal": "x", "Bureau.csv": 1},
     ]
     return texts + [json.dumps(document) for document in documents]
@@ -111,7 +117,9 @@ def awkward_bodies() -> list[str | None]:
 
 def write_requests(path: Path, requests: list[tuple[int, str | None]]) -> None:
     """Write (request id, body) pairs as one Parquet file."""
-    schema = pa.schema({"request_id": pa.int64(), "sent_at": pa.timestamp("us"), "body": pa.string()})
+    schema = pa.schema(
+        {"request_id": pa.int64(), "sent_at": pa.timestamp("us"), "body": pa.string()}
+    )
     rows = [{"request_id": key, "sent_at": datetime(2030, 1, 1), "body": b} for key, b in requests]
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist(rows, schema), path)

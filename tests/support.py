@@ -41,7 +41,9 @@ def write_credit_tables(folder: Path, **rows: Sequence[Mapping]) -> str:
     """Write all seven tables, empty unless rows are given under their name."""
     folder.mkdir(parents=True, exist_ok=True)
     for table in CREDIT_TABLES:
-        pq.write_table(credit_table(table, rows.get(table.name, [])), folder / f"{table.name}.parquet")
+        pq.write_table(
+            credit_table(table, rows.get(table.name, [])), folder / f"{table.name}.parquet"
+        )
     return str(folder)
 
 
@@ -65,7 +67,9 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table, tolerance: float = 1e
     assert_close(_tuples(actual), _tuples(expected), tolerance)
 
 
-def assert_close(actual: Iterable[tuple], expected: Iterable[tuple], tolerance: float = 1e-9) -> None:
+def assert_close(
+    actual: Iterable[tuple], expected: Iterable[tuple], tolerance: float = 1e-9
+) -> None:
     """The same rows in any order; doubles may differ by 1e-9 of their size or by ``tolerance``."""
     actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
@@ -106,13 +110,17 @@ def _tuples(table: pa.Table) -> list[tuple]:
 
 def _sort_key(row: tuple) -> tuple:
     exact = [(v is not None, v) for v in row if not isinstance(v, (float, list))]
-    rounded = [(math.isnan(v), float(f"{v:.6g}") if v == v else 0) for v in row if isinstance(v, float)]
+    rounded = [
+        (math.isnan(v), float(f"{v:.6g}") if v == v else 0) for v in row if isinstance(v, float)
+    ]
     return [(known, type(v).__name__, v) for known, v in exact], rounded
 
 
 def _close(got: object, wanted: object, tolerance: float) -> bool:
     if isinstance(got, (list, tuple)) and isinstance(wanted, (list, tuple)):
-        return len(got) == len(wanted) and all(_close(*pair, tolerance) for pair in zip(got, wanted))
+        return len(got) == len(wanted) and all(
+            _close(*pair, tolerance) for pair in zip(got, wanted)
+        )
     if isinstance(got, float) and isinstance(wanted, (int, float)):
         both_nan = math.isnan(got) and math.isnan(wanted)
         return both_nan or math.isclose(got, wanted, rel_tol=1e-9, abs_tol=tolerance)

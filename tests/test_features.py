@@ -54,7 +54,9 @@ def test_an_absent_segment_differs_from_one_without_amounts(built):
 
 
 def test_credits_weigh_the_same_however_many_months_they_have(built):
-    shares = {status: built[1][f"BURO_STATUS_{status}_MEAN_MEAN"] for status in ("X", "C", "na", "5")}
+    shares = {
+        status: built[1][f"BURO_STATUS_{status}_MEAN_MEAN"] for status in ("X", "C", "na", "5")
+    }
     assert shares == pytest.approx({"X": 1 / 2, "C": 1 / 6, "na": 1 / 3, "5": 0})
 
 
@@ -85,7 +87,9 @@ def test_only_applicants_get_rows_and_no_history_means_null_counts(built):
 def test_columns_of_two_classes_get_no_shares(spark, tmp_path, job, sql, second):
     statuses = list(enumerate(["Active", second, second]))
     history = [client(1, SK_ID_BUREAU=n, STATUS=s, NAME_CONTRACT_STATUS=s) for n, s in statuses]
-    tables = dict.fromkeys(["bureau", "bureau_balance", "pos_cash_balance", "credit_card_balance"], history)
+    tables = dict.fromkeys(
+        ["bureau", "bureau_balance", "pos_cash_balance", "credit_card_balance"], history
+    )
     folder = write_credit_tables(tmp_path, **tables)
     assert_same_rows(job(spark, folder).toArrow(), sql_result(sql, folder))
 
@@ -98,7 +102,9 @@ def test_test_rows_teach_the_builder_nothing(spark, tmp_path):
             client(2, FLAG_OWN_CAR="Y"),
             client(5, FLAG_OWN_CAR="Z", OCCUPATION_TYPE="Pilot", AMT_CREDIT=1.0),
         ],
-        pos_cash_balance=[client(1, NAME_CONTRACT_STATUS="Old"), client(5, NAME_CONTRACT_STATUS="New")],
+        pos_cash_balance=[
+            client(1, NAME_CONTRACT_STATUS="Old"), client(5, NAME_CONTRACT_STATUS="New")
+        ],
     )
     tables = read_split_tables(spark, folder)
     builder, matrix = fit_on_train(tables)
@@ -116,7 +122,9 @@ def test_test_rows_teach_the_builder_nothing(spark, tmp_path):
 
 def test_the_written_table_has_every_feature_under_its_own_name(spark, hostile, tmp_path):
     returned = features.feature_matrix(spark, hostile, str(tmp_path))
-    builder, engineered = FeatureBuilder.load(str(tmp_path / "builder")), FeatureBuilder.engineered()
+    builder, engineered = FeatureBuilder.load(
+        str(tmp_path / "builder")
+    ), FeatureBuilder.engineered()
     written = {row["SK_ID_CURR"]: row for row in read_rows(tmp_path, "features")}
     assert len(engineered.names) == 312
     assert len({name.lower() for name in builder.names}) < len(set(builder.names))

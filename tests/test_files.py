@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 
 from loanloom import storage
-from loanloom.plans import dashboard, enrichment
+from loanloom.plans import dashboard, enrichment, relations
 from loanloom.schemas import CREDIT_TABLES
 from loanloom.session import in_parallel
 from loanloom.sizing import local_table
@@ -26,7 +26,21 @@ def as_exported(value: object) -> object:
 
 
 def test_an_export_reads_back_unchanged_and_replaces_the_last(spark, tmp_path):
-    texts = [*ODD_TEXTS, "#note", '"', '""', "\\", '\\"', "\n", "\r", "\t", "t", "\0a", "﻿a", "x" * 99_999]
+    texts = [
+        *ODD_TEXTS,
+        "#note",
+        '"',
+        '""',
+        "\\",
+        '\\"',
+        "\n",
+        "\r",
+        "\t",
+        "t",
+        "\0a",
+        "﻿a",
+        "x" * 99_999,
+    ]
     numbers = [*ODD_DOUBLES, 0.1 + 0.2, 5e-324, 1.7e308] * 3
     cells = [(text, x, -(2**63)) for text, x in zip(texts, numbers)] + [(None, None, None)] * 2
     table = local_table(spark, cells, "t string, `x, y` double, n long")
@@ -53,6 +67,11 @@ def test_the_dashboard_reads_its_own_export(spark, tiny, tmp_path):
     assert rows(by_score) == rows(dashboard.dashboard_report(spark, str(tmp_path), views_dir=tiny))
 
 
+def test_a_job_refuses_to_write_over_its_input(spark, hostile):
+    with pytest.raises(ValueError, match="must not be the input folder"):
+        relations.cascade_subset(spark, hostile, f"file://{hostile}/")
+
+
 def test_a_real_picture_folder_gives_the_same_sizes(spark, hostile, tmp_path):
     for row in read_rows(hostile, "image_files"):
         (tmp_path / row["image"]).write_bytes(row["content"])
@@ -84,7 +103,9 @@ def test_upserts_give_the_latest_row_across_merges(spark, tmp_path):
 
 def session_on(master: str, configured: str | None, chosen: list):
     context = SimpleNamespace(
-        master=master, getCheckpointDir=lambda: next(iter(chosen), None), setCheckpointDir=chosen.append
+        master=master,
+        getCheckpointDir=lambda: next(iter(chosen), None),
+        setCheckpointDir=chosen.append,
     )
     return SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": configured})
 

@@ -35,17 +35,23 @@ def test_numbers_survive_as_constants(spark):
 
 def test_division_by_zero_is_signed_or_null(spark):
     values = [3.0, -3.0, 0.0, None]
-    assert evaluate(spark, numeric.signed_ratio("x", "0D"), values, "double") == [INF, -INF, None, None]
+    assert evaluate(
+        spark, numeric.signed_ratio("x", "0D"), values, "double"
+    ) == [INF, -INF, None, None]
     assert evaluate(spark, numeric.ratio("x", "0D"), values, "double") == [None] * 4
     assert evaluate(spark, numeric.ratio("x", "1e-300D"), [1e300], "double") == [None]
 
 
 def test_exact_halves_of_a_percentage_go_up(spark):
-    assert evaluate(spark, numeric.percentage("107", "x"), [4000, 321, 0], "long") == [2.68, 33.33, None]
+    assert evaluate(
+        spark, numeric.percentage("107", "x"), [4000, 321, 0], "long"
+    ) == [2.68, 33.33, None]
 
 
 def test_logarithm_floors_only_values_at_or_below_zero(spark):
-    result = evaluate(spark, numeric.floored_log("x"), [-1.0, 0.0, 0.001, None, NAN, -INF], "double")
+    result = evaluate(
+        spark, numeric.floored_log("x"), [-1.0, 0.0, 0.001, None, NAN, -INF], "double"
+    )
     assert result == pytest.approx([math.log(0.01)] * 2 + [math.log(0.001)] + [None] * 3)
 
 
@@ -67,7 +73,9 @@ def test_whole_numbers_are_read_in_any_notation(spark):
         "9223372036854775807.0": 2**63 - 1,
         "-9223372036854775808": -(2**63),
     }
-    rejected = ["3.5", "1e-30", "1e-999999999", "1e999999999", f"1.{'0' * 40}1", str(2**63), "9.3e18"]
+    rejected = [
+        "3.5", "1e-30", "1e-999999999", "1e999999999", f"1.{'0' * 40}1", str(2**63), "9.3e18"
+    ]
     rejected += [" 3", "3\n", "3d", "0x3", "", ".", "e3", "٣", "NaN", "Infinity"]
     expected = [*cases.values(), *[None] * len(rejected)]
     assert evaluate(spark, text.parse_whole("x"), [*cases, *rejected]) == expected
@@ -105,11 +113,15 @@ def test_distance_takes_the_short_way(spark):
 
 def test_a_score_on_the_threshold_is_accepted(spark):
     values = [0.5, 0.4999, None, NAN, -INF]
-    assert evaluate(spark, scores.predicted_at_percent("x", "50"), values, "double") == [0, 1, 0, 0, 0]
+    assert evaluate(
+        spark, scores.predicted_at_percent("x", "50"), values, "double"
+    ) == [0, 1, 0, 0, 0]
 
 
 def test_f9_forgives_false_alarms(spark):
-    assert evaluate(spark, scores.f_beta(9, "x", "0", "least(x, 1)"), [2, 0], "long") == [164 / 165, 0]
+    assert evaluate(
+        spark, scores.f_beta(9, "x", "0", "least(x, 1)"), [2, 0], "long"
+    ) == [164 / 165, 0]
 
 
 def test_vectors_of_different_lengths_are_an_error(spark):
@@ -127,7 +139,9 @@ def test_angles_are_precise_at_both_ends(spark):
 
 def test_picking_elements_keeps_the_order_asked_for(spark):
     values = [[0.0, 1.0, None, 3.0, 4.0]]
-    assert evaluate(spark, vectors.pick("x", [3, 4, 0, 2]), values, "array<double>") == [[3, 4, 0, None]]
+    assert evaluate(
+        spark, vectors.pick("x", [3, 4, 0, 2]), values, "array<double>"
+    ) == [[3, 4, 0, None]]
     assert evaluate(spark, vectors.pick("x", []), values, "array<double>") == [[]]
 
 
@@ -145,4 +159,6 @@ def test_a_direction_depends_only_on_seed_key_and_dimension(spark, tiny, hostile
     for key, dimension, direction in rows(random_directions(spark, hostile)):
         assert len(direction or []) == dimension and (direction is None) == (dimension == 0)
         assert dimension != 64 or direction == plain[key]
-    assert all(plain[key] != other for key, _, other in rows(random_directions(spark, tiny, seed=1)))
+    assert all(
+        plain[key] != other for key, _, other in rows(random_directions(spark, tiny, seed=1))
+    )

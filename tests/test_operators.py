@@ -9,7 +9,7 @@ from loanloom.operators import aggregates, columns, joins
 from loanloom.operators.ranking import number_rows
 from loanloom.sizing import collect_bounded, is_small, local_table
 from loanloom.storage import checkpoint, materialize
-from tests.support import INF, NAN, plan_of, rows
+from tests.support import INF, NAN, assert_close, plan_of, rows
 
 
 def test_moving_a_column_keeps_the_others_in_order(spark):
@@ -42,12 +42,27 @@ def test_packing_and_unpacking_clears_non_finite_values(spark):
 
 
 def test_a_segment_without_rows_is_null_but_one_without_values_sums_to_zero(spark):
-    table = local_table(spark, [(1, "open", None), (None, "open", 5.0)], "k int, state string, x double")
+    table = local_table(
+        spark, [(1, "open", None), (None, "open", 5.0)], "k int, state string, x double"
+    )
     spec = {"x": ["sum", "mean", "size", "nunique"]}
     both = aggregates.statistics(spec, "OPEN_", "state = 'open'")
     both |= aggregates.statistics(spec, "SHUT_", "state = 'shut'")
     assert list(both)[:2] == ["OPEN_x_SUM", "OPEN_x_MEAN"]
-    assert rows(aggregates.roll_up(table, ["k"], both)) == [(1, [0, None, 1, 0, None, None, None, None])]
+    assert rows(aggregates.roll_up(table, ["k"], both)) == [
+        (1, [0, None, 1, 0, None, None, None, None])
+    ]
+
+
+def test_indicator_statistics_equal_the_general_ones(spark):
+    groups = {1: [1.0, 0.0, 0.0, None], 2: [1.0], 3: [0.0, 0.0], 4: [None]}
+    cells = [(key, x, "text") for key, values in groups.items() for x in values]
+    table = local_table(spark, cells, "k int, x double, note string")
+    functions = ["min", "max", "mean", "sum", "var"]
+    general = aggregates.statistics_of_all(table, ["k"], functions)
+    counted = aggregates.indicator_statistics({"x": "x"}, functions)
+    assert list(general) == list(counted)
+    assert_close(*(rows(aggregates.aggregate(table, ["k"], each)) for each in (counted, general)))
 
 
 def test_an_unknown_statistic_is_an_error():
@@ -58,8 +73,12 @@ def test_an_unknown_statistic_is_an_error():
 @pytest.fixture
 def skewed(spark):
     """Key 0 is hot on the left, key 1 on the right, and both sides have null keys."""
-    left = spark.range(0, 900, 1, 8).selectExpr("id AS a", "nullif(IF(id % 3 = 0, 0, id % 50), 7) AS k")
-    right = spark.range(0, 240, 1, 8).selectExpr("id AS b", "int(nullif(IF(id < 40, id, 1), 9)) AS k")
+    left = spark.range(0, 900, 1, 8).selectExpr(
+        "id AS a", "nullif(IF(id % 3 = 0, 0, id % 50), 7) AS k"
+    )
+    right = spark.range(0, 240, 1, 8).selectExpr(
+        "id AS b", "int(nullif(IF(id < 40, id, 1), 9)) AS k"
+    )
     return left, right
 
 

@@ -34,7 +34,9 @@ def test_quantiles_are_exact_however_values_cluster(spark, sortable_rows):
     cells += [("single", NAN), ("single", INF), ("empty", None)]
     table = local_table(spark, cells, "g string, x double")
     shares = {"low": 0.0, "q1": 0.25, "q2": 0.5, "p99": 0.99, "high": 1.0}
-    found = {row.g: row for row in exact_summary(table, ["g"], "x", shares, sortable_rows).collect()}
+    found = {
+        row.g: row for row in exact_summary(table, ["g"], "x", shares, sortable_rows).collect()
+    }
     assert found.keys() == groups.keys()
     for name, values in groups.items():
         expected = pytest.approx(np.quantile(values, list(shares.values())), rel=3e-16, abs=1e-323)
@@ -73,7 +75,9 @@ def test_estimated_distinct_counts_are_close(spark, request, dataset):
 def test_estimated_quartiles_are_within_their_rank_error(spark, given):
     estimated = profiling.numeric_summary_approx(spark, given)
     exact = sql_result(f"SELECT * EXCLUDE (q1, q2, q3) FROM ({profiling_sql.ALL_SUMMARIES})", given)
-    assert_close(rows(estimated, *exact.column_names), (tuple(r.values()) for r in exact.to_pylist()))
+    assert_close(
+        rows(estimated, *exact.column_names), (tuple(r.values()) for r in exact.to_pylist())
+    )
     for row in estimated.where("value_count > 0").collect():
         column = pd.read_parquet(f"{given}/{row.table_name}.parquet", columns=[row.column_name])
         values = column.to_numpy(float)[np.isfinite(column.to_numpy(float))]
@@ -89,7 +93,9 @@ def test_a_whisker_never_ends_inside_its_box(spark):
 
 def test_a_value_map_can_span_the_extremes_without_a_box(spark):
     cells = [(1.0, 1.0, 5.0), (2.0, 2.0, NAN), (NAN, 3.0, 9.0), (4.0, 4.0, -1.0)]
-    mapped = value_map(local_table(spark, cells, "x double, y double, v double"), "v", "x", "y", None, False)
+    mapped = value_map(
+        local_table(spark, cells, "x double, y double, v double"), "v", "x", "y", None, False
+    )
     shown = rows(mapped, "int(x)", "clipped_v", "low_limit", "high_limit")
     assert shown == [(1, 5, -1, 9), (2, None, -1, 9), (4, -1, -1, 9)]
 
@@ -121,7 +127,9 @@ def test_correlation_is_precise_on_awkward_columns(spark, tasks):
 
 
 def test_an_empty_table_has_undefined_correlations(spark):
-    result = correlations(local_table(spark, [], "features array<double>"), ["a", "b"], critical=0.5)
+    result = correlations(
+        local_table(spark, [], "features array<double>"), ["a", "b"], critical=0.5
+    )
     assert rows(result) == [(a, b, 0, None, False) for a in "ab" for b in "ab"]
 
 
@@ -140,11 +148,15 @@ def test_redundant_features_agree_with_pandas(spark, tiny):
 def test_a_false_positive_is_actual_0_predicted_1(spark):
     table = local_table(spark, [(0, 1)], "y int, p int")
     assert rows(metrics.confusion_counts(table, "y", "p")) == [(0, 1, 0, 0)]
-    assert rows(metrics.confusion_matrix(table, "y", "p")) == [(0, 0, 0), (0, 1, 1), (1, 0, 0), (1, 1, 0)]
+    assert rows(metrics.confusion_matrix(table, "y", "p")) == [
+        (0, 0, 0), (0, 1, 1), (1, 0, 0), (1, 1, 0)
+    ]
 
 
 def test_a_report_covers_the_classes_that_occur(spark):
-    table = local_table(spark, [("a", "a"), ("a", "b"), ("b", "b"), ("a", "c")], "y string, p string")
+    table = local_table(
+        spark, [("a", "a"), ("a", "b"), ("b", "b"), ("a", "c")], "y string, p string"
+    )
     report = metrics.classification_report(table, "y", "p", classes=None, betas=[1])
     expected = [
         ("a", 1.0, 1 / 3, 0.5, 3, 0.5),

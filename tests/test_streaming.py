@@ -68,7 +68,9 @@ def test_requests_land_once_across_redeliveries_and_stops(spark, sent, tmp_path,
     for key, body in dict(sent).items():
         for table in CREDIT_TABLES if statuses[key] == "ok" else ():
             own = plain_bundles.table_rows(body, table).values()
-            gaps = sum(value is None for row in own for name, value in row.items() if name != "TARGET")
+            gaps = sum(
+                value is None for row in own for name, value in row.items() if name != "TARGET"
+            )
             expected.append((key, table.name, len(own), gaps))
     assert landed == sorted(expected)
     set_aside = batches.BatchedTables(spark, output).read("invalid_requests").drop("body")
@@ -81,4 +83,6 @@ def test_streamed_scores_equal_batch_scores(spark, sent, model_dir, tmp_path):
         plain_bundles.write_requests(inbox / f"{name}.parquet", requests)
         answers = arrivals.score_arriving_requests(spark, str(inbox), output, model_dir)
     plain_bundles.write_requests(tmp_path / "score_requests.parquet", sent)
-    assert_close(rows(answers), rows(bundles.score_bundles(spark, str(tmp_path), model_dir=model_dir)))
+    assert_close(
+        rows(answers), rows(bundles.score_bundles(spark, str(tmp_path), model_dir=model_dir))
+    )

@@ -80,9 +80,13 @@ def test_scaling_uses_the_population_deviation(spark):
 
 
 def test_only_columns_strictly_above_the_limit_are_dropped(spark):
-    table = spark.range(5).selectExpr("IF(id < 2, 1, NULL) AS three", "IF(id < 1, 'a', NULL) AS four")
+    table = spark.range(5).selectExpr(
+        "IF(id < 2, 1, NULL) AS three", "IF(id < 1, 'a', NULL) AS four"
+    )
     assert SparseColumnFinder(0.6).fit(table).transform(table).columns == ["three"]
-    assert SparseColumnFinder(0.6).fit(table.limit(0)).missing_rates == {"three": None, "four": None}
+    assert SparseColumnFinder(0.6).fit(table.limit(0)).missing_rates == {
+        "three": None, "four": None
+    }
 
 
 @pytest.mark.parametrize("limit", [-0.1, 1.1, NAN, "0.5", None, True])
