@@ -7,7 +7,7 @@ from itertools import groupby
 
 from loanloom.functions.draws import gaussian
 from loanloom.functions.numeric import finite
-from loanloom.functions.sql import literal
+from loanloom.functions.sql import let, literal
 
 
 def is_usable(vector: str) -> str:
@@ -55,8 +55,9 @@ def unit(vector: str) -> str:
 
 def angle(left_unit: str, right_unit: str) -> str:
     """The angle between two unit vectors in radians; unlike ``acos``, precise near 0 and pi."""
-    apart, along = subtract(left_unit, right_unit), add(left_unit, right_unit)
-    return f"(2 * atan2({norm(apart)}, {norm(along)}))"
+    apart, along = subtract("_left", "_right"), add("_left", "_right")
+    between = f"2 * atan2({norm(apart)}, {norm(along)})"
+    return let("_left", left_unit, let("_right", right_unit, between))
 
 
 def component(vector: str, index: int) -> str:

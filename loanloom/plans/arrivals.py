@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanloom.credit.scoring import all_outcomes
 from loanloom.schemas import PAYMENTS, REQUESTS_DDL
 from loanloom.sources.batches import BatchedTables
 from loanloom.streaming import payments, requests
@@ -53,4 +54,4 @@ def score_arriving_requests(
     store = BatchedTables(spark, output_dir)
     stream = read_arrivals(spark, data_dir, REQUESTS_DDL, files_per_batch)
     requests.score_requests(stream, model_dir, store, interval).awaitTermination()
-    return store.read(requests.RESPONSES)
+    return all_outcomes(store.read(requests.RESPONSES), store.read(requests.INVALID))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.credit.builder import FeatureBuilder
-from loanloom.credit.scoring import CreditModel
+from loanloom.credit.scoring import CreditModel, all_outcomes
 from loanloom.credit.tables import by_client, cascade
 from loanloom.ml.encoding import learn_classes, unseen_values
 from loanloom.operators.joins import attach
@@ -72,8 +72,9 @@ def score_bundles(
         model_dir = f"{folder}/model"
         fit_and_save(spark, data_dir, model_dir)
     parsed = _parsed(spark, data_dir, requests_dir)
-    _set_aside(parsed, folder)
-    return write_table(CreditModel.load(model_dir).answer(parsed), f"{folder}/responses.parquet")
+    responses = CreditModel.load(model_dir).answer(parsed)
+    written = write_table(responses, f"{folder}/responses.parquet")
+    return all_outcomes(written, _set_aside(parsed, folder))
 
 
 def unseen_categories(
@@ -146,5 +147,5 @@ def _parsed(spark: SparkSession, data_dir: str, requests_dir: str | None) -> Dat
     return materialize(bundle_reader.parse_requests(requests))
 
 
-def _set_aside(judged: DataFrame, folder: str) -> None:
-    write_table(bundle_reader.invalid_requests(judged), f"{folder}/invalid_requests.parquet")
+def _set_aside(judged: DataFrame, folder: str) -> DataFrame:
+    return write_table(bundle_reader.invalid_requests(judged), f"{folder}/invalid_requests.parquet")

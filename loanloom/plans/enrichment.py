@@ -13,7 +13,7 @@ from loanloom.functions.text import has_digit
 from loanloom.operators.maps import category_map, value_map
 from loanloom.plans.folders import read_applications
 from loanloom.schemas import CLIENT
-from loanloom.sources.images import attach_image_sizes, read_image_folder
+from loanloom.sources import images
 from loanloom.sources.tables import read_table
 
 HOME_MARKET = Box(west=0, east=25, south=42, north=54)
@@ -53,14 +53,21 @@ def flag_digits(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def image_catalog(spark: SparkSession, data_dir: str, images_dir: str | None = None) -> DataFrame:
-    """Attach each article's picture size, from the table of files or a real ``images_dir``."""
-    if images_dir:
-        files = read_image_folder(spark, images_dir)
+def image_catalog(
+    spark: SparkSession, data_dir: str, images_dir: str | None = None, any_format: bool = False
+) -> DataFrame:
+    """Attach each article's picture size, from the table of files or a real ``images_dir``.
+
+    Only PNG is read, unless ``any_format`` asks for every file of the folder to be decoded.
+    """
+    if images_dir is None:
+        sizes = images.png_sizes(read_table(spark, data_dir, "image_files"))
+    elif any_format:
+        sizes = images.decoded_sizes(spark, images_dir)
     else:
-        files = read_table(spark, data_dir, "image_files")
+        sizes = images.png_sizes(images.read_image_folder(spark, images_dir))
     catalog = _goods(spark, data_dir).selectExpr("goods_id", "product_name", "image")
-    return attach_image_sizes(catalog, files)
+    return images.attach_image_sizes(catalog, sizes)
 
 
 def weighted_score(

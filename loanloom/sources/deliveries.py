@@ -19,6 +19,7 @@ from loanloom.operators.joins import balanced_join, lookup_join, measured
 from loanloom.sizing import collect_bounded, local_table
 from loanloom.sources.csv_tables import INDEX_MARK, MISSING_TOKENS
 from loanloom.sources.files import listed_paths, relative_path
+from loanloom.storage import materialize
 
 FILE = ("folder", "file_name")
 IS_CSV = "endswith(lower(file_name), '.csv')"
@@ -34,11 +35,14 @@ def read_lines(spark: SparkSession, root: str, entries: Collection[str] = ("",))
     in splits, whose lines are numbered on from the sizes of the splits before them.
     """
     scan = spark.read.text([f"{root}/{entry}" for entry in entries], recursiveFileLookup=True)
-    lines = scan.selectExpr(
-        "_metadata.file_path AS uri",
-        "_metadata.file_block_start AS split_start",
-        "monotonically_increasing_id() AS serial",
-        "value AS line_text",
+    # Another scan may cut the files differently, say after losing executors, so this one is stored.
+    lines = materialize(
+        scan.selectExpr(
+            "_metadata.file_path AS uri",
+            "_metadata.file_block_start AS split_start",
+            "monotonically_increasing_id() AS serial",
+            "value AS line_text",
+        )
     )
     split = ["uri", "split_start"]
     earlier = "sum(size) OVER (PARTITION BY uri ORDER BY split_start) - size"

@@ -21,19 +21,34 @@ def read_image_folder(spark: SparkSession, folder: str) -> DataFrame:
     return files.union(empty.selectExpr("path", "X''")).toDF("image", "content")
 
 
-def attach_image_sizes(catalog: DataFrame, files: DataFrame, column: str = "image") -> DataFrame:
-    """Add status ('ok', 'unreadable' or 'no_file'), height and width of the PNG a row names.
-
-    Sizes are read from the header before the join, so no picture is decoded or shuffled.
-    """
+def png_sizes(files: DataFrame) -> DataFrame:
+    """Each image's status ('ok' or 'unreadable'), height and width, from its PNG header alone."""
     is_png = f"length(content) >= {_PNG_HEADER_BYTES} AND startswith(content, {_PNG_START})"
     number_at = "try_cast(conv(hex(substring(content, {}, 4)), 16, 10) AS int)"
-    sizes = files.selectExpr(
-        f"image AS {quote(column)}",
-        f"IF({is_png}, 'ok', 'unreadable') AS status",
-        f"IF({is_png}, {number_at.format(21)}, NULL) AS height",
-        f"IF({is_png}, {number_at.format(17)}, NULL) AS width",
-    )
-    return lookup_join(catalog, sizes, [column], "left").selectExpr(
+    return _sizes(files, "image", is_png, number_at.format(21), number_at.format(17))
+
+
+def decoded_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """Like ``png_sizes`` for a folder that also holds JPEG, GIF or BMP, by decoding every file."""
+    scan = spark.read.format("image").load(folder)
+    path = relative_path(scan, folder, "image.origin")
+    decoded = scan.selectExpr(f"{path} AS path", "image.height", "image.width")
+    files = listed_paths(scan, folder).join(decoded, "path", "left")
+    return _sizes(files, "path", "height >= 0", "height", "width")
+
+
+def attach_image_sizes(catalog: DataFrame, sizes: DataFrame, column: str = "image") -> DataFrame:
+    """Add the status, or 'no_file', and the size of each row's picture. No picture is shuffled."""
+    joined = lookup_join(catalog, sizes.withColumnRenamed("image", column), [column], "left")
+    return joined.selectExpr(
         *map(quote, catalog.columns), "coalesce(status, 'no_file') AS status", "height", "width"
     )
+
+
+def _sizes(files: DataFrame, name: str, is_readable: str, height: str, width: str) -> DataFrame:
+    return files.selectExpr(
+        f"{name} AS image",
+        f"IF({is_readable}, 'ok', 'unreadable') AS status",
+        f"IF({is_readable}, {height}, NULL) AS height",
+        f"IF({is_readable}, {width}, NULL) AS width",
+    )

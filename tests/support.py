@@ -64,6 +64,8 @@ def rows(df: DataFrame, *columns: str) -> list[tuple]:
 def assert_same_rows(actual: pa.Table, expected: pa.Table, tolerance: float = 1e-7) -> None:
     """Both tables have the same columns and, in any order, the same rows."""
     assert actual.column_names == expected.column_names
+    for got, wanted in zip(actual.schema, expected.schema):
+        assert not pa.types.is_primitive(got.type) or got.type == wanted.type, got.name
     assert_close(_tuples(actual), _tuples(expected), tolerance)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import struct
 from collections import Counter
 from types import SimpleNamespace
 
@@ -16,6 +17,7 @@ from loanloom.session import in_parallel
 from loanloom.sizing import local_table
 from loanloom.sources.batches import BatchedTables
 from loanloom.sources.csv_tables import write_csv_tables
+from loanloom.sources.images import decoded_sizes
 from loanloom.sources.tables import read_credit_tables
 from tests.hostile import ODD_DOUBLES, ODD_TEXTS
 from tests.support import read_rows, rows
@@ -80,6 +82,18 @@ def test_a_real_picture_folder_gives_the_same_sizes(spark, hostile, tmp_path):
     assert {row[3] for row in from_folder} == {"ok", "unreadable", "no_file"}
 
 
+def test_other_picture_formats_can_be_decoded(spark, tmp_path):
+    header = struct.pack("<2sI4xIIiiHH24x", b"BM", 78, 54, 40, 4, 2, 1, 24)
+    files = {"black 4+2.bmp": header + bytes(24), "empty.jpg": b"", "text.png": b"no picture"}
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    assert rows(decoded_sizes(spark, str(tmp_path))) == [
+        ("black 4+2.bmp", "ok", 2, 4),
+        ("empty.jpg", "unreadable", None, None),
+        ("text.png", "unreadable", None, None),
+    ]
+
+
 def test_a_batch_stopped_between_two_tables_stays_invisible(spark, tmp_path):
     store, good = BatchedTables(spark, str(tmp_path)), spark.range(2)
     store.append(0, {"a": good, "b": good})
