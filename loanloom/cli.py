@@ -26,6 +26,7 @@ from loanloom.plans import (
     vectors,
 )
 from loanloom.session import build_session
+from loanloom.storage import scratch_space
 
 Job = Callable[..., DataFrame]
 
@@ -97,8 +98,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, result_path = jobs()[options.pop("job")], options.pop("result")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("loanloom").setLevel(logging.INFO)
-    result = job(SparkSession.getActiveSession() or build_session(), **options)
-    if result_path:
-        result.write.parquet(result_path)
-    else:
-        result.show(truncate=40)
+    spark = SparkSession.getActiveSession() or build_session()
+    with scratch_space(spark):
+        result = job(spark, **options)
+        if result_path:
+            result.write.parquet(result_path)
+        else:
+            result.show(truncate=40)

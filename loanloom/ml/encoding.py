@@ -7,18 +7,18 @@ do not depend on the order of the rows.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from loanloom.functions.sql import is_in, literal, quote
 from loanloom.ml.base import Fitted, Learner
 from loanloom.operators.aggregates import aggregate
 from loanloom.operators.columns import categorical_columns, distinct_names, require_columns
-from loanloom.operators.joins import balanced_join
-from loanloom.operators.profile import category_counts
-from loanloom.sizing import collect_bounded, local_table
+from loanloom.operators.joins import balanced_join, lookup_join, measured
+from loanloom.operators.profile import Tables, category_counts, distinct_values
+from loanloom.sizing import collect_bounded
 
 MISSING_CLASS = "na"
 # Each class becomes a column, so a vocabulary past this size means that free text is being coded.
@@ -26,19 +26,17 @@ MAX_CLASSES = 20_000
 
 Classes = dict[str, list[str | None]]
 
+_COLUMN = ["table_name", "column_name"]
 
-def learn_classes(
-    tables: Mapping[str, DataFrame], missing_is_class_in: Collection[str] = ()
-) -> dict[str, Classes]:
+
+def learn_classes(tables: Tables, missing_is_class_in: Collection[str] = ()) -> dict[str, Classes]:
     """The ordered classes of every text and boolean column of several tables, in one job."""
-    columns = {name: categorical_columns(df) for name, df in tables.items()}
-    classes: dict[str, Classes] = {name: {c: [] for c in columns[name]} for name in tables}
-    if not any(columns.values()):
-        return classes
-    texts = {name: df.selectExpr(*map(quote, columns[name])) for name, df in tables.items()}
-    found = collect_bounded(category_counts(texts).drop("row_count"), "classes", MAX_CLASSES)
-    for table, column, value in sorted(found, key=lambda row: (row[2] is None, row[2] or "")):
-        if value is not None or table in missing_is_class_in:
+    texts = _texts(tables)
+    classes: dict[str, Classes] = {name: {c: [] for c in df.columns} for name, df in texts.items()}
+    if any(classes.values()):
+        values = _only_classes(category_counts(texts), missing_is_class_in).drop("row_count")
+        found = collect_bounded(values, "classes", MAX_CLASSES)
+        for table, column, value in sorted(found, key=lambda row: (row[2] is None, row[2] or "")):
             classes[table][column].append(value)
     return classes
 
@@ -62,6 +60,15 @@ class CategoryCodes(Fitted):
 
     classes: Classes
 
+    @classmethod
+    def from_vocabulary(cls, known: DataFrame, table: str) -> CategoryCodes:
+        """The codes of one table in a stored ``vocabulary``."""
+        own = known.where(f"table_name = {literal(table)}")
+        classes: Classes = {}
+        for row in sorted(collect_bounded(own, "classes", MAX_CLASSES), key=lambda r: r.class_no):
+            classes.setdefault(row.column_name, []).append(row.category)
+        return cls(classes)
+
     @property
     def binary_columns(self) -> list[str]:
         return [column for column, classes in self.classes.items() if len(classes) == 2]
@@ -115,40 +122,42 @@ def indicator_name(column: str, value: str | None) -> str:
     return f"{column}_{MISSING_CLASS if value is None else value}"
 
 
-def vocabulary_table(spark: SparkSession, classes: Mapping[str, Classes]) -> DataFrame:
-    """One row per learned class, with its number, the kind of coding and the coded column."""
-    rows = [
-        (table, column, number, value, "binary", column)
-        if len(values) == 2
-        else (table, column, number, value, "one_hot", indicator_name(column, value))
-        for table, columns in classes.items()
-        for column, values in columns.items()
-        for number, value in enumerate(values)
-    ]
-    schema = """table_name string, column_name string, class_no int, category string,
-        kind string, encoded_name string"""
-    return local_table(spark, rows, schema)
+def vocabulary(tables: Tables, missing_is_class_in: Collection[str] = ()) -> DataFrame:
+    """The classes as a table of any size: class_no, category, kind of coding and encoded_name."""
+    classes = measured(_only_classes(distinct_values(_texts(tables)), missing_is_class_in))
+    kinds = aggregate(classes, _COLUMN, {"kind": "IF(count(1) = 2, 'binary', 'one_hot')"})
+    indicator = f"concat(column_name, '_', coalesce(category, {literal(MISSING_CLASS)}))"
+    return lookup_join(classes, kinds, _COLUMN).selectExpr(
+        *_COLUMN,
+        "int(value_no - 1) AS class_no",
+        "category",
+        "kind",
+        f"IF(kind = 'binary', column_name, {indicator}) AS encoded_name",
+    )
 
 
-def unseen_values(cells: DataFrame, classes: Mapping[str, Classes], source: str) -> DataFrame:
-    """The values among (table_name, column_name, category) cells that are no learned class.
+def unseen_values(cells: DataFrame, known: DataFrame, source: str) -> DataFrame:
+    """The values among (table_name, column_name, category) cells that a ``vocabulary`` lacks.
 
     Each comes with its column's kind of coding, its cell_count, and as source_count the number of
     different ``source`` values that hold it.
     """
-    spark, column = cells.sparkSession, ["table_name", "column_name"]
-    kinds = [
-        (table, name, "binary" if len(values) == 2 else "one_hot")
-        for table, columns in classes.items()
-        for name, values in columns.items()
-    ]
-    kind_of = local_table(spark, kinds, "table_name string, column_name string, kind string")
-    present = cells.where("category IS NOT NULL")
-    new = balanced_join(
-        present, vocabulary_table(spark, classes), [*column, "category"], "left_anti"
-    )
+    value = [*_COLUMN, "category"]
+    new = balanced_join(cells.where("category IS NOT NULL"), known, value, "left_anti")
     counts = {"cell_count": "count(1)", "source_count": f"count(DISTINCT {quote(source)})"}
-    return aggregate(balanced_join(new, kind_of, column), [*column, "category", "kind"], counts)
+    kinds = known.where("class_no = 0").select(*_COLUMN, "kind")
+    described = lookup_join(aggregate(new, value, counts), kinds, _COLUMN, "left")
+    return described.selectExpr(*value, "coalesce(kind, 'one_hot') AS kind", *counts)
+
+
+def _texts(tables: Tables) -> Tables:
+    return {
+        name: df.selectExpr(*map(quote, categorical_columns(df))) for name, df in tables.items()
+    }
+
+
+def _only_classes(values: DataFrame, missing_is_class_in: Collection[str]) -> DataFrame:
+    return values.where(f"category IS NOT NULL OR {is_in('table_name', missing_is_class_in)}")
 
 
 def _text(column: str) -> str:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loanloom.credit.builder import FeatureBuilder
 from loanloom.credit.scoring import CreditModel, all_outcomes
 from loanloom.credit.tables import by_client, cascade
-from loanloom.ml.encoding import learn_classes, unseen_values
+from loanloom.ml.encoding import unseen_values, vocabulary
 from loanloom.operators.joins import attach
 from loanloom.operators.sampling import sample_rows
 from loanloom.plans.folders import output_folder
@@ -82,13 +82,13 @@ def unseen_categories(
 ) -> DataFrame:
     """Warn about text values in requests that the credit tables have never held."""
     tables = read_credit_tables(spark, data_dir)
-    classes, parsed = together(
+    known, parsed = together(
         spark,
-        lambda: learn_classes(tables, [table.name for table in HISTORIES]),
+        lambda: materialize(vocabulary(tables, [table.name for table in HISTORIES])),
         lambda: _parsed(spark, data_dir, requests_dir),
     )
     cells = bundle_reader.present_cells(parsed).withColumnRenamed("text_value", "category")
-    unseen = unseen_values(cells, classes, source=REQUEST)
+    unseen = unseen_values(cells, known, source=REQUEST)
     return unseen.withColumnsRenamed({"category": "unseen_value", "source_count": "request_count"})
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.credit.tables import training_rows, with_known_gender
 from loanloom.functions.sql import array, constants
-from loanloom.ml.encoding import CategoryCodes, CategoryEncoder, learn_classes, vocabulary_table
+from loanloom.ml.encoding import CategoryCodes, CategoryEncoder, vocabulary
 from loanloom.ml.preparation import Imputer, LogScale, SparseColumnFinder, Standardizer
 from loanloom.operators.columns import FEATURES, melt, pack
 from loanloom.plans.folders import output_folder, read_applications
@@ -21,14 +21,9 @@ ATTRIBUTES = [column for column in APPLICATIONS.columns if column not in (CLIENT
 def category_vocabulary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Learn the classes of every text column, and save each table's as ``codes/<table>``."""
-    classes = learn_classes(
-        read_credit_tables(spark, data_dir), [table.name for table in HISTORIES]
-    )
-    folder = output_folder(spark, data_dir, output_dir)
-    for table, columns in classes.items():
-        CategoryCodes(columns).save(f"{folder}/codes/{table}")
-    return vocabulary_table(spark, classes)
+    """Learn each text column's classes and coding, and save them as ``vocabulary.parquet``."""
+    known = vocabulary(read_credit_tables(spark, data_dir), [table.name for table in HISTORIES])
+    return write_table(known, f"{output_folder(spark, data_dir, output_dir)}/vocabulary.parquet")
 
 
 def binary_encode(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -36,10 +36,10 @@ def is_small(df: DataFrame) -> bool:
     return source_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
+def spread(df: DataFrame) -> DataFrame:
     """Share a small table out among all cores before costly work; a large one already is."""
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores, *keys) if is_small(df) else df
+    return df.repartition(cores) if is_small(df) else df
 
 
 def collect_bounded(df: DataFrame, what: str, limit: int = MAX_STATE_ROWS) -> list[Row]:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.ml import Pipeline, PipelineModel
 
 from loanloom.ml.components import ComponentFinder, Components
-from loanloom.ml.encoding import CategoryCodes, CategoryEncoder
+from loanloom.ml.encoding import CategoryCodes, CategoryEncoder, vocabulary
 from loanloom.ml.preparation import (
     Imputer,
     LogScale,
@@ -64,6 +64,17 @@ def test_an_indicator_never_takes_an_existing_name(spark):
     assert rows(coded, "c_x", "`c_x~3`") == [(7, 1), (8, 0), (9, 0)]
 
 
+def test_a_vocabulary_has_no_size_limit_and_restores_the_codes(spark):
+    few, many = column(spark, ["b", None, "a"]), spark.range(30_000).selectExpr("string(id) AS c")
+    known = vocabulary({"few": few, "many": many}, missing_is_class_in=["few"])
+    assert rows(known.where("table_name = 'many'"), "class_no", "category") == list(
+        enumerate(sorted(map(str, range(30_000))))
+    )
+    assert CategoryCodes.from_vocabulary(known, "few") == CategoryEncoder(True).fit(few)
+    with pytest.raises(ValueError, match="at most 20,000 classes"):
+        CategoryEncoder().fit(many)
+
+
 def test_gaps_get_the_exact_median_or_the_first_most_frequent_class(spark):
     cells = [(1, "b", True), (2, "a", True), (3, "b", False), (10, "a", None), (None, None, None)]
     table = local_table(spark, cells, "x int, t string, b boolean")
