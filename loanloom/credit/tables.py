@@ -8,16 +8,7 @@ from pyspark.sql import DataFrame
 
 from loanloom.operators.columns import exclude_value, with_columns
 from loanloom.operators.joins import lookup_join, measured, restrict
-from loanloom.schemas import (
-    APPLICATIONS,
-    BUREAU,
-    BUREAU_MONTHS,
-    CLIENT,
-    CREDIT,
-    CREDIT_TABLES,
-    HISTORIES,
-    Table,
-)
+from loanloom.schemas import APPLICATIONS, BUREAU, BUREAU_MONTHS, CLIENT, CREDIT, HISTORIES, Table
 from loanloom.session import in_parallel
 
 # The seven tables by their ``Table.name``.
@@ -49,19 +40,23 @@ def with_applications(tables: CreditTables, applications: DataFrame) -> CreditTa
     return {**tables, APPLICATIONS.name: applications}
 
 
-def cascade(tables: CreditTables, applications: DataFrame) -> CreditTables:
+def cascade(
+    tables: CreditTables, applications: DataFrame, keep_repeats: bool = True
+) -> CreditTables:
     """The given applications with just their histories; monthly reports follow their credits."""
     # Measuring the chosen ids lets a small choice from huge tables go without any shuffle.
     clients = measured(applications.select(CLIENT))
     bureau = restrict(tables[BUREAU.name], clients, [CLIENT])
 
     def cut(table: Table) -> DataFrame:
-        if table is BUREAU_MONTHS:
-            return restrict(tables[table.name], measured(bureau.select(CREDIT)), [CREDIT])
-        return bureau if table is BUREAU else restrict(tables[table.name], clients, [CLIENT])
-
-    histories = in_parallel(applications.sparkSession, cut, HISTORIES)
-    return {table.name: df for table, df in zip(CREDIT_TABLES, [applications, *histories])}
+        if table is BUREAU:
+            return bureau
+        parents = measured(bureau.select(CREDIT)) if table is BUREAU_MONTHS else clients
+        return restrict(tables[table.name], parents, parents.columns, keep_repeats)
+
+    given = [table for table in HISTORIES if table.name in tables]
+    kept = in_parallel(applications.sparkSession, cut, given)
+    return with_applications({table.name: df for table, df in zip(given, kept)}, applications)
 
 
 def by_client(tables: CreditTables) -> CreditTables:

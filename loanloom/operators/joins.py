@@ -17,6 +17,8 @@ from loanloom.storage import materialize
 HOT_KEY_ROWS = 100_000
 # Past the thousand most frequent keys, none can hold more than a thousandth of the rows.
 MAX_HOT_KEYS = 1_000
+# How often a key that is just hot shows up in the sample.
+_SIGHTINGS = 1_000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -67,7 +69,7 @@ def salted_join(
     match_nulls: bool = False,
     hot_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
-    """A shuffle join that splits every key with at least ``hot_rows`` rows.
+    """A shuffle join that splits the keys with about ``hot_rows`` rows or more.
 
     Hot keys are sought on the left, and for an inner join on both sides.
     """
@@ -91,8 +93,11 @@ def salted_join(
 
 
 def _hot_keys(df: DataFrame, fingerprint: str, hot_rows: int) -> dict[int, int]:
-    sizes = df.selectExpr(f"{fingerprint} AS key").groupBy("key").count()
-    return dict(sizes.where(f"count >= {hot_rows}").orderBy(F.desc("count")).take(MAX_HOT_KEYS))
+    """The frequent keys with their counts in a sample, which affects balance but never results."""
+    rate = min(1.0, _SIGHTINGS / hot_rows)
+    sizes = df.sample(rate, seed=0).selectExpr(f"{fingerprint} AS key").groupBy("key").count()
+    frequent = sizes.where(f"count >= {hot_rows * rate}")
+    return dict(frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS))
 
 
 def _with_salt(
@@ -135,8 +140,15 @@ def merge(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     return balanced_join(left, right, [key], match_nulls=True)
 
 
-def restrict(children: DataFrame, parents: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The child rows whose parent is present, each as often as before, columns in order."""
+def restrict(
+    children: DataFrame, parents: DataFrame, keys: Sequence[str], keep_repeats: bool = True
+) -> DataFrame:
+    """The child rows whose parent is present, each as often as before, columns in order.
+
+    Without ``keep_repeats``, equal rows are merged first if they would have to be shuffled.
+    """
+    if not keep_repeats and not is_small(parents):
+        children = materialize(children.distinct())
     kept = balanced_join(children, parents.select(*map(quote, keys)), keys, "left_semi")
     return kept.selectExpr(*map(quote, children.columns))
 

@@ -30,8 +30,11 @@ SKETCH_BITS = 14
 
 
 def column_profile(tables: Tables) -> DataFrame:
-    """Per table and column: data_type, row_count, missing_count (null or NaN), the exact
-    distinct_count of the other values, and the min_value and max_value of numbers."""
+    """One row per table and column, with its data_type and row_count.
+
+    missing_count counts null and NaN, and distinct_count exactly the other values. Whole and
+    floating numbers also get a min_value and a max_value.
+    """
     values = _typed_cells(tables).groupBy("column_id", "whole", "real", "text").count()
     missing = "whole IS NULL AND real IS NULL AND text IS NULL"
     counts = {

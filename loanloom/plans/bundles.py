@@ -122,7 +122,7 @@ def example_bundles(
     drawn = materialize(
         sample_rows(tables[APPLICATIONS.name], CLIENT, per_class, seed, per=[LABEL])
     )
-    documents = bundle_writer.to_bundles(by_client(cascade(tables, drawn)), rows_per_document=None)
+    documents = bundle_writer.to_whole_bundles(by_client(cascade(tables, drawn)))
     examples = materialize(
         attach(drawn, documents, [CLIENT]).selectExpr(
             LABEL,

@@ -30,6 +30,10 @@ class Table:
     def columns(self) -> list[str]:
         return list(self.types)
 
+    @property
+    def id_columns(self) -> list[str]:
+        return [column for column in self.types if column in (CLIENT, CREDIT, LOAN)]
+
     @property
     def text_columns(self) -> list[str]:
         return [column for column, kind in self.types.items() if kind == "string"]
@@ -37,7 +41,7 @@ class Table:
     @property
     def numeric_columns(self) -> list[str]:
         """Numeric columns other than ids."""
-        ids = (CLIENT, CREDIT, LOAN)
+        ids = self.id_columns
         return [name for name, kind in self.types.items() if kind != "string" and name not in ids]
 
     @property

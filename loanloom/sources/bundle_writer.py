@@ -15,37 +15,30 @@ from loanloom.schemas import APPLICATIONS, CLIENT, CREDIT_TABLES, HISTORIES, Tab
 from loanloom.storage import list_names, materialize, move_file, scratch_folder, scratch_space
 
 ROWS_PER_DOCUMENT = 20_000
+# Beyond this, a document nears the 2 GB that a single value may take.
+MAX_WHOLE_ROWS = 5_000_000
 
+_UNDIVIDED = ("1L AS parts", "0L AS part")
 _IS_APPLICATION = f"table_no = {CREDIT_TABLES.index(APPLICATIONS)}"
 
 
 def to_bundles(
-    tables: Mapping[str, DataFrame], rows_per_document: int | None = ROWS_PER_DOCUMENT
+    tables: Mapping[str, DataFrame], rows_per_document: int = ROWS_PER_DOCUMENT
 ) -> DataFrame:
     """A ``document`` for each application. Every table must carry the client's id.
 
     A client with more than ``rows_per_document`` rows gets several documents of about that size.
-    Each repeats the application and says ``"part": {"number": i, "of": n}``. Pass ``None`` only for
-    a few clients whose rows must be in one document.
+    Each repeats the application and says ``"part": {"number": i, "of": n}``.
     """
-    rows = union_all(
-        tables[table.name].selectExpr(
-            CLIENT,
-            f"{number} AS table_no",
-            f"{array(_json_value(name, kind) for name, kind in table.types.items())} AS cells",
-        )
-        for number, table in enumerate(CREDIT_TABLES)
-    )
-    gathered = {
-        table.name: f"collect_list(cells) FILTER (WHERE table_no = {number})"
-        for number, table in enumerate(CREDIT_TABLES)
-    }
-    bundles = aggregate(_in_parts(rows, rows_per_document), [CLIENT, "part", "parts"], gathered)
-    notice = """IF(parts > 1, concat('"part":{"number":', part + 1, ',"of":', parts, '}'), NULL)"""
-    members = ", ".join([*map(_json_table, CREDIT_TABLES), notice])
-    return bundles.where(f"size({APPLICATIONS.name}) > 0").selectExpr(
-        CLIENT, f"concat('{{', concat_ws(',', {members}), '}}') AS document"
-    )
+    return _documents(_in_parts(_json_rows(tables), rows_per_document))
+
+
+def to_whole_bundles(tables: Mapping[str, DataFrame], max_rows: int = MAX_WHOLE_ROWS) -> DataFrame:
+    """Exactly one ``document`` for each of a few applications; an oversized history is an error."""
+    rows = materialize(_json_rows(tables))
+    if oversized := rows.groupBy(CLIENT).count().where(f"count > {max_rows}").first():
+        raise ValueError(f"client {oversized[CLIENT]} has more rows than one document can hold")
+    return _documents(rows.selectExpr("*", *_UNDIVIDED))
 
 
 def write_bundle_lines(bundles: DataFrame, path: str) -> None:
@@ -85,11 +78,31 @@ def count_written(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _in_parts(rows: DataFrame, rows_per_document: int | None) -> DataFrame:
+def _json_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """All rows in one narrow table: the client, ``table_no`` and ``cells`` of JSON text."""
+    return union_all(
+        tables[table.name].selectExpr(
+            CLIENT,
+            f"{number} AS table_no",
+            f"{array(_json_value(name, kind) for name, kind in table.types.items())} AS cells",
+        )
+        for number, table in enumerate(CREDIT_TABLES)
+    )
+def _documents(rows: DataFrame) -> DataFrame:
+    gathered = {
+        table.name: f"collect_list(cells) FILTER (WHERE table_no = {number})"
+        for number, table in enumerate(CREDIT_TABLES)
+    }
+    bundles = aggregate(rows, [CLIENT, "part", "parts"], gathered)
+    notice = """IF(parts > 1, concat('"part":{"number":', part + 1, ',"of":', parts, '}'), NULL)"""
+    members = ", ".join([*map(_json_table, CREDIT_TABLES), notice])
+    return bundles.where(f"size({APPLICATIONS.name}) > 0").selectExpr(
+        CLIENT, f"concat('{{', concat_ws(',', {members}), '}}') AS document"
+    )
+
+
+def _in_parts(rows: DataFrame, rows_per_document: int) -> DataFrame:
     """Add ``parts``, the client's number of documents, and ``part``, the one a row goes into."""
-    whole = ("1L AS parts", "0L AS part")
-    if rows_per_document is None:
-        return rows.selectExpr("*", *whole)
     sizes = aggregate(rows, [CLIENT], {"parts": f"ceil(count(1) / {rows_per_document})"})
     large = materialize(sizes.where("parts > 1"))
     # Serial numbers also part identical rows. A retry may change them, so they are stored.
@@ -98,7 +111,8 @@ def _in_parts(rows: DataFrame, rows_per_document: int | None) -> DataFrame:
     )
     part = f"IF({_IS_APPLICATION}, sequence(0, parts - 1), array(pmod(xxhash64(serial), parts)))"
     divided = materialize(numbered).selectExpr("*", f"explode({part}) AS part").drop("serial")
-    return balanced_join(rows, large, [CLIENT], "left_anti").selectExpr("*", *whole).union(divided)
+    others = balanced_join(rows, large, [CLIENT], "left_anti")
+    return others.selectExpr("*", *_UNDIVIDED).union(divided)
 
 
 def _json_value(column: str, kind: str) -> str:
