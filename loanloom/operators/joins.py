@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Sequence
+import math
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.functions.sql import is_in, quote
+from loanloom.functions.sql import is_in, number_array, quote
 from loanloom.operators.columns import require_columns
 from loanloom.session import shuffle_partitions
 from loanloom.sizing import is_small
@@ -36,7 +37,7 @@ def balanced_join(
     """An inner, left, semi or anti join in which no task receives a hot key whole.
 
     A side that is proven small is broadcast. Otherwise both sides are shuffled, with the rows of
-    frequent keys spread over all tasks and their partners copied to each.
+    frequent keys spread over many tasks and their partners copied to each.
     """
     if is_small(right):
         return _join(left, F.broadcast(right), keys, how, match_nulls)
@@ -81,8 +82,8 @@ def salted_join(
     on_right = _hot_keys(right, fingerprint, hot_rows) if how == "inner" else {}
     if not on_left and not on_right:
         return _join(left, right.hint("merge"), keys, how, match_nulls)
-    split_left = {key for key, rows in on_left.items() if rows >= on_right.get(key, 0)}
-    split_right = on_right.keys() - split_left
+    split_left = {key: ways for key, ways in on_left.items() if ways >= on_right.get(key, 0)}
+    split_right = {key: ways for key, ways in on_right.items() if key not in split_left}
     return _join(
         _with_salt(left, fingerprint, split_left, split_right),
         _with_salt(right, fingerprint, split_right, split_left).hint("merge"),
@@ -93,21 +94,26 @@ def salted_join(
 
 
 def _hot_keys(df: DataFrame, fingerprint: str, hot_rows: int) -> dict[int, int]:
-    """The frequent keys with their counts in a sample, which affects balance but never results."""
+    """Into how many parts to split each frequent key; estimates affect balance, never results."""
     rate = min(1.0, _SIGHTINGS / hot_rows)
     sizes = df.sample(rate, seed=0).selectExpr(f"{fingerprint} AS key").groupBy("key").count()
-    frequent = sizes.where(f"count >= {hot_rows * rate}")
-    return dict(frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS))
+    frequent = sizes.selectExpr("key", f"count / {hot_rows * rate}D AS heat").where("heat >= 1")
+    # Salts are hashed to tasks, so it takes several for each task to load them evenly.
+    most = 4 * shuffle_partitions(df.sparkSession)
+    hottest = frequent.orderBy(F.desc("heat")).take(MAX_HOT_KEYS)
+    return {key: min(math.ceil(4 * heat), most) for key, heat in hottest}
 
 
 def _with_salt(
-    df: DataFrame, fingerprint: str, split: Collection[int], copied: Collection[int]
+    df: DataFrame, fingerprint: str, split: dict[int, int], copied: dict[int, int]
 ) -> DataFrame:
     # The input partition makes a salt that parts identical rows and repeats when a task is retried.
-    ways = shuffle_partitions(df.sparkSession)
+    parts = split | copied
+    keys, counts = number_array(parts, "bigint"), number_array(parts.values(), "int")
+    ways = f"map_from_arrays({keys}, {counts})[{fingerprint}]"
     salts = f"""CASE
         WHEN {is_in(fingerprint, split)} THEN array(_origin % {ways})
-        WHEN {is_in(fingerprint, copied)} THEN sequence(0, {ways - 1})
+        WHEN {is_in(fingerprint, copied)} THEN sequence(0, {ways} - 1)
         ELSE array(0)
     END"""
     located = df.selectExpr("*", "spark_partition_id() AS _origin")

@@ -11,6 +11,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 MAX_STATE_ROWS = 1_000_000
+SMALL_TABLE_BYTES = 10 * 2**20
+SMALL_TABLE_SETTING = "spark.loanloom.smallTableBytes"
 
 # Plan leaves whose size is measured (files and literal rows) rather than estimated.
 _MEASURED_SOURCES = ("LogicalRelation", "LocalRelation")
@@ -32,8 +34,9 @@ def source_bytes(df: DataFrame) -> float:
 
 
 def is_small(df: DataFrame) -> bool:
-    """Whether all that ``df`` reads fits within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return source_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Whether all that ``df`` reads is within the session's limit for a small table."""
+    limit = df.sparkSession.conf.get(SMALL_TABLE_SETTING, str(SMALL_TABLE_BYTES))
+    return source_bytes(df) <= int(limit)
 
 
 def spread(df: DataFrame) -> DataFrame:

@@ -7,8 +7,9 @@ import pytest
 from loanloom.ml.boosting import Boosting
 from loanloom.plans.modelling import fit_and_save
 from loanloom.session import local_session
+from loanloom.sizing import SMALL_TABLE_SETTING
 from tests.hostile import write_hostile_copy
-from tests.support import data_folder
+from tests.support import data_folder, settings
 
 
 @pytest.fixture(scope="session")
@@ -48,6 +49,5 @@ def model_dir(spark, given, tmp_path_factory) -> str:
 @pytest.fixture
 def nothing_is_small(spark):
     """Makes every size check fail, so that the plans meant for large tables run."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    with settings(spark, {SMALL_TABLE_SETTING: -1, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        yield

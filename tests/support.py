@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -12,7 +13,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.schemas import APPLICATIONS, CREDIT_TABLES, Table
 
@@ -26,6 +27,18 @@ def data_folder(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+@contextmanager
+def settings(spark: SparkSession, changed: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings for a block, then return them to their defaults."""
+    for name, value in changed.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in changed:
+            spark.conf.unset(name)
+
+
 def read_rows(folder: str | Path, table: str) -> list[dict]:
     """A Parquet table as dictionaries, without Spark."""
     return pq.read_table(f"{folder}/{table}.parquet").to_pylist()

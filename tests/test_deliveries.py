@@ -18,7 +18,7 @@ from loanloom.sources.catalog import Assembly, Catalog
 from loanloom.sources.deliveries import read_lines
 from loanloom.sources.tables import read_table
 from tests.plain_bundles import number
-from tests.support import assert_close, read_rows, rows
+from tests.support import assert_close, read_rows, rows, settings
 
 MISSING = {None, "", "NA", "N/A", "NaN", "nan", "NULL", "null"}
 
@@ -101,11 +101,8 @@ def is_csv(name: str) -> bool:
 
 
 def test_real_files_give_the_same_lines_even_when_read_in_splits(spark, as_lines, as_folders):
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
-    try:
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
         assert rows(read_lines(spark, as_folders)) == rows(read_table(spark, as_lines, "csv_lines"))
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
 def test_files_are_listed_with_their_status_and_shape(spark, files, source):

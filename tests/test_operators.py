@@ -9,7 +9,7 @@ from loanloom.operators import aggregates, columns, joins
 from loanloom.operators.ranking import number_rows
 from loanloom.sizing import collect_bounded, is_small, local_table
 from loanloom.storage import checkpoint, materialize
-from tests.support import INF, NAN, assert_close, plan_of, rows
+from tests.support import INF, NAN, assert_close, plan_of, rows, settings
 
 
 def test_moving_a_column_keeps_the_others_in_order(spark):
@@ -96,12 +96,9 @@ def test_salting_changes_no_result(skewed, how, match_nulls):
 def test_salting_spreads_identical_rows_over_tasks(spark):
     copies = spark.range(0, 8000, 1, 8).selectExpr("1 AS k")
     lookup = spark.range(3).selectExpr("int(id) AS k")
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         joined = joins.salted_join(copies, lookup, ["k"], hot_rows=100)
         sizes = [size for _, size in rows(joined.groupBy(F.spark_partition_id()).count())]
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert sum(sizes) == 8000 and max(sizes) <= 3000
 
 
@@ -128,11 +125,8 @@ def test_restricting_keeps_multiplicity_and_column_order(spark):
 
 def test_large_groups_are_numbered_across_tasks(spark):
     table = spark.range(5000).selectExpr("nullif(least(id % 9, 2), 1) AS g", "xxhash64(id) AS v")
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         numbered = number_rows(table, ["g"], [F.desc("v")], "n")
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     expected = rows(table, "g", "v", "row_number() OVER (PARTITION BY g ORDER BY v DESC)")
     assert rows(numbered, "g", "v", "n") == expected
 
