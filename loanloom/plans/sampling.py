@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from loanloom.credit.publishing import report_class_counts
 from loanloom.credit.tables import with_known_gender
 from loanloom.operators.sampling import assign_folds, sample_rows, split_rows
-from loanloom.plans.folders import read_applications
+from loanloom.plans.folders import output_folder, read_applications
 from loanloom.schemas import CLIENT, LABEL
-from loanloom.storage import write_table
+from loanloom.storage import write_json, write_table
 
 
 def sample_applications(
@@ -38,12 +38,20 @@ def sample_per_class(
 
 
 def train_test_split(
-    spark: SparkSession, data_dir: str, test_share: float = 0.2, seed: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    test_share: float = 0.2,
+    seed: int = 0,
 ) -> DataFrame:
-    """Split the applications of known gender at random, and log both splits' class counts."""
+    """Split the applications of known gender at random into train and test rows.
+
+    Both splits' class counts are logged and written as ``class_counts.json``.
+    """
     applications = with_known_gender(read_applications(spark, data_dir)).selectExpr(CLIENT, LABEL)
     split = split_rows(applications, CLIENT, test_share, seed)
-    report_class_counts(split)
+    folder = output_folder(spark, data_dir, output_dir)
+    write_json(spark, f"{folder}/class_counts.json", report_class_counts(split))
     return split
 
 

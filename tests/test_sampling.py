@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections import Counter
 
@@ -89,7 +90,10 @@ def test_the_jobs_keep_each_application_with_its_own_values(spark, hostile, tmp_
     assert len(read_rows(tmp_path, "sample")[0]) == 123
     per_class = rows(sampling.sample_per_class(spark, hostile, size=20))
     assert Counter(known[key][0] for *_, key in per_class) == {0: 20, 1: 11}
-    split = rows(sampling.train_test_split(spark, hostile))
+    split = rows(sampling.train_test_split(spark, hostile, str(tmp_path)))
+    reported = json.loads((tmp_path / "class_counts.json").read_text())
+    counts = {(line["TARGET"], line["split"]): line["row_count"] for line in reported}
+    assert counts == Counter(row[1:] for row in split)
     assert {key for key, *_ in split} == {key for key in known if known[key][1] != "XNA"}
     assert [row[:2] for row in rows(sampling.stratified_folds(spark, hostile))] == [
         (key, known[key][0]) for key in sorted(known)
