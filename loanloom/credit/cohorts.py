@@ -81,7 +81,9 @@ def decide(applications: DataFrame, score: str = SCORE, percent: float = 50) ->
     """Each client's SCORE, PRED (1 when below the percentage) and the decision's label."""
     prediction = predicted_at_percent(quote(score), literal(percent))
     columns = {
-        SCORE: finite(quote(score)), "PRED": prediction, "decision": decode(prediction, DECISIONS)
+        SCORE: finite(quote(score)),
+        "PRED": prediction,
+        "decision": decode(prediction, DECISIONS),
     }
     return applications.selectExpr(CLIENT, *named(columns))
 

@@ -4,14 +4,16 @@ Spark's ``percentile`` gathers all of a group's values in one task. Here a histo
 holds each wanted rank, and the next scan looks into those bins only. Values are counted on the map
 side and never shuffled. Two scans suffice for millions of rows per group, and each further one
 narrows the bins several thousand times.
+
+Between scans the state has one row per bin that holds wanted ``_ranks``: its ``_size``, its least
+and greatest value (``_low`` and ``_high``), and how many of the group's values come ``_before`` it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from loanloom.functions.numeric import finite
 from loanloom.functions.sql import array, literal, named, quote
@@ -52,12 +54,11 @@ def exact_summary(
     values = values.where("_value IS NOT NULL")
 
     located = _first_scan(values, groups, list(positions.values()))
-    while True:
-        located, largest_open_bin = _store(located)
-        if largest_open_bin:
-            located = _narrow(values, groups, located, sortable_rows)
-        if largest_open_bin <= sortable_rows:
-            break
+    is_last_scan = False
+    while not is_last_scan:
+        stored = materialize(located)
+        is_last_scan = stored.where(f"_low < _high AND _size > {sortable_rows}").isEmpty()
+        located = _narrow(values, groups, stored, sortable_rows)
 
     by_rank = {"_at": "map_from_entries(collect_list(struct(_rank, _low)))"}
     ranked = with_columns(located, {"_rank": "explode(_ranks)"})
@@ -94,13 +95,6 @@ def _holding_ranks(bins: DataFrame, groups: Sequence[str]) -> DataFrame:
     return bins.selectExpr(*columns).where("size(_ranks) > 0")
 
 
-def _store(located: DataFrame) -> tuple[DataFrame, int]:
-    """Store the search state, and tell the size of the largest bin with several values in it."""
-    progress = Observation()
-    largest = F.expr("coalesce(max(IF(_low < _high, _size, 0)), 0) AS largest")
-    return materialize(located.observe(progress, largest)), progress.get["largest"]
-
-
 def _narrow(
     values: DataFrame, groups: Sequence[str], located: DataFrame, sortable_rows: int
 ) -> DataFrame:

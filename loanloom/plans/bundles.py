@@ -97,13 +97,14 @@ def export_client_bundles(
     data_dir: str,
     output_dir: str | None = None,
     rows_per_document: int = bundle_writer.ROWS_PER_DOCUMENT,
+    compression: str = "gzip",
 ) -> DataFrame:
     """Write every applicant's rows as JSON lines in ``bundles.jsonl``; count what was written."""
     tables = read_credit_tables(spark, data_dir)
     path = f"{output_folder(spark, data_dir, output_dir)}/bundles.jsonl"
     with scratch_space(spark):
         bundles = bundle_writer.to_bundles(by_client(tables), rows_per_document)
-        bundle_writer.write_bundle_lines(bundles, path)
+        bundle_writer.write_bundle_lines(bundles, path, compression)
     histories = ("bureau", "balance", "previous", "pos", "payment", "card")
     return bundle_writer.count_written(spark, path).toDF(
         CLIENT, *(f"{history}_rows" for history in histories), "missing_cells"

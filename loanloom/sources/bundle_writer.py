@@ -4,20 +4,24 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping
+from itertools import starmap
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.functions.numeric import finite
-from loanloom.functions.sql import array, constants, let, literal, named, quote
+from loanloom.functions.sql import constants, let, literal, named, quote
 from loanloom.operators.aggregates import aggregate
 from loanloom.operators.joins import balanced_join, union_all
 from loanloom.schemas import APPLICATIONS, CLIENT, CREDIT_TABLES, HISTORIES, Table
 from loanloom.storage import list_names, materialize, move_file, scratch_folder, scratch_space
 
 ROWS_PER_DOCUMENT = 20_000
+# A compressed file is read by a single task, so files are kept modest.
+DOCUMENTS_PER_FILE = 10_000
 # Beyond this, a document nears the 2 GB that a single value may take.
 MAX_WHOLE_ROWS = 5_000_000
 
+_TAB = literal("\t")
 _UNDIVIDED = ("1L AS parts", "0L AS part")
 _IS_APPLICATION = f"table_no = {CREDIT_TABLES.index(APPLICATIONS)}"
 
@@ -41,9 +45,10 @@ def to_whole_bundles(tables: Mapping[str, DataFrame], max_rows: int = MAX_WHOLE_
     return _documents(rows.selectExpr("*", *_UNDIVIDED))
 
 
-def write_bundle_lines(bundles: DataFrame, path: str) -> None:
+def write_bundle_lines(bundles: DataFrame, path: str, compression: str = "gzip") -> None:
     """Write one document per line, replacing an earlier export."""
-    bundles.select("document").write.mode("overwrite").text(path)
+    writer = bundles.select("document").write.option("maxRecordsPerFile", DOCUMENTS_PER_FILE)
+    writer.mode("overwrite").text(path, compression)
 
 
 def write_bundle_files(bundles: DataFrame, root: str) -> None:
@@ -79,12 +84,15 @@ def count_written(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _json_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """All rows in one narrow table: the client, ``table_no`` and ``cells`` of JSON text."""
+    """All rows in one narrow table: the client, ``table_no`` and the row's ``cells``.
+
+    Those are JSON values separated by tabs, which shuffles far more cheaply than an array.
+    """
     return union_all(
         tables[table.name].selectExpr(
             CLIENT,
             f"{number} AS table_no",
-            f"{array(_json_value(name, kind) for name, kind in table.types.items())} AS cells",
+            f"concat_ws({_TAB}, {', '.join(starmap(_json_value, table.types.items()))}) AS cells",
         )
         for number, table in enumerate(CREDIT_TABLES)
     )
@@ -129,5 +137,6 @@ def _json_table(table: Table) -> str:
     values = "array_join(zip_with(labels, rows, (label, cells) -> concat(label, cells[j])), ',')"
     openings = constants(f"{json.dumps(name)}:{{" for name in table.columns)
     columns = f"array_join(transform({openings}, (name, j) -> concat(name, {values}, '}}')), ',')"
-    content = let("rows", f"sort_array({table.name})", let("labels", labels, columns))
+    rows = f"transform(sort_array({table.name}), cells -> split(cells, {_TAB}))"
+    content = let("rows", rows, let("labels", labels, columns))
     return f"concat({literal(json.dumps(table.bundle_key))}, ':{{', {content}, '}}')"

@@ -31,7 +31,17 @@ ODD_TEXTS = [
 ODD_DOUBLES = [None, NAN, INF, -INF, 0.0, -0.0, -1.5, 365243.0]
 ODD_VECTORS = [None, [], [0.0] * 64, [1.0], [1.0, 2.0], [NAN] * 64, [None, 1.0, INF]]
 ODD_CLIENT_IDS = [
-    None, "", " \t", "+", "-0", "1e7", "٣", "9" * 40, "0" * 300 + "{}", "\t+{}\n", "{} 1"
+    None,
+    "",
+    " \t",
+    "+",
+    "-0",
+    "1e7",
+    "٣",
+    "9" * 40,
+    "0" * 300 + "{}",
+    "\t+{}\n",
+    "{} 1",
 ]
 
 _NEVER_NULL = {"SK_ID_CURR", "SK_ID_BUREAU", "SK_ID_PREV", "TARGET", "goods_id"}

@@ -49,7 +49,10 @@ UNTIDY = {
     ],
     ("odd + é", "Bureau_Balance.late.csv"): ["SK_ID_BUREAU", "7"],
     ("spoiled", "installments_payments.csv"): [
-        "AMT_PAYMENT,amt_instalment", "1e999,1", "inf,1", "-0.0,x"
+        "AMT_PAYMENT,amt_instalment",
+        "1e999,1",
+        "inf,1",
+        "-0.0,x",
     ],
     ("spoiled", "notes.txt"): ["a,b"],
 }

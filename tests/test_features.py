@@ -103,7 +103,8 @@ def test_test_rows_teach_the_builder_nothing(spark, tmp_path):
             client(5, FLAG_OWN_CAR="Z", OCCUPATION_TYPE="Pilot", AMT_CREDIT=1.0),
         ],
         pos_cash_balance=[
-            client(1, NAME_CONTRACT_STATUS="Old"), client(5, NAME_CONTRACT_STATUS="New")
+            client(1, NAME_CONTRACT_STATUS="Old"),
+            client(5, NAME_CONTRACT_STATUS="New"),
         ],
     )
     tables = read_split_tables(spark, folder)
@@ -133,6 +134,17 @@ def test_the_written_table_has_every_feature_under_its_own_name(spark, hostile,
         assert values.items() <= written[key].items()
 
 
+def test_train_and_test_tables_share_their_columns(spark, tiny, tmp_path):
+    features.train_test_feature_tables(spark, tiny, str(tmp_path))
+    builder = FeatureBuilder.load(str(tmp_path / "builder"))
+    train, test = (
+        pq.read_table(tmp_path / f"features.parquet/split={s}") for s in ("train", "test")
+    )
+    assert builder.dropped and train.schema == test.schema
+    assert train.column_names == ["SK_ID_CURR", "TARGET", *distinct_names(builder.names)]
+    assert {key % 5 for key in test["SK_ID_CURR"].to_pylist()} == {0}
+
+
 def test_each_history_is_scanned_once_and_nothing_is_broadcast(spark, tiny):
     plan = plan_of(FeatureBuilder.engineered().transform(read_credit_tables(spark, tiny)))
     assert plan.count("FileScan") == 7

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import csv
+import itertools
 import math
+import re
 
 import numpy as np
 import pytest
@@ -13,6 +15,7 @@ from loanloom.plans.enrichment import flag_digits
 from loanloom.plans.vectors import random_directions
 from loanloom.sizing import local_table
 from tests.hostile import ODD_TEXTS
+from tests.plain_bundles import number
 from tests.support import INF, NAN, read_rows, rows
 
 
@@ -74,13 +77,27 @@ def test_whole_numbers_are_read_in_any_notation(spark):
         "-9223372036854775808": -(2**63),
     }
     rejected = [
-        "3.5", "1e-30", "1e-999999999", "1e999999999", f"1.{'0' * 40}1", str(2**63), "9.3e18"
+        "3.5",
+        "1e-30",
+        "1e-999999999",
+        "1e999999999",
+        f"1.{'0' * 40}1",
+        str(2**63),
+        "9.3e18",
     ]
     rejected += [" 3", "3\n", "3d", "0x3", "", ".", "e3", "٣", "NaN", "Infinity"]
     expected = [*cases.values(), *[None] * len(rejected)]
     assert evaluate(spark, text.parse_whole("x"), [*cases, *rejected]) == expected
 
 
+def test_whole_numbers_agree_with_exact_arithmetic(spark):
+    texts = ["".join(parts) for parts in itertools.product(["", *"015.e-+", "9" * 18], repeat=5)]
+    texts = sorted({item for item in texts if not re.search(r"e[+-]?\d{4}", item)})
+    values = map(number, texts)
+    expected = [v if v is not None and -(2**63) <= v == int(v) < 2**63 else None for v in values]
+    assert evaluate(spark, text.parse_whole("x"), texts) == expected
+
+
 def test_decimals_exclude_what_a_cast_would_let_through(spark):
     values = ["1.5", "-.5E+1", "1e999", "inf", "1f", " 1", "1,5"]
     assert evaluate(spark, text.parse_finite("x"), values) == [1.5, -5.0] + [None] * 5

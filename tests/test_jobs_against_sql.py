@@ -97,6 +97,23 @@ def test_job_matches_sql(spark, given, job):
         assert operator not in plan_of(result)
 
 
+def test_the_dashboard_report_writes_each_views_details(spark, tiny, tmp_path):
+    dashboard.dashboard_report(spark, tiny, str(tmp_path))
+    of_views = "SELECT view_id, c.* FROM dashboard_requests NATURAL JOIN ({}) c".format
+    in_menu = "gender_option IN ('Tout', 'M', 'F')"
+    details = {
+        "view_means": (of_views(dashboard_sql.COHORT_MEANS), in_menu),
+        "view_history": (of_views(dashboard_sql.COHORT_STATUS_MIX), in_menu),
+        "client_cards": (dashboard_sql.CLIENT_CARDS, "TRUE"),
+        "client_measures": (dashboard_sql.CLIENTS_BESIDE_COHORTS, "TRUE"),
+        "client_history": (dashboard_sql.CLIENT_STATUS_COUNTS, "TRUE"),
+    }
+    for name, (sql, stated) in details.items():
+        expected = sql_result(sql, tiny)
+        written = spark.read.parquet(f"{tmp_path}/{name}.parquet").where(stated)
+        assert_same_rows(written.select(expected.column_names).toArrow(), expected)
+
+
 @each_job
 def test_large_table_plan_matches_sql_on_hostile_rows(spark, hostile, nothing_is_small, job):
     assert_same_rows(job(spark, hostile).toArrow(), sql_result(STATED[job], hostile), 1e-6)

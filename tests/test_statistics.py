@@ -149,7 +149,10 @@ def test_a_false_positive_is_actual_0_predicted_1(spark):
     table = local_table(spark, [(0, 1)], "y int, p int")
     assert rows(metrics.confusion_counts(table, "y", "p")) == [(0, 1, 0, 0)]
     assert rows(metrics.confusion_matrix(table, "y", "p")) == [
-        (0, 0, 0), (0, 1, 1), (1, 0, 0), (1, 1, 0)
+        (0, 0, 0),
+        (0, 1, 1),
+        (1, 0, 0),
+        (1, 1, 0),
     ]
 
 

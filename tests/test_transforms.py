@@ -16,7 +16,7 @@ from loanloom.ml.preparation import (
     Standardizer,
     VectorPreparer,
 )
-from loanloom.plans import features_sql, modelling
+from loanloom.plans import features_sql, modelling, preparation
 from loanloom.sizing import local_table
 from tests.support import (
     INF,
@@ -96,7 +96,8 @@ def test_only_columns_strictly_above_the_limit_are_dropped(spark):
     )
     assert SparseColumnFinder(0.6).fit(table).transform(table).columns == ["three"]
     assert SparseColumnFinder(0.6).fit(table.limit(0)).missing_rates == {
-        "three": None, "four": None
+        "three": None,
+        "four": None,
     }
 
 
@@ -172,3 +173,21 @@ def test_the_plane_view_agrees_with_numpy(spark, tiny):
     plane = (points @ principal_axes(points)[1][:2].T).T.tolist()
     expected = zip(matrix["SK_ID_CURR"], matrix["TARGET"], *plane)
     assert_close(rows(modelling.pca_projection(spark, tiny)), expected, 1e-6)
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "column", "gaps", "gone"),
+    [
+        (preparation.one_hot_encode, "encoded", "CODE_GENDER", 1, "OCCUPATION_TYPE"),
+        (preparation.impute_missing, "filled", "OWN_CAR_AGE", 0, None),
+        (preparation.standardize, "scaled", "DAYS_BIRTH", 0, None),
+        (preparation.drop_sparse_columns, "dense", "AMT_INCOME_TOTAL", 0, "COMMONAREA_AVG"),
+    ],
+)
+def test_the_whole_table_is_written_on_request(
+    spark, tiny, tmp_path, job, table, column, gaps, gone
+):
+    job(spark, tiny, str(tmp_path))
+    written = read_rows(tmp_path, table)
+    assert len(written) == 120 and gone not in written[0]
+    assert sum(isinstance(row[column], float) for row in written) == 120 - gaps
