@@ -6,12 +6,13 @@ Intermediate results live under ``spark.checkpoint.dir``, so they outlast any ex
 from __future__ import annotations
 
 import atexit
+import functools
 import json
 import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -61,6 +62,51 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
             files.delete(location, True)
 
 
+def tidy[**P](step: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make a step remove those of its intermediate results that its result does not read.
+
+    The others pass to the enclosing step or ``scratch_space``.
+    """
+
+    @functools.wraps(step)
+    def run(*arguments: P.args, **options: P.kwargs) -> DataFrame:
+        with scratch_space(SparkSession.active()):
+            result = step(*arguments, **options)
+            made, read = _SCRATCH.get(), _stored_sources(result)
+            needed = [path for path in made if any(_is_inside(source, path) for source in read)]
+            made[:] = [path for path in made if path not in needed]
+        _SCRATCH.get([]).extend(needed)
+        return result
+
+    return run
+
+
+def _stored_sources(df: DataFrame) -> set[str]:
+    """The folders, files and checkpoints that a plan or its subqueries read."""
+    plan, found = df._jdf.queryExecution().analyzed(), set()
+    for part in (plan, *_items(plan.subqueriesAll())):
+        for leaf in _items(part.collectLeaves()):
+            if leaf.nodeName() == "LogicalRelation":
+                found.update(root.toString() for root in _root_paths(leaf.relation()))
+            elif leaf.nodeName() == "LogicalRDD":
+                found.update(_items(leaf.rdd().getCheckpointFile().toList()))
+    return found
+
+
+def _root_paths(relation) -> list:
+    in_files = relation.getClass().getSimpleName() == "HadoopFsRelation"
+    return _items(relation.location().rootPaths()) if in_files else []
+
+
+def _items(sequence) -> list:
+    return [sequence.apply(index) for index in range(sequence.size())]
+
+
+def _is_inside(source: str, scratch: str) -> bool:
+    # The last part of a scratch path is unique, however the rest of it is spelled.
+    return scratch.rpartition("/")[2] in source.split("/")
+
+
 def scratch_folder(spark: SparkSession, parent: str | None = None) -> str:
     """A fresh folder that lasts as long as the enclosing ``scratch_space``, if there is one."""
     folder = fresh_folder(spark, "scratch", parent)
@@ -140,6 +186,12 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return files.makeQualified(location).toUri().getPath()
 
 
+def address(spark: SparkSession, path: str) -> str:
+    """The full, percent-encoded URI of a path, which means the same on every machine."""
+    files, location = _locate(spark, path)
+    return files.makeQualified(location).toUri().toASCIIString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries."""
     files, location = _locate(spark, folder)
