@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import BooleanType, DoubleType, FloatType, NumericType, StringType
 
 from loanloom.functions.numeric import finite, ratio, without
@@ -12,6 +12,9 @@ from loanloom.functions.sql import array, constants, is_in, literal, named, quot
 
 FEATURES = "features"
 
+# The metadata entry of a column that could not be given its true name.
+_EXACT_NAME = "exact_name"
+
 
 def numeric_columns(df: DataFrame) -> list[str]:
     """The names of the whole-number, floating and decimal columns."""
@@ -103,10 +106,10 @@ def pack(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> Dat
 
 
 def unpack(df: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Replace the ``features`` array by one column per name, as spelled by ``distinct_names``."""
+    """Replace the ``features`` array by one column per name, which ``exact_column`` finds."""
     keep = [column for column in df.columns if column != FEATURES]
     elements = [f"{FEATURES}[{index}]" for index in range(len(names))]
-    return df.selectExpr(*map(quote, keep), *elements).toDF(*distinct_names([*keep, *names]))
+    return with_names(df.selectExpr(*map(quote, keep), *elements), [*keep, *names])
 
 
 def feature_cells(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -125,6 +128,30 @@ def melt(df: DataFrame, names: Sequence[str]) -> DataFrame:
     )
 
 
+def with_names(df: DataFrame, names: Sequence[str], usable: Sequence[str] = ()) -> DataFrame:
+    """Name all columns. One that needs another, ``usable`` name keeps its own as metadata."""
+    usable = usable or distinct_names(names)
+    renamed = df.toDF(*usable)
+    for name, spelled in zip(names, usable):
+        if spelled != name:
+            marked = renamed[quote(spelled)].alias(spelled, metadata={_EXACT_NAME: name})
+            renamed = renamed.withColumn(spelled, marked)
+    return renamed
+
+
+def exact_names(df: DataFrame) -> list[str]:
+    """The names given to ``with_names``, also after the table was stored as Parquet."""
+    return [field.metadata.get(_EXACT_NAME, field.name) for field in df.schema]
+
+
+def exact_column(df: DataFrame, name: str) -> Column:
+    """The column of exactly this name, even if others differ from it only in case."""
+    names = exact_names(df)
+    if name not in names:
+        raise KeyError(f"no column is named {name!r}")
+    return df[quote(df.columns[names.index(name)])]
+
+
 def distinct_names(names: Sequence[str]) -> list[str]:
     """Make names usable side by side: Spark ignores case, so a later look-alike gets ``~2``."""
     taken = {name.lower() for name in names}

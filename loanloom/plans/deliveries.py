@@ -15,8 +15,10 @@ from loanloom.schemas import CREDIT_TABLES
 from loanloom.sources.deliveries import describe_files, infer_types, read_lines
 from loanloom.sources.ingestion import QUARANTINE, ingest
 from loanloom.sources.tables import has_table, read_table
+from loanloom.storage import tidy
 
 
+@tidy
 def load_data_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every file as a named table without index columns, refusing folders with stray files.
 
@@ -25,16 +27,18 @@ def load_data_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe_files(_lines(spark, data_dir))
 
 
+@tidy
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the column types of every CSV file from all of its lines."""
     return infer_types(_lines(spark, data_dir))
 
 
+@tidy
 def ingest_credit_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load the files into the seven typed tables, quarantine misfits, and describe the tables."""
-    store = ingest(_lines(spark, data_dir), output_folder(spark, data_dir, output_dir))
+    store = ingest(_lines(spark, data_dir), data_dir, output_folder(spark, data_dir, output_dir))
     described = column_profile({table.name: store.read(table.name) for table in CREDIT_TABLES})
     # At most one row for each of the seven tables.
     rejected = aggregate(store.read(QUARANTINE), ["table_name"], {"rejected": "count(1)"})

@@ -15,6 +15,7 @@ from loanloom.plans.folders import read_applications
 from loanloom.schemas import CLIENT
 from loanloom.sources import images
 from loanloom.sources.tables import read_table
+from loanloom.storage import tidy
 
 HOME_MARKET = Box(west=0, east=25, south=42, north=54)
 
@@ -25,6 +26,7 @@ def geo_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     return _goods(spark, data_dir).selectExpr("goods_id", f"{distance} AS distance_km")
 
 
+@tidy
 def geo_value_map(
     spark: SparkSession, data_dir: str, box: Box | None = HOME_MARKET, interquartile: bool = True
 ) -> DataFrame:
@@ -53,6 +55,7 @@ def flag_digits(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@tidy
 def image_catalog(
     spark: SparkSession, data_dir: str, images_dir: str | None = None, any_format: bool = False
 ) -> DataFrame:
@@ -65,7 +68,7 @@ def image_catalog(
     elif any_format:
         sizes = images.decoded_sizes(spark, images_dir)
     else:
-        sizes = images.png_sizes(images.read_image_folder(spark, images_dir))
+        sizes = images.png_sizes(images.read_image_headers(spark, images_dir))
     catalog = _goods(spark, data_dir).selectExpr("goods_id", "product_name", "image")
     return images.attach_image_sizes(catalog, sizes)
 

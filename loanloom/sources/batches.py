@@ -3,6 +3,9 @@
 A batch goes to the partition ``batch_id=<n>`` of every table, and a small progress file is replaced
 last. Readers stop at the batch it names. A writer that was stopped halfway therefore leaves nothing
 visible, and its next attempt writes over the same partitions.
+
+A writer removes the partitions of its own that a merge supersedes. Those of earlier runs are never
+read again either; ``superseded`` lists them for whoever looks after the folder.
 """
 
 from __future__ import annotations
@@ -14,7 +17,8 @@ from pyspark.sql.types import StructType
 
 from loanloom.functions.sql import quote
 from loanloom.session import in_parallel
-from loanloom.storage import exists, move_file, read_json, write_json
+from loanloom.sizing import local_table
+from loanloom.storage import exists, list_names, move_file, read_json, remove, write_json
 
 BATCH = "batch_id"
 
@@ -26,12 +30,18 @@ class BatchedTables:
         self.spark = spark
         self.folder = folder
         self._progress_file = f"{folder}/_progress.json"
+        self._written: dict[str, int] = {}
 
     @property
     def next_batch(self) -> int:
         """The number after the last committed batch; 0 while there is none."""
         return self._progress()["last"] + 1
 
+    def declare(self, schemas: Mapping[str, StructType]) -> None:
+        """Make tables readable, and empty, before their first batch."""
+        if not exists(self.spark, self._progress_file):
+            self._record(0, -1, schemas)
+
     def append(self, batch_id: int, tables: Mapping[str, DataFrame]) -> None:
         """Add rows to each of the tables."""
         self._commit(batch_id, tables, self._progress()["first"])
@@ -42,23 +52,44 @@ class BatchedTables:
         """Insert or update rows by key in the folder's only table; read it with ``latest``.
 
         A batch writes just its own rows. Every ``merge_every`` batches the current rows are written
-        out whole, so that readers never go through more batches than that.
+        out whole, so that readers never go through more batches than that. The merged batches stay
+        until the next merge, for readers that are still at work on them.
         """
         progress = self._progress()
         if progress["last"] - progress["first"] + 1 < merge_every:
             self.append(batch_id, {name: rows})
         else:
             fresh = rows.selectExpr("*", f"{batch_id}L AS {BATCH}")
-            merged = _newest(self._committed(name).unionByName(fresh), keys)
+            merged = _newest(self.versions(name).unionByName(fresh), keys)
             self._commit(batch_id, {name: merged}, first=batch_id)
+            for path in [p for p, number in self._written.items() if number < progress["first"]]:
+                remove(self.spark, path)
+                del self._written[path]
 
     def read(self, name: str) -> DataFrame:
         """All committed rows of a table."""
-        return self._committed(name).drop(BATCH)
+        return self.versions(name).drop(BATCH)
 
     def latest(self, name: str, keys: Sequence[str]) -> DataFrame:
         """The most recently committed row of each key."""
-        return _newest(self._committed(name), keys)
+        return _newest(self.versions(name), keys)
+
+    def versions(self, name: str) -> DataFrame:
+        """All committed rows of a table, with the ``batch_id`` that brought them."""
+        progress = self._progress()
+        if name not in progress["schemas"]:
+            raise KeyError(f"{self.folder} has no table {name}")
+        schema = StructType.fromJson(progress["schemas"][name]).add(BATCH, "long")
+        if progress["last"] < 0:
+            return local_table(self.spark, [], schema)
+        rows = self.spark.read.schema(schema).parquet(f"{self.folder}/{name}")
+        return rows.where(f"{BATCH} BETWEEN {progress['first']} AND {progress['last']}")
+
+    def superseded(self, name: str) -> list[str]:
+        """The partitions of a table that are still stored although a merge has replaced them."""
+        table, first = f"{self.folder}/{name}", self._progress()["first"]
+        numbers = (entry.partition(f"{BATCH}=")[2] for entry in list_names(self.spark, table))
+        return [f"{table}/{BATCH}={number}" for number in numbers if number and int(number) < first]
 
     def _progress(self) -> dict:
         if exists(self.spark, self._progress_file):
@@ -66,23 +97,17 @@ class BatchedTables:
         return {"first": 0, "last": -1, "schemas": {}}
 
     def _commit(self, batch_id: int, tables: Mapping[str, DataFrame], first: int) -> None:
-        def write(name: str) -> None:
-            tables[name].write.parquet(f"{self.folder}/{name}/{BATCH}={batch_id}", mode="overwrite")
+        paths = {f"{self.folder}/{name}/{BATCH}={batch_id}": df for name, df in tables.items()}
+        in_parallel(self.spark, lambda path: paths[path].write.parquet(path, "overwrite"), paths)
+        self._written.update(dict.fromkeys(paths, batch_id))
+        self._record(first, batch_id, {name: df.schema for name, df in tables.items()})
 
-        in_parallel(self.spark, write, tables)
-        schemas = {name: df.schema.jsonValue() for name, df in tables.items()}
+    def _record(self, first: int, last: int, schemas: Mapping[str, StructType]) -> None:
+        described = {name: schema.jsonValue() for name, schema in schemas.items()}
         pending = f"{self._progress_file}.pending"
-        write_json(self.spark, pending, {"first": first, "last": batch_id, "schemas": schemas})
+        write_json(self.spark, pending, {"first": first, "last": last, "schemas": described})
         move_file(self.spark, pending, self._progress_file)
 
-    def _committed(self, name: str) -> DataFrame:
-        progress = self._progress()
-        if name not in progress["schemas"]:
-            raise KeyError(f"nothing has been committed to {self.folder}/{name}")
-        schema = StructType.fromJson(progress["schemas"][name]).add(BATCH, "long")
-        rows = self.spark.read.schema(schema).parquet(f"{self.folder}/{name}")
-        return rows.where(f"{BATCH} BETWEEN {progress['first']} AND {progress['last']}")
-
 
 def _newest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     age = f"row_number() OVER (PARTITION BY {', '.join(map(quote, keys))} ORDER BY {BATCH} DESC)"

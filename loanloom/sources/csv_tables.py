@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanloom.functions.sql import is_in, quote
+from loanloom.functions.sql import array, constants, is_in, quote
 from loanloom.functions.text import parse_finite, parse_whole
 from loanloom.operators.columns import clear_non_finite, with_columns
 from loanloom.session import in_parallel
+from loanloom.sizing import collect_bounded
 from loanloom.storage import exists, read_json, write_json
 
+log = logging.getLogger(__name__)
+
 # The ways in which delivered files spell a missing value.
 MISSING_TOKENS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null")
 # A leftover index column has an empty name or one that contains this word.
@@ -65,8 +69,8 @@ def read_csv(
     """Read a CSV file, or a folder of part files with equal headers.
 
     An export of ``write_csv_tables`` is read with the schema stored beside it. In any other file,
-    index columns are dropped, ``missing`` tokens and unreadable numbers become null, and columns
-    are text unless ``types`` names them.
+    index columns are dropped, ``missing`` tokens become null, and columns are text unless ``types``
+    names them. Unreadable values become null too, and are counted in a logged warning.
     """
     if is_export(spark, path):
         columns = read_json(spark, f"{path}/{_SCHEMA_FILE}")
@@ -78,9 +82,26 @@ def read_csv(
         field, kind = quote(name), (types or {}).get(name, "string")
         value = _PARSERS[kind](field) if kind in _PARSERS else f"try_cast({field} AS {kind})"
         typed[name] = f"IF({is_in(field, missing)}, NULL, {value})"
+    if unreadable := _unreadable_counts(text, types or {}, missing):
+        log.warning("unreadable values in %s are taken as missing: %s", path, unreadable)
     return with_columns(text, typed)
 
 
+def _unreadable_counts(
+    text: DataFrame, types: Mapping[str, str], missing: Collection[str]
+) -> dict[str, int]:
+    """How many fields of each numeric column are neither missing nor a number of its type."""
+    numeric = [name for name in text.columns if types.get(name) in _PARSERS]
+    if not numeric:
+        return {}
+    cells = text.selectExpr(f"posexplode_outer({array(map(quote, numeric))}) AS (place, cell)")
+    cases = " ".join(f"WHEN '{k}' THEN {parse('cell')} IS NULL" for k, parse in _PARSERS.items())
+    fails = f"CASE {constants(types[name] for name in numeric)}[place] {cases} END"
+    counts = cells.where(f"NOT {is_in('cell', missing)} AND cell IS NOT NULL AND {fails}")
+    found = sorted(collect_bounded(counts.groupBy("place").count(), "columns"))
+    return {numeric[place]: count for place, count in found}
+
+
 def drop_index_columns(df: DataFrame) -> DataFrame:
     """Drop leftover index columns, including those whose blank name Spark has made ``_c0``."""
     return df.drop(*(c for c in df.columns if INDEX_MARK in c or re.fullmatch(r"(_c\d+)?", c)))

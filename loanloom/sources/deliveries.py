@@ -7,18 +7,18 @@ Empty lines are skipped, and a file's first other line is its header.
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.functions.sql import is_in, let, literal, named
 from loanloom.functions.text import csv_fields, is_decimal, parse_integer
 from loanloom.operators.aggregates import aggregate
-from loanloom.operators.columns import distinct_names, with_columns
+from loanloom.operators.columns import with_columns, with_names
 from loanloom.operators.joins import balanced_join, lookup_join, measured
 from loanloom.sizing import collect_bounded, local_table
 from loanloom.sources.csv_tables import INDEX_MARK, MISSING_TOKENS
-from loanloom.sources.files import listed_paths, relative_path
+from loanloom.sources.files import CHUNK_BYTES, list_files, read_chunks
 from loanloom.storage import materialize
 
 FILE = ("folder", "file_name")
@@ -28,50 +28,47 @@ FILE_STEM = "substring_index(file_name, '.', 1)"
 _IS_RECORD = "line_no > header_no AND size(fields) <= size(header)"
 
 
-def read_lines(spark: SparkSession, root: str, entries: Collection[str] = ("",)) -> DataFrame:
-    """The lines of all files below ``root``, or below some ``entries`` of it.
+def read_lines(
+    spark: SparkSession,
+    root: str,
+    entries: Collection[str] | None = None,
+    chunk_bytes: int = CHUNK_BYTES,
+) -> DataFrame:
+    """The lines of all files below ``root``, whatever their names, or below some ``entries`` of it.
 
     ``folder`` is relative to ``root``, and an empty file has one empty line. Large files are read
-    in splits, whose lines are numbered on from the sizes of the splits before them.
+    in chunks, whose lines are numbered on from the sizes of the chunks before them.
     """
-    scan = spark.read.text([f"{root}/{entry}" for entry in entries], recursiveFileLookup=True)
-    # Another scan may cut the files differently, say after losing executors, so this one is stored.
-    lines = materialize(
-        scan.selectExpr(
-            "_metadata.file_path AS uri",
-            "_metadata.file_block_start AS split_start",
-            "monotonically_increasing_id() AS serial",
-            "value AS line_text",
-        )
-    )
-    split = ["uri", "split_start"]
-    earlier = "sum(size) OVER (PARTITION BY uri ORDER BY split_start) - size"
-    splits = measured(
-        aggregate(lines, split, {"size": "count(1)", "first": "min(serial)"}).selectExpr(
-            *split, f"{relative_path(scan, root, 'uri')} AS path", f"{earlier} + 1 - first AS shift"
-        )
-    )
-    numbered = lookup_join(lines, splits, split).selectExpr(
-        "path", "serial + shift AS line_no", "line_text"
-    )
-    empty = listed_paths(scan, root).join(splits, "path", "left_anti")
-    return numbered.union(empty.selectExpr("path", "1L", "''")).selectExpr(
+    files = list_files(spark, root)
+    if entries is not None:
+        files = files.where(is_in("substring_index(path, '/', 1)", entries))
+    chunks = materialize(read_chunks(files, root, chunk_bytes))
+    earlier = "sum(size) OVER (PARTITION BY path ORDER BY start) - size AS earlier"
+    sizes = chunks.selectExpr("path", "start", "size(lines) AS size")
+    placed = lookup_join(chunks, sizes.selectExpr("path", "start", earlier), ["path", "start"])
+    lines = "posexplode(IF(start = 0 AND size(lines) = 0, array(''), lines)) AS (place, line_text)"
+    return placed.selectExpr(
         "regexp_replace(path, '/?[^/]*$', '') AS folder",
         "substring_index(path, '/', -1) AS file_name",
-        "line_no",
-        "line_text",
-    )
+        "earlier",
+        lines,
+    ).selectExpr(*FILE, "earlier + place + 1 AS line_no", "line_text")
 
 
-def headers_of(lines: DataFrame) -> DataFrame:
-    """Each CSV file's ``header`` fields and their line number, ``header_no``."""
-    first = {"header_no": "min(line_no)", "header": csv_fields("min_by(line_text, line_no)")}
-    return aggregate(_filled_csv_lines(lines), FILE, first)
+def headers_of(lines: DataFrame, further: Mapping[str, str] | None = None) -> DataFrame:
+    """Each CSV file's ``header`` fields, their ``header_no`` and any ``further`` aggregates.
+
+    A file of only empty lines has null for the first two.
+    """
+    filled_no = "IF(line_text = '', NULL, line_no)"
+    header = csv_fields(f"min_by(line_text, {filled_no})")
+    first = {"header_no": f"min({filled_no})", "header": header}
+    return aggregate(lines.where(IS_CSV), FILE, {**first, **(further or {})})
 
 
 def under_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """The non-empty lines, headers included, with their ``fields`` and their file's header row."""
-    joined = lookup_join(_filled_csv_lines(lines), headers, FILE)
+    joined = lookup_join(lines.where(f"{IS_CSV} AND line_text != ''"), headers, FILE)
     return with_columns(joined, {"fields": csv_fields("line_text")})
 
 
@@ -132,7 +129,7 @@ def lines_as_table(lines: DataFrame, missing: Collection[str] = MISSING_TOKENS)
 
     Files are matched by column name. Short lines are padded with nulls, overlong ones left out.
     """
-    headers = measured(headers_of(lines))
+    headers = measured(headers_of(lines).where("header IS NOT NULL"))
     names, layouts = _common_columns(headers)
     records = under_headers(lines, balanced_join(headers, layouts, ["header"])).where(_IS_RECORD)
     rows = records.selectExpr(f"{cells_at('places', missing)} AS cells")
@@ -140,7 +137,7 @@ def lines_as_table(lines: DataFrame, missing: Collection[str] = MISSING_TOKENS)
     inferred = aggregate(values, ["place"], _type_evidence("count(1)")).drop("missing_count")
     types = dict(collect_bounded(inferred, "columns"))
     typed = (f"CAST(cells[{place}] AS {types.get(place, 'string')})" for place in range(len(names)))
-    return rows.selectExpr(*typed).toDF(*distinct_names(names))
+    return with_names(rows.selectExpr(*typed), names)
 
 
 def field_value(fields: str, place: str, missing: Collection[str] = MISSING_TOKENS) -> str:
@@ -155,10 +152,6 @@ def cells_at(places: str, missing: Collection[str] = MISSING_TOKENS) -> str:
     return let("line", "fields", picked)
 
 
-def _filled_csv_lines(lines: DataFrame) -> DataFrame:
-    return lines.where(f"{IS_CSV} AND line_text != ''")
-
-
 def _type_evidence(records: str) -> dict[str, str]:
     """Aggregates over a column's ``value`` cells, given one that counts its records."""
     inferred = f"""CASE

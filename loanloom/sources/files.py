@@ -1,23 +1,119 @@
-"""Seeing the files under a folder as rows."""
+"""Seeing the files under a folder as rows.
+
+Spark's own listing hides empty files and all names that begin with ``_`` or ``.``, so here tasks
+list and read through PyArrow's file systems. No list of names is ever gathered in one place.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import codecs
+import itertools
+import re
+from collections.abc import Callable, Iterable, Iterator
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from loanloom.operators.joins import union_all
+from loanloom.session import shuffle_partitions
 from loanloom.sizing import local_table
-from loanloom.storage import absolute_path
+from loanloom.storage import absolute_path, address, exists, materialize
+
+CHUNK_BYTES = 8 * 2**20
+
+_LOOKAHEAD_BYTES = 4096
+_ENTRIES_PER_BATCH = 10_000
+_FILES_PER_BATCH = 64
+
+
+def locate(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path, as a task needs them, of a full ``address``."""
+    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+
+
+def list_files(spark: SparkSession, root: str, recursive: bool = True) -> DataFrame:
+    """The ``path`` below ``root`` and the ``size`` of every file, listed level by level."""
+    if not exists(spark, root):
+        raise FileNotFoundError(root)
+
+    def entries(files: fs.FileSystem, base: str, path: str) -> Iterator[tuple]:
+        for entry in files.get_file_info(fs.FileSelector(f"{base}/{path}".rstrip("/"))):
+            is_folder = entry.type == fs.FileType.Directory
+            yield f"{path}/{entry.base_name}".lstrip("/"), entry.size, is_folder
+
+    levels, folders = [], local_table(spark, [("",)], "path string")
+    while not levels or recursive and not folders.isEmpty():
+        schema = "path string, size bigint, is_folder boolean"
+        levels.append(materialize(_on_files(folders, root, entries, schema, _ENTRIES_PER_BATCH)))
+        folders = _dealt(levels[-1].where("is_folder").select("path"))
+    return union_all(levels).where("size IS NOT NULL").drop("is_folder")
+
+
+def read_files(listed: DataFrame, root: str, first_bytes: int | None = None) -> DataFrame:
+    """The ``path`` and the ``content`` of listed files, or just their ``first_bytes``."""
 
+    def read(files: fs.FileSystem, base: str, path: str) -> Iterator[tuple]:
+        with files.open_input_file(f"{base}/{path}") as file:
+            yield path, file.read(first_bytes)
 
-def relative_path(df: DataFrame, root: str, uri: str = "_metadata.file_path") -> str:
+    schema = "path string, content binary"
+    return _on_files(_dealt(listed.select("path")), root, read, schema, _FILES_PER_BATCH)
+
+
+def read_chunks(listed: DataFrame, root: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """Listed text files as rows of ``path``, byte ``start`` and the whole ``lines`` begun there."""
+
+    def read(files: fs.FileSystem, base: str, path: str, start: int) -> Iterator[tuple]:
+        with files.open_input_file(f"{base}/{path}") as file:
+            first, last = _line_start(file, start), _line_start(file, start + chunk_bytes)
+            content = file.read_at(last - first, first)
+        text = content if start else content.removeprefix(codecs.BOM_UTF8)
+        yield path, start, [line.decode(errors="replace") for line in text.splitlines()]
+
+    starts = f"explode(sequence(0L, greatest(size - 1, 0), {chunk_bytes})) AS start"
+    schema = "path string, start bigint, lines array<string>"
+    return _on_files(_dealt(listed.selectExpr("path", starts)), root, read, schema, 1)
+
+
+def relative_path(df: DataFrame, root: str, uri: str) -> str:
     """An expression for the plain path below ``root`` of a percent-encoded file address."""
     path = f"regexp_replace({uri}, '^[^/]+:(//[^/]*)?', '')"
     prefix = absolute_path(df.sparkSession, root).rstrip("/") + "/"
     return f"substring(url_decode(replace({path}, '+', '%2B')), {len(prefix) + 1})"
 
 
-def listed_paths(scan: DataFrame, root: str) -> DataFrame:
-    """The ``path`` of every file that a scan has listed, also the empty ones that yield no row."""
-    spark = scan.sparkSession
-    addresses = spark._jvm.org.apache.hadoop.util.StringUtils.join("\n", scan._jdf.inputFiles())
-    listed = local_table(spark, [(uri,) for uri in addresses.split("\n") if uri], "uri string")
-    return listed.selectExpr(f"{relative_path(scan, root, 'uri')} AS path")
+def _line_start(file: pa.NativeFile, position: int) -> int:
+    """The first place from ``position`` on at which a line begins, or the end of the file."""
+    if position == 0:
+        return 0
+    for start in range(position - 1, file.size(), _LOOKAHEAD_BYTES):
+        if (found := file.read_at(_LOOKAHEAD_BYTES, start).find(b"\n")) >= 0:
+            return start + found + 1
+    return file.size()
+
+
+def _dealt(work: DataFrame) -> DataFrame:
+    """Spread rows that are tiny, but each stand for much reading, over all tasks."""
+    spark = work.sparkSession
+    tasks = min(shuffle_partitions(spark), 4 * spark.sparkContext.defaultParallelism)
+    return work.repartition(tasks, *work.columns)
+
+
+def _on_files(
+    work: DataFrame, root: str, action: Callable[..., Iterable[tuple]], schema: str, batch_rows: int
+) -> DataFrame:
+    """The rows that ``action(file system, root path, *row)`` yields for each row of ``work``."""
+    uri = address(work.sparkSession, root)
+    kind = pa.struct(to_arrow_schema(StructType.fromDDL(schema)))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, base = locate(uri)
+        asked = (row.values() for batch in batches for row in batch.to_pylist())
+        results = (result for row in asked for result in action(files, base, *row))
+        for rows in itertools.batched(results, batch_rows):
+            yield pa.RecordBatch.from_struct_array(pa.array(rows, kind))
+
+    return work.mapInArrow(run, schema)

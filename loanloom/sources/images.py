@@ -6,19 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.functions.sql import quote
 from loanloom.operators.joins import lookup_join
-from loanloom.sources.files import listed_paths, relative_path
+from loanloom.sources.files import list_files, read_files, relative_path
 
 # The PNG signature, then the length (13) and the type (IHDR) of the header chunk.
 _PNG_START = "X'89504E470D0A1A0A0000000D49484452'"
 _PNG_HEADER_BYTES = 33
 
 
-def read_image_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file of a folder: its name in ``image`` and its bytes in ``content``."""
-    scan = spark.read.format("binaryFile").load(folder)
-    files = scan.selectExpr(f"{relative_path(scan, folder)} AS path", "content")
-    empty = listed_paths(scan, folder).join(files, "path", "left_anti")
-    return files.union(empty.selectExpr("path", "X''")).toDF("image", "content")
+def read_image_headers(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per file of a folder: its name in ``image`` and its first bytes in ``content``."""
+    files = list_files(spark, folder, recursive=False)
+    return read_files(files, folder, _PNG_HEADER_BYTES).toDF("image", "content")
 
 
 def png_sizes(files: DataFrame) -> DataFrame:
@@ -33,7 +31,7 @@ def decoded_sizes(spark: SparkSession, folder: str) -> DataFrame:
     scan = spark.read.format("image").load(folder)
     path = relative_path(scan, folder, "image.origin")
     decoded = scan.selectExpr(f"{path} AS path", "image.height", "image.width")
-    files = listed_paths(scan, folder).join(decoded, "path", "left")
+    files = list_files(spark, folder, recursive=False).join(decoded, "path", "left")
     return _sizes(files, "path", "height >= 0", "height", "width")
 
 

@@ -2,57 +2,79 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame
 
 from loanloom.functions.sql import literal
 from loanloom.functions.text import parse_finite, parse_whole
 from loanloom.operators.columns import with_columns
-from loanloom.operators.joins import balanced_join
+from loanloom.operators.joins import balanced_join, lookup_join
 from loanloom.schemas import CREDIT_TABLES, Table
 from loanloom.sizing import local_table, spread
-from loanloom.sources.batches import BatchedTables
+from loanloom.sources.batches import BATCH, BatchedTables
 from loanloom.sources.cells import typed_rows
 from loanloom.sources.deliveries import FILE, FILE_STEM, cells_at, headers_of, under_headers
-from loanloom.storage import materialize, scratch_space
+from loanloom.storage import address, materialize, scratch_space
 
 QUARANTINE = "quarantine"
 LOADED_FILES = "loaded_files"
+# The full address of the file that a stored row came from.
+SOURCE = "source_file"
+
+
+class IngestedTables(BatchedTables):
+    """The tables that ``ingest`` fills. Of each file, only the rows of its latest load count."""
+
+    def read(self, name: str) -> DataFrame:
+        """The current rows of a credit table, with its declared columns, or of the quarantine."""
+        rows = self.versions(name)
+        if self.next_batch > 1:
+            is_old = f"{BATCH} < max({BATCH}) OVER (PARTITION BY {SOURCE}) AS is_old"
+            loads = self.versions(LOADED_FILES).selectExpr(SOURCE, BATCH, is_old)
+            rows = lookup_join(rows, loads.where("is_old"), [SOURCE, BATCH], "left_anti")
+        return rows.drop(SOURCE, BATCH)
 
 
-def ingest(lines: DataFrame, folder: str) -> BatchedTables:
-    """Add the credit files among ``lines`` to the tables in ``folder``, and return those tables.
+def ingest(lines: DataFrame, origin: str, folder: str) -> IngestedTables:
+    """Add the credit files among ``lines``, read from ``origin``, to the tables in ``folder``.
 
     Columns are matched by name. An overlong line, or one with an unreadable number, goes to the
-    quarantine table with its reason. A file that was loaded before is skipped, so loading a folder
-    again doubles nothing and picks up only the files that were added to it.
+    quarantine table with its reason. A file is known by its full address and a fingerprint of its
+    lines: loading it again doubles nothing, and once it has changed it replaces its earlier rows.
     """
     spark = lines.sparkSession
-    store = BatchedTables(spark, folder)
-    files = _credit_files(lines)
-    if store.next_batch:
-        files = files.join(store.read(LOADED_FILES), list(FILE), "left_anti")
+    store = IngestedTables(spark, folder)
     with scratch_space(spark):
+        files = _credit_files(lines, address(spark, origin))
+        if store.next_batch:
+            loaded = store.latest(LOADED_FILES, [SOURCE])
+            files = files.join(loaded, [SOURCE, "fingerprint"], "left_anti")
         files = materialize(files)
         # Lines are split and checked once; each table then reads only its own partition.
         checked = materialize(_checked_lines(lines, files), partition_by="table_name")
-        rejected = checked.where("reason IS NOT NULL").drop("cells")
         tables = {table.name: _accepted(checked, table) for table in CREDIT_TABLES}
-        store.append(
-            store.next_batch, {**tables, QUARANTINE: rejected, LOADED_FILES: files.select(*FILE)}
-        )
+        tables[QUARANTINE] = checked.where("reason IS NOT NULL").drop("cells")
+        tables[LOADED_FILES] = files.select(SOURCE, "fingerprint")
+        store.append(store.next_batch, tables)
     return store
 
 
-def _credit_files(lines: DataFrame) -> DataFrame:
+def _credit_files(lines: DataFrame, root_uri: str) -> DataFrame:
     """The files of credit tables, with where each declared column stands in their header."""
     layouts = local_table(
         lines.sparkSession,
         [(table.name, table.columns, list(table.types.values())) for table in CREDIT_TABLES],
         "table_name string, columns array<string>, types array<string>",
     )
-    headers = with_columns(headers_of(lines), {"table_name": f"lower({FILE_STEM})"})
+    root = literal(unquote(root_uri))
+    names = {
+        "table_name": f"lower({FILE_STEM})",
+        SOURCE: f"concat_ws('/', {root}, nullif(folder, ''), file_name)",
+    }
+    headers = headers_of(lines, {"fingerprint": "bit_xor(xxhash64(line_no, line_text))"})
     places = "transform(columns, name -> int(array_position(header, name)) - 1)"
-    known = balanced_join(headers, layouts, ["table_name"])
+    known = balanced_join(with_columns(headers, names), layouts, ["table_name"])
     return with_columns(known, {"places": places}).drop("columns")
 
 
@@ -70,6 +92,7 @@ def _checked_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     records = under_headers(spread(lines), files).where("line_no > header_no")
     judged = with_columns(records, {"cells": cells_at("places")})
     return with_columns(judged, {"reason": reason}).selectExpr(
+        SOURCE,
         *FILE,
         "line_no",
         "reason",
@@ -81,4 +104,4 @@ def _checked_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
 
 def _accepted(checked: DataFrame, table: Table) -> DataFrame:
     own = checked.where(f"table_name = {literal(table.name)} AND reason IS NULL")
-    return typed_rows(own, table)
+    return typed_rows(own, table, keep=[SOURCE]).select(*table.columns, SOURCE)

@@ -58,8 +58,7 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
     finally:
         _SCRATCH.reset(outer)
         for path in made:
-            files, location = _locate(spark, path)
-            files.delete(location, True)
+            remove(spark, path)
 
 
 def tidy[**P](step: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
@@ -211,6 +210,12 @@ def move_file(spark: SparkSession, source: str, target: str) -> None:
     context.rename(hadoop.Path(source), destination, options)
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder, which the caller must have made itself in this run."""
+    files, location = _locate(spark, path)
+    files.delete(location, True)
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

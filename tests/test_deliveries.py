@@ -13,12 +13,12 @@ import pytest
 
 from loanloom.plans import deliveries
 from loanloom.schemas import CREDIT_TABLES
-from loanloom.sources.batches import BatchedTables
 from loanloom.sources.catalog import Assembly, Catalog
 from loanloom.sources.deliveries import read_lines
+from loanloom.sources.ingestion import IngestedTables, ingest
 from loanloom.sources.tables import read_table
 from tests.plain_bundles import number
-from tests.support import assert_close, read_rows, rows, settings
+from tests.support import assert_close, read_rows, rows
 
 MISSING = {None, "", "NA", "N/A", "NaN", "nan", "NULL", "null"}
 
@@ -55,6 +55,11 @@ UNTIDY = {
         "-0.0,x",
     ],
     ("spoiled", "notes.txt"): ["a,b"],
+    ("hidden stray", "_notes.txt"): ["a,b"],
+    ("hidden stray", "table.csv"): ["a", "1"],
+    ("_hidden", "_extra.csv"): ["a", "1"],
+    ("_hidden", ".dotted.csv"): ["a", "1"],
+    ("_hidden", "bureau.csv"): ["SK_ID_BUREAU", "8"],
 }
 
 
@@ -103,9 +108,9 @@ def is_csv(name: str) -> bool:
     return name.lower().endswith(".csv")
 
 
-def test_real_files_give_the_same_lines_even_when_read_in_splits(spark, as_lines, as_folders):
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
-        assert rows(read_lines(spark, as_folders)) == rows(read_table(spark, as_lines, "csv_lines"))
+def test_real_files_give_the_same_lines_even_when_read_in_chunks(spark, as_lines, as_folders):
+    lines = read_lines(spark, as_folders, chunk_bytes=700)
+    assert rows(lines) == rows(read_table(spark, as_lines, "csv_lines"))
 
 
 def test_files_are_listed_with_their_status_and_shape(spark, files, source):
@@ -170,7 +175,7 @@ def loaded(files: dict, table) -> tuple[list[tuple], int]:
 
 def test_ingestion_types_rows_and_quarantines_misfits(spark, files, source, tmp_path):
     summary = rows(deliveries.ingest_credit_csv(spark, source, str(tmp_path)))
-    store, expected = BatchedTables(spark, str(tmp_path)), []
+    store, expected = IngestedTables(spark, str(tmp_path)), []
     for table in CREDIT_TABLES:
         accepted, rejected = loaded(files, table)
         assert store.read(table.name).dtypes == list(table.types.items())
@@ -204,6 +209,22 @@ def test_loading_a_folder_again_adds_only_its_new_files(spark, tmp_path):
     ]
 
 
+def test_equal_names_under_two_roots_both_load_and_a_changed_file_replaces_itself(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+
+    def deliver(month: str, content: str, root: str) -> tuple[list[int], int]:
+        (inbox / month).mkdir(parents=True, exist_ok=True)
+        (inbox / month / "bureau_balance.csv").write_text(content)
+        store = ingest(read_lines(spark, str(inbox / root)), str(inbox / root), f"{tmp_path}/out")
+        credits = rows(store.read("bureau_balance"), "SK_ID_BUREAU")
+        return [credit for (credit,) in credits], store.read("quarantine").count()
+
+    assert deliver("jan é", "\ufeffSK_ID_BUREAU\n1\n2\noops", root="jan é") == ([1, 2], 1)
+    assert deliver("feb é", "SK_ID_BUREAU\n3\n", root="feb é") == ([1, 2, 3], 1)
+    assert deliver("jan é", "SK_ID_BUREAU\n1\n7\n", root="") == ([1, 3, 7], 0)
+    assert deliver("feb é", "", root="") == ([1, 7], 0)
+
+
 @pytest.fixture(params=["lines", "folder"])
 def open_catalog(request, spark, as_lines, as_folders):
     if request.param == "lines":
