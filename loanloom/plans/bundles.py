@@ -20,9 +20,10 @@ from loanloom.schemas import APPLICATIONS, CLIENT, HISTORIES, LABEL, REQUEST
 from loanloom.session import together
 from loanloom.sources import bundle_reader, bundle_writer
 from loanloom.sources.tables import read_credit_tables, read_table
-from loanloom.storage import materialize, scratch_space, write_table, write_tables
+from loanloom.storage import materialize, scratch_space, tidy, write_table, write_tables
 
 
+@tidy
 def validate_bundles(
     spark: SparkSession,
     data_dir: str,
@@ -35,6 +36,7 @@ def validate_bundles(
     return checked.drop("body")
 
 
+@tidy
 def unpack_bundles(
     spark: SparkSession,
     data_dir: str,
@@ -47,6 +49,7 @@ def unpack_bundles(
     return bundle_reader.present_cells(parsed)
 
 
+@tidy
 def bundle_features(
     spark: SparkSession, data_dir: str, requests_dir: str | None = None
 ) -> DataFrame:
@@ -56,6 +59,7 @@ def bundle_features(
     return FeatureBuilder.engineered().transform(tables, scope=[REQUEST])
 
 
+@tidy
 def score_bundles(
     spark: SparkSession,
     data_dir: str,
@@ -65,7 +69,8 @@ def score_bundles(
 ) -> DataFrame:
     """Answer each request once with the model in ``model_dir``, or else with a newly trained one.
 
-    Writes ``responses.parquet``, and sets invalid requests aside with their reason.
+    Writes ``responses.parquet``, and sets invalid requests aside with their reason. Those scored
+    from one of several documents of a client are marked in ``partial_requests.parquet``.
     """
     folder = output_folder(spark, data_dir, output_dir)
     if model_dir is None:
@@ -73,10 +78,12 @@ def score_bundles(
         fit_and_save(spark, data_dir, model_dir)
     parsed = _parsed(spark, data_dir, requests_dir)
     responses = CreditModel.load(model_dir).answer(parsed)
-    written = write_table(responses, f"{folder}/responses.parquet")
-    return all_outcomes(written, _set_aside(parsed, folder))
+    partial = bundle_reader.partial_requests(parsed)
+    written = write_tables({"responses": responses, "partial_requests": partial}, folder)
+    return all_outcomes(written["responses"], _set_aside(parsed, folder))
 
 
+@tidy
 def unseen_categories(
     spark: SparkSession, data_dir: str, requests_dir: str | None = None
 ) -> DataFrame:
@@ -92,6 +99,7 @@ def unseen_categories(
     return unseen.withColumnsRenamed({"category": "unseen_value", "source_count": "request_count"})
 
 
+@tidy
 def export_client_bundles(
     spark: SparkSession,
     data_dir: str,
@@ -111,6 +119,7 @@ def export_client_bundles(
     )
 
 
+@tidy
 def example_bundles(
     spark: SparkSession,
     data_dir: str,

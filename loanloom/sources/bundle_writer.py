@@ -18,8 +18,6 @@ from loanloom.storage import list_names, materialize, move_file, scratch_folder,
 ROWS_PER_DOCUMENT = 20_000
 # A compressed file is read by a single task, so files are kept modest.
 DOCUMENTS_PER_FILE = 10_000
-# Beyond this, a document nears the 2 GB that a single value may take.
-MAX_WHOLE_ROWS = 5_000_000
 
 _TAB = literal("\t")
 _UNDIVIDED = ("1L AS parts", "0L AS part")
@@ -34,15 +32,26 @@ def to_bundles(
     A client with more than ``rows_per_document`` rows gets several documents of about that size.
     Each repeats the application and says ``"part": {"number": i, "of": n}``.
     """
-    return _documents(_in_parts(_json_rows(tables), rows_per_document))
+    return _documents(_pieces(_in_parts(_json_rows(tables), rows_per_document)))
 
 
-def to_whole_bundles(tables: Mapping[str, DataFrame], max_rows: int = MAX_WHOLE_ROWS) -> DataFrame:
-    """Exactly one ``document`` for each of a few applications; an oversized history is an error."""
-    rows = materialize(_json_rows(tables))
-    if oversized := rows.groupBy(CLIENT).count().where(f"count > {max_rows}").first():
-        raise ValueError(f"client {oversized[CLIENT]} has more rows than one document can hold")
-    return _documents(rows.selectExpr("*", *_UNDIVIDED))
+def to_whole_bundles(
+    tables: Mapping[str, DataFrame], rows_per_piece: int = ROWS_PER_DOCUMENT
+) -> DataFrame:
+    """Exactly one ``document`` for each of a few applications, however long their histories.
+
+    Tasks sort and spell pieces of about ``rows_per_piece`` rows; only finished text is joined.
+    """
+    pieces = _pieces(_in_parts(materialize(_json_rows(tables)), rows_per_piece))
+    in_order = f"sort_array(collect_list(struct(part, {', '.join(t.name for t in CREDIT_TABLES)})))"
+    joined = {
+        table.name: f"""transform(sequence(0, {len(table.columns) - 1}),
+            j -> array_join(transform(pieces, piece -> nullif(piece.{table.name}[j], '')), ','))"""
+        for table in HISTORIES
+    }
+    joined[APPLICATIONS.name] = f"pieces[0].{APPLICATIONS.name}"
+    whole = aggregate(pieces, [CLIENT], {"pieces": in_order})
+    return _documents(whole.selectExpr(CLIENT, *_UNDIVIDED, *named(joined)))
 
 
 def write_bundle_lines(bundles: DataFrame, path: str, compression: str = "gzip") -> None:
@@ -96,17 +105,24 @@ def _json_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
         )
         for number, table in enumerate(CREDIT_TABLES)
     )
-def _documents(rows: DataFrame) -> DataFrame:
+
+
+def _pieces(rows: DataFrame) -> DataFrame:
+    """One row per part of an applicant, with each table as the ``_json_columns`` of its rows."""
     gathered = {
         table.name: f"collect_list(cells) FILTER (WHERE table_no = {number})"
         for number, table in enumerate(CREDIT_TABLES)
     }
-    bundles = aggregate(rows, [CLIENT, "part", "parts"], gathered)
+    parts = aggregate(rows, [CLIENT, "part", "parts"], gathered)
+    return parts.where(f"size({APPLICATIONS.name}) > 0").selectExpr(
+        CLIENT, "part", "parts", *named({t.name: _json_columns(t) for t in CREDIT_TABLES})
+    )
+
+
+def _documents(pieces: DataFrame) -> DataFrame:
     notice = """IF(parts > 1, concat('"part":{"number":', part + 1, ',"of":', parts, '}'), NULL)"""
     members = ", ".join([*map(_json_table, CREDIT_TABLES), notice])
-    return bundles.where(f"size({APPLICATIONS.name}) > 0").selectExpr(
-        CLIENT, f"concat('{{', concat_ws(',', {members}), '}}') AS document"
-    )
+    return pieces.selectExpr(CLIENT, f"concat('{{', concat_ws(',', {members}), '}}') AS document")
 
 
 def _in_parts(rows: DataFrame, rows_per_document: int) -> DataFrame:
@@ -130,13 +146,19 @@ def _json_value(column: str, kind: str) -> str:
     return f"coalesce(string({finite(column) if kind == 'double' else column}), 'null')"
 
 
-def _json_table(table: Table) -> str:
-    """``"key":{column:{label:value}}``, with labels that no other part of the client uses."""
+def _json_columns(table: Table) -> str:
+    """Each column's ``label:value`` list, with labels that no other part of the client uses."""
     label = "i" if table is APPLICATIONS else "i * parts + part"
     labels = f"""transform(rows, (cells, i) -> concat('"', {label}, '":'))"""
     values = "array_join(zip_with(labels, rows, (label, cells) -> concat(label, cells[j])), ',')"
-    openings = constants(f"{json.dumps(name)}:{{" for name in table.columns)
-    columns = f"array_join(transform({openings}, (name, j) -> concat(name, {values}, '}}')), ',')"
+    columns = f"transform(sequence(0, {len(table.columns) - 1}), j -> {values})"
     rows = f"transform(sort_array({table.name}), cells -> split(cells, {_TAB}))"
-    content = let("rows", rows, let("labels", labels, columns))
-    return f"concat({literal(json.dumps(table.bundle_key))}, ':{{', {content}, '}}')"
+    return let("rows", rows, let("labels", labels, columns))
+
+
+def _json_table(table: Table) -> str:
+    """``"key":{column:{label:value}}`` from a table's ``_json_columns``."""
+    openings = constants(f"{json.dumps(name)}:{{" for name in table.columns)
+    columns = f"zip_with({openings}, {table.name}, (name, cells) -> concat(name, cells, '}}'))"
+    key = literal(json.dumps(table.bundle_key))
+    return f"concat({key}, ':{{', array_join({columns}, ','), '}}')"

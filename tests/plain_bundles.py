@@ -20,7 +20,7 @@ _NUMBER = re.compile(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", re.ASCII)
 def load(body: str | None) -> object:
     """The parsed body with a bare NaN as ``None``, or ``None`` if it is no JSON."""
     try:
-        return json.loads(body, parse_constant={"NaN": None}.__getitem__)
+        return json.loads(body, parse_float=Decimal, parse_constant={"NaN": None}.__getitem__)
     except (TypeError, ValueError, KeyError):
         return None
 
@@ -71,7 +71,8 @@ def _fits(value: object, kind: str) -> bool:
 
 def _typed(value: object, kind: str) -> object:
     if kind == "string":
-        return value if isinstance(value, str | None) else json.dumps(value, separators=(",", ":"))
+        compact = json.dumps(value, separators=(",", ":"), default=float)
+        return value if isinstance(value, str | None) else compact
     parsed = number(value)
     return None if parsed is None else int(parsed) if kind == "bigint" else float(parsed)
 
@@ -93,6 +94,10 @@ def awkward_bodies() -> list[str | None]:
     texts += [
         plain.replace('"0": 1', cell) for cell in ("'0': 1", '"0": 01', '"0": 1,', '"0": -NaN')
     ]
+    fragile = ("3.0000000000000001", "1e-400", "1e400", f"{2**63 - 1}.0", f"{2**53 + 1}.0", "-1E2")
+    for column in ("CNT_CHILDREN", "AMT_CREDIT"):
+        pattern = json.dumps(bundle(application_train={column: {"0": "?"}}) | {"note": ": 1e1,"})
+        texts += [pattern.replace(gap, number) for number in fragile for gap in ("?", '"?"')]
     applications = [
         {"SK_ID_CURR": cells}
         for cells in ({}, {"0": None, "1": 2}, {"0": NAN}, {"9": 5, "1": None, "0": 6}, {"0": "7"})
