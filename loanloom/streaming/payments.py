@@ -25,7 +25,9 @@ def update_payment_features(
     def commit(changed: DataFrame, batch_id: int) -> None:
         store.upsert(batch_id, PAYMENT_FEATURES, changed, [CLIENT])
 
-    return start(_running_features(payments), store, commit, "update", interval)
+    features = _running_features(payments)
+    store.declare({PAYMENT_FEATURES: features.schema})
+    return start(features, store, commit, "update", interval)
 
 
 def current_payment_features(store: BatchedTables) -> DataFrame:

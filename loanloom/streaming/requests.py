@@ -12,13 +12,20 @@ from loanloom.functions.sql import array, constants, literal
 from loanloom.operators.aggregates import aggregate
 from loanloom.operators.joins import union_all
 from loanloom.schemas import APPLICATIONS, CREDIT_TABLES, LABEL, REQUEST
+from loanloom.sizing import local_table
 from loanloom.sources.batches import BatchedTables
-from loanloom.sources.bundle_reader import invalid_requests, parse_requests, typed_tables
+from loanloom.sources.bundle_reader import (
+    invalid_requests,
+    parse_requests,
+    partial_requests,
+    typed_tables,
+)
 from loanloom.storage import scratch_folder, scratch_space, write_table
-from loanloom.streaming.runner import first_occurrences, start
+from loanloom.streaming.runner import start
 
 RESPONSES = "responses"
 INVALID = "invalid_requests"
+PARTIAL = "partial_requests"
 
 
 def score_requests(
@@ -65,7 +72,11 @@ def _process(
     derive: Callable[[DataFrame], Mapping[str, DataFrame]],
     interval: str | None,
 ) -> StreamingQuery:
-    """Parse each new request once; store what ``derive`` makes of it, and the invalid ones."""
+    """Parse each new request once; store what ``derive`` makes of it, and what is amiss."""
+
+    def tables_of(parsed: DataFrame) -> dict[str, DataFrame]:
+        amiss = {INVALID: invalid_requests(parsed), PARTIAL: partial_requests(parsed)}
+        return {**derive(parsed), **amiss}
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         with scratch_space(store.spark):
@@ -73,7 +84,10 @@ def _process(
             schema = write_table(parse_requests(batch), path, dictionary=False).schema
             # The stream's own session runs without adaptive execution; the caller's has it.
             parsed = store.spark.read.schema(schema).parquet(path)
-            store.append(batch_id, {**derive(parsed), INVALID: invalid_requests(parsed)})
+            store.append(batch_id, tables_of(parsed))
 
-    first_deliveries = first_occurrences(requests.select(REQUEST, "body"), [REQUEST])
+    first_deliveries = requests.select(REQUEST, "body").dropDuplicates([REQUEST])
+    if store.next_batch == 0:
+        nothing = local_table(store.spark, [], parse_requests(first_deliveries).schema)
+        store.declare({name: df.schema for name, df in tables_of(nothing).items()})
     return start(first_deliveries, store, commit, interval=interval)

@@ -9,9 +9,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from loanloom.session import defaults
 from loanloom.sources.batches import BatchedTables
 
 FILES_PER_BATCH = 1000
+# No key is ever too old to come again, so state only grows. RocksDB keeps it off the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+}
 
 
 def read_arrivals(
@@ -24,7 +33,7 @@ def read_arrivals(
 
 
 def first_occurrences(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Let each key through once. No repeat is too late, so the state keeps every key."""
+    """``dropDuplicates`` for narrow rows of which one key may make up a large part."""
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -60,4 +69,5 @@ def start(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(**trigger)
-    return writer.option("checkpointLocation", f"{store.folder}/_checkpoint").start()
+    with defaults(stream.sparkSession, STATE_ON_DISK):
+        return writer.option("checkpointLocation", f"{store.folder}/_checkpoint").start()

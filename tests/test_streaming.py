@@ -39,6 +39,7 @@ def test_payment_features_stay_exact_across_stops(spark, hostile, tmp_path, stop
 
     deliver(0)
     assert rows(follow(), "sum(INSTAL_COUNT)") == [(len(payments[0::3]),)]
+    assert list(tmp_path.glob("out/_checkpoint/state/**/*.changelog"))
     deliver(1)
     deliver(2)
     stop_next_batch()
@@ -86,3 +87,14 @@ def test_streamed_scores_equal_batch_scores(spark, sent, model_dir, tmp_path):
     assert_close(
         rows(answers), rows(bundles.score_bundles(spark, str(tmp_path), model_dir=model_dir))
     )
+
+
+def test_an_empty_folder_gives_empty_tables(spark, model_dir, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    inbox = str(tmp_path / "inbox")
+    results = {
+        "INSTAL_COUNT": arrivals.follow_payments(spark, inbox, f"{tmp_path}/features"),
+        "missing_cells": arrivals.land_arriving_requests(spark, inbox, f"{tmp_path}/landed"),
+        "SCORE": arrivals.score_arriving_requests(spark, inbox, f"{tmp_path}/scored", model_dir),
+    }
+    assert all(rows(table, column) == [] for column, table in results.items())
