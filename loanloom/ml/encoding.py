@@ -15,13 +15,18 @@ from pyspark.sql import DataFrame
 from loanloom.functions.sql import is_in, literal, quote
 from loanloom.ml.base import Fitted, Learner
 from loanloom.operators.aggregates import aggregate
-from loanloom.operators.columns import categorical_columns, distinct_names, require_columns
+from loanloom.operators.columns import (
+    categorical_columns,
+    distinct_names,
+    require_columns,
+    with_names,
+)
 from loanloom.operators.joins import balanced_join, lookup_join, measured
 from loanloom.operators.profile import Tables, category_counts, distinct_values
 from loanloom.sizing import collect_bounded
 
 MISSING_CLASS = "na"
-# Each class becomes a column, so a vocabulary past this size means that free text is being coded.
+# Bounds only the tables in which each class is a column. Listed features have no such limit.
 MAX_CLASSES = 20_000
 
 Classes = dict[str, list[str | None]]
@@ -29,29 +34,36 @@ Classes = dict[str, list[str | None]]
 _COLUMN = ["table_name", "column_name"]
 
 
-def learn_classes(tables: Tables, missing_is_class_in: Collection[str] = ()) -> dict[str, Classes]:
-    """The ordered classes of every text and boolean column of several tables, in one job."""
+def learn_classes(
+    tables: Tables, missing_is_class_in: Collection[str] = (), binary_only: bool = False
+) -> dict[str, Classes]:
+    """The ordered classes of every text and boolean column of several tables, in one job.
+
+    With ``binary_only``, columns that have not just two are left out, however many they have.
+    """
     texts = _texts(tables)
     classes: dict[str, Classes] = {name: {c: [] for c in df.columns} for name, df in texts.items()}
     if any(classes.values()):
         values = _only_classes(category_counts(texts), missing_is_class_in).drop("row_count")
+        if binary_only:
+            values, classes = _of_two_class_columns(measured(values)), {name: {} for name in texts}
         found = collect_bounded(values, "classes", MAX_CLASSES)
         for table, column, value in sorted(found, key=lambda row: (row[2] is None, row[2] or "")):
-            classes[table][column].append(value)
+            classes[table].setdefault(column, []).append(value)
     return classes
 
 
 @dataclass
 class CategoryEncoder(Learner):
-    """Learns the classes of a table's text and boolean columns."""
+    """Learns the classes of a table's text and boolean columns, or of those with just two."""
 
     missing_is_class: bool = False
+    binary_only: bool = False
 
     def _fit(self, dataset: DataFrame) -> CategoryCodes:
         tables = {"table": dataset}
-        return CategoryCodes(
-            learn_classes(tables, tables if self.missing_is_class else ())["table"]
-        )
+        with_missing = tables if self.missing_is_class else ()
+        return CategoryCodes(learn_classes(tables, with_missing, self.binary_only)["table"])
 
 
 @dataclass
@@ -109,12 +121,13 @@ class CategoryCodes(Fitted):
         added = [name for c in dataset.columns if c in replaced for name in self.coded(c)]
         # Existing columns keep their names; only an indicator can be renamed to avoid a clash.
         new_names = iter(distinct_names([*kept, *added])[len(kept) :])
-        names, expressions = [], []
+        names, usable, expressions = [], [], []
         for column in dataset.columns:
-            for sql in self.coded(column).values() if column in self.classes else [quote(column)]:
-                names.append(next(new_names) if column in replaced else column)
-                expressions.append(sql)
-        return dataset.selectExpr(*expressions).toDF(*names)
+            coded = self.coded(column) if column in self.classes else {column: quote(column)}
+            names.extend(coded)
+            usable.extend(next(new_names) if column in replaced else name for name in coded)
+            expressions.extend(coded.values())
+        return with_names(dataset.selectExpr(*expressions), names, usable)
 
 
 def indicator_name(column: str, value: str | None) -> str:
@@ -122,6 +135,29 @@ def indicator_name(column: str, value: str | None) -> str:
     return f"{column}_{MISSING_CLASS if value is None else value}"
 
 
+def text_cells(df: DataFrame, columns: Collection[str], key: str) -> DataFrame:
+    """One row of (key, column_name, category) for each row and named column."""
+    pairs = ", ".join(f"{literal(column)}, {_text(column)}" for column in columns)
+    return df.selectExpr(quote(key), f"stack({len(columns)}, {pairs}) AS (column_name, category)")
+
+
+def listed_indicators(df: DataFrame, train: DataFrame, key: str) -> DataFrame:
+    """Each row's one-hot indicators as (key, feature, feature_value), for any number of classes.
+
+    The classes are the values in ``train`` of the text columns that have not just two.
+    """
+    columns = categorical_columns(df)
+    seen = measured(text_cells(train, columns, key).drop(key).dropna().distinct())
+    binary = seen.groupBy("column_name").count().where("count = 2")
+    classes = lookup_join(seen, binary, ["column_name"], "left_anti")
+    cells = text_cells(df, columns, key).withColumnRenamed("category", "value")
+    return lookup_join(cells, classes, ["column_name"]).selectExpr(
+        quote(key),
+        "concat(column_name, '_', category) AS feature",
+        "double(value <=> category) AS feature_value",
+    )
+
+
 def vocabulary(tables: Tables, missing_is_class_in: Collection[str] = ()) -> DataFrame:
     """The classes as a table of any size: class_no, category, kind of coding and encoded_name."""
     classes = measured(_only_classes(distinct_values(_texts(tables)), missing_is_class_in))
@@ -160,5 +196,10 @@ def _only_classes(values: DataFrame, missing_is_class_in: Collection[str]) -> Da
     return values.where(f"category IS NOT NULL OR {is_in('table_name', missing_is_class_in)}")
 
 
+def _of_two_class_columns(values: DataFrame) -> DataFrame:
+    binary = values.groupBy(*_COLUMN).count().where("count = 2")
+    return lookup_join(values, binary, _COLUMN, "left_semi")
+
+
 def _text(column: str) -> str:
     return f"string({quote(column)})"

@@ -68,14 +68,19 @@ def indicator_statistics(
     All of them follow from two counts, which is far less to shuffle than a state for each.
     """
     return {
-        f"{prefix}{name}_{function.upper()}": _FROM_COUNTS[function].format(
-            ones=f"coalesce(sum({value}), 0)", known=f"count({value})"
+        f"{prefix}{name}_{function.upper()}": from_counts(
+            function, f"coalesce(sum({value}), 0)", f"count({value})"
         )
         for name, value in indicators.items()
         for function in functions
     }
 
 
+def from_counts(function: str, ones: str, known: str) -> str:
+    """A statistic of a 0/1 value, given how often it is set and how often it is known."""
+    return _FROM_COUNTS[function].format(ones=f"double({ones})", known=known)
+
+
 def aggregate(df: DataFrame, keys: Sequence[str], aggregates: Mapping[str, str]) -> DataFrame:
     """One row per key, with a column per aggregate."""
     return df.groupBy(*map(quote, keys)).agg(*map(F.expr, named(aggregates)))

@@ -2,24 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanloom.credit import recipe
-from loanloom.credit.builder import (
-    MAX_MISSING_RATE,
-    FeatureBuilder,
-    as_codes,
-    fit_on_train,
-    learn_credit_classes,
-)
+from loanloom.credit import recipe, shares
+from loanloom.credit.builder import MAX_MISSING_RATE, FeatureBuilder, fit_on_train
 from loanloom.credit.tables import IS_TRAIN, SPLIT
 from loanloom.functions.numeric import finite
-from loanloom.functions.sql import constants, literal, named
+from loanloom.functions.sql import literal, named
 from loanloom.ml.preparation import VectorPreparer
 from loanloom.operators.aggregates import aggregate, roll_up, statistics
-from loanloom.operators.columns import FEATURES, clear_non_finite, feature_cells, melt, pack, unpack
+from loanloom.operators.columns import FEATURES, clear_non_finite, melt, pack, unpack
 from loanloom.operators.joins import union_all
 from loanloom.plans.folders import output_folder, read_applications, read_split_tables
 from loanloom.schemas import (
@@ -34,13 +28,15 @@ from loanloom.schemas import (
     PREVIOUS,
 )
 from loanloom.sources.tables import read_credit_table, read_credit_tables
-from loanloom.storage import write_table
+from loanloom.storage import tidy, write_table
 
 
+@tidy
 def feature_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Roll the six histories up into one feature row per application.
 
-    Saves the learned classes as ``builder`` and every feature, by name, as ``features.parquet``.
+    Saves the learned classes as ``builder`` and every feature as a column of ``features.parquet``,
+    where ``exact_column`` finds even those whose names differ only in case.
     Returns the 312 features that need no classes as one array, in code-point order of their names.
     """
     tables, folder = read_credit_tables(spark, data_dir), output_folder(spark, data_dir, output_dir)
@@ -51,6 +47,7 @@ def feature_matrix(spark: SparkSession, data_dir: str, output_dir: str | None =
     return pack(written, FeatureBuilder.engineered().names, keep=[CLIENT, LABEL])
 
 
+@tidy
 def train_test_feature_tables(
     spark: SparkSession,
     data_dir: str,
@@ -61,19 +58,14 @@ def train_test_feature_tables(
 
     Returns each split's row count, missing count and mean of every kept feature.
     """
-    builder, matrix = fit_on_train(read_split_tables(spark, data_dir), max_missing_rate)
+    builder, matrix, summary = fit_on_train(read_split_tables(spark, data_dir), max_missing_rate)
     folder, names = output_folder(spark, data_dir, output_dir), builder.names
     builder.save(f"{folder}/builder")
     write_table(unpack(matrix, names), f"{folder}/features.parquet", SPLIT, dictionary=False)
-    summary = {
-        "row_count": "count(1)",
-        "missing_count": "count_if(value IS NULL)",
-        "mean_value": "avg(value)",
-    }
-    described = aggregate(feature_cells(matrix, [SPLIT]), [SPLIT, "position"], summary)
-    return described.selectExpr(SPLIT, f"{constants(names)}[position] AS feature", *summary)
+    return summary
 
 
+@tidy
 def model_input_matrix(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -81,7 +73,7 @@ def model_input_matrix(
 
     Saves the ``builder`` and, as ``preparation``, each feature's median, mean and deviation.
     """
-    builder, matrix = fit_on_train(read_split_tables(spark, data_dir))
+    builder, matrix, _ = fit_on_train(read_split_tables(spark, data_dir))
     preparation = VectorPreparer(builder.names).fit(matrix.where(IS_TRAIN))
     folder = output_folder(spark, data_dir, output_dir)
     builder.save(f"{folder}/builder")
@@ -108,12 +100,12 @@ def payment_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     return payments.selectExpr(LOAN, CLIENT, "NUM_INSTALMENT_NUMBER", *named(measures))
 
 
+@tidy
 def bureau_balance_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each bureau credit's month range, number of reports and share of each status."""
-    tables = read_credit_tables(spark, data_dir, [BUREAU_MONTHS])
-    block = recipe.MONTHLY_REPORTS
-    aggregates = block.aggregates(as_codes(learn_credit_classes(tables)))
-    return _listed(block.prepare(tables[BUREAU_MONTHS.name]), CREDIT, aggregates)
+    reports, block = read_credit_table(spark, data_dir, BUREAU_MONTHS), recipe.MONTHLY_REPORTS
+    months = _listed(block.prepare(reports), CREDIT, block.numeric_aggregates())
+    return months.union(shares.class_shares(block, reports, CREDIT))
 
 
 def bureau_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,12 +114,11 @@ def bureau_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return _by_segment(recipe.OTHER_CREDITS, recipe.with_monthly_reports(bureau, reports, {}))
 
 
+@tidy
 def bureau_status_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll monthly statuses up from months to credits to clients; each credit weighs the same."""
     bureau, reports = read_credit_tables(spark, data_dir, [BUREAU, BUREAU_MONTHS]).values()
-    codes = as_codes(learn_credit_classes({BUREAU_MONTHS.name: reports}))
-    credits = recipe.with_monthly_reports(bureau, reports, codes)
-    return _listed(credits, CLIENT, recipe.OTHER_CREDITS.class_aggregates(codes))
+    return shares.status_shares(bureau, reports)
 
 
 def previous_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,15 +142,20 @@ def card_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return _listed(cards, CLIENT, recipe.CARDS.numeric_aggregates())
 
 
+@tidy
 def card_status_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the five card statistics of each status indicator, per client."""
-    return _class_features(spark, data_dir, [recipe.CARDS])
+    return shares.card_status_statistics(read_credit_table(spark, data_dir, CARD_MONTHS))
 
 
+@tidy
 def history_category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the share of each client's credits, applications and loan months in every class."""
     blocks = [recipe.OTHER_CREDITS, recipe.EARLIER_APPLICATIONS, recipe.SHOP_AND_CASH_LOANS]
-    return _class_features(spark, data_dir, blocks)
+    return union_all(
+        shares.class_shares(block, read_credit_table(spark, data_dir, block.table))
+        for block in blocks
+    )
 
 
 def _per_client(spark: SparkSession, data_dir: str, block: recipe.Block) -> DataFrame:
@@ -171,17 +167,6 @@ def _listed(rows: DataFrame, key: str, aggregates: Mapping[str, str]) -> DataFra
     return melt(roll_up(rows, [key], aggregates), list(aggregates))
 
 
-def _class_features(
-    spark: SparkSession, data_dir: str, blocks: Sequence[recipe.Block]
-) -> DataFrame:
-    tables = read_credit_tables(spark, data_dir, [block.table for block in blocks])
-    codes = as_codes(learn_credit_classes(tables))
-    return union_all(
-        _listed(block.prepare(tables[block.table.name]), CLIENT, block.class_aggregates(codes))
-        for block in blocks
-    )
-
-
 def _by_segment(block: recipe.Block, history: DataFrame) -> DataFrame:
     """One row per client and prefix, with a column per statistic, from a single aggregation."""
     names = list(statistics(block.spec))

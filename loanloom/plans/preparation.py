@@ -6,18 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.credit.tables import training_rows, with_known_gender
 from loanloom.functions.sql import array, constants
-from loanloom.ml.encoding import CategoryCodes, CategoryEncoder, vocabulary
+from loanloom.ml.encoding import CategoryCodes, CategoryEncoder, listed_indicators, vocabulary
 from loanloom.ml.preparation import Imputer, LogScale, SparseColumnFinder, Standardizer
-from loanloom.operators.columns import FEATURES, melt, pack
+from loanloom.operators.columns import FEATURES, pack
 from loanloom.plans.folders import output_folder, read_applications
 from loanloom.schemas import APPLICATIONS, BUREAU, CLIENT, CREDIT, HISTORIES, LABEL
 from loanloom.sizing import local_table
 from loanloom.sources.tables import read_credit_table, read_credit_tables
-from loanloom.storage import write_table
+from loanloom.storage import tidy, write_table
 
 ATTRIBUTES = [column for column in APPLICATIONS.columns if column not in (CLIENT, LABEL)]
 
 
+@tidy
 def category_vocabulary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -26,12 +27,14 @@ def category_vocabulary(
     return write_table(known, f"{output_folder(spark, data_dir, output_dir)}/vocabulary.parquet")
 
 
+@tidy
 def binary_encode(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List the 0/1 code of every two-class text column, marking values unseen in training.
 
-    With ``output_dir``, the whole coded table is written as ``encoded.parquet``.
+    With ``output_dir``, ``encoded.parquet`` is the table with each code in place of its column.
     """
-    applications, codes = _encode(spark, data_dir, output_dir)
+    applications = read_applications(spark, data_dir)
+    codes = _encode(applications, CategoryEncoder(binary_only=True), output_dir)
     columns = codes.binary_columns
     coded = applications.selectExpr(
         CLIENT,
@@ -42,17 +45,19 @@ def binary_encode(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return coded.selectExpr(CLIENT, "inline(arrays_zip(column_name, code, unseen))")
 
 
+@tidy
 def one_hot_encode(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List an indicator per training class of every text column that has not just two.
 
-    With ``output_dir``, the whole coded table is written as ``encoded.parquet``.
+    With ``output_dir``, the whole coded table is also written, wide, as ``encoded.parquet``.
     """
-    applications, codes = _encode(spark, data_dir, output_dir)
-    indicators = codes.indicators()
-    packed = f"CAST({array(indicators.values())} AS array<double>) AS {FEATURES}"
-    return melt(applications.selectExpr(CLIENT, packed), list(indicators))
+    applications = read_applications(spark, data_dir)
+    if output_dir:
+        _encode(applications, CategoryEncoder(), output_dir)
+    return listed_indicators(applications, training_rows(with_known_gender(applications)), CLIENT)
 
 
+@tidy
 def impute_missing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fill gaps with training medians and most frequent classes, saved as ``fill_values``.
 
@@ -101,14 +106,13 @@ def log_transform(spark: SparkSession, data_dir: str, floor: float = 0.01) -> Da
 
 
 def _encode(
-    spark: SparkSession, data_dir: str, output_dir: str | None
-) -> tuple[DataFrame, CategoryCodes]:
-    applications = read_applications(spark, data_dir)
-    codes = CategoryEncoder().fit(training_rows(with_known_gender(applications)))
+    applications: DataFrame, encoder: CategoryEncoder, output_dir: str | None
+) -> CategoryCodes:
+    codes = encoder.fit(training_rows(with_known_gender(applications)))
     if output_dir:
         codes.save(f"{output_dir}/codes")
         write_table(codes.transform(applications), f"{output_dir}/encoded.parquet")
-    return applications, codes
+    return codes
 
 
 def _offered(table: DataFrame, output_dir: str | None, name: str) -> DataFrame:

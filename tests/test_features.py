@@ -7,11 +7,18 @@ import pytest
 
 from loanloom.credit.builder import FeatureBuilder, fit_on_train
 from loanloom.credit.tables import cascade, pad_history
-from loanloom.operators.columns import distinct_names
+from loanloom.operators.columns import distinct_names, exact_column, exact_names
 from loanloom.plans import features, features_sql
 from loanloom.plans.folders import read_split_tables
 from loanloom.sources.tables import read_credit_tables
-from tests.support import assert_same_rows, plan_of, read_rows, sql_result, write_credit_tables
+from tests.support import (
+    assert_same_rows,
+    plan_of,
+    read_rows,
+    rows,
+    sql_result,
+    write_credit_tables,
+)
 
 
 def client(key: int, **values) -> dict:
@@ -94,6 +101,15 @@ def test_columns_of_two_classes_get_no_shares(spark, tmp_path, job, sql, second)
     assert_same_rows(job(spark, folder).toArrow(), sql_result(sql, folder))
 
 
+def test_listed_shares_allow_any_number_of_classes(spark, tmp_path):
+    credits = [client(1 + n % 2, SK_ID_BUREAU=n, CREDIT_TYPE=f"type {n}") for n in range(25_000)]
+    shares = features.history_category_shares(spark, write_credit_tables(tmp_path, bureau=credits))
+    of_types = shares.where("startswith(feature, 'BURO_CREDIT_TYPE')")
+    assert rows(of_types.groupBy("SK_ID_CURR", "feature_value").count()) == [
+        (key, share, 12_500) for key in (1, 2) for share in (0, 1 / 12_500)
+    ]
+
+
 def test_test_rows_teach_the_builder_nothing(spark, tmp_path):
     folder = write_credit_tables(
         tmp_path,
@@ -108,7 +124,7 @@ def test_test_rows_teach_the_builder_nothing(spark, tmp_path):
         ],
     )
     tables = read_split_tables(spark, folder)
-    builder, matrix = fit_on_train(tables)
+    builder, matrix, _ = fit_on_train(tables)
     assert features_by_name(builder, matrix)[5] == {
         "FLAG_OWN_CAR": 0,
         "OCCUPATION_TYPE_Cook": 0,
@@ -132,6 +148,11 @@ def test_the_written_table_has_every_feature_under_its_own_name(spark, hostile,
     for key, values in features_by_name(engineered, returned).items():
         assert list(written[key]) == ["SK_ID_CURR", "TARGET", *distinct_names(builder.names)]
         assert values.items() <= written[key].items()
+    stored = spark.read.parquet(str(tmp_path / "features.parquet"))
+    assert exact_names(stored)[2:] == builder.names
+    for name, spelled in zip(builder.names, stored.columns[2:]):
+        if spelled != name:
+            assert stored.select(exact_column(stored, name)).columns == [spelled]
 
 
 def test_train_and_test_tables_share_their_columns(spark, tiny, tmp_path):

@@ -16,6 +16,7 @@ from loanloom.ml.preparation import (
     Standardizer,
     VectorPreparer,
 )
+from loanloom.operators.columns import exact_names
 from loanloom.plans import features_sql, modelling, preparation
 from loanloom.sizing import local_table
 from tests.support import (
@@ -27,6 +28,7 @@ from tests.support import (
     sql_result,
     standardized,
     standardized_applications,
+    write_credit_tables,
 )
 
 
@@ -62,6 +64,7 @@ def test_an_indicator_never_takes_an_existing_name(spark):
     coded = CategoryEncoder().fit(table).transform(table)
     assert coded.columns == ["c_X~2", "c_a.b", "c_x~3", "c_x"]
     assert rows(coded, "c_x", "`c_x~3`") == [(7, 1), (8, 0), (9, 0)]
+    assert exact_names(coded) == ["c_X", "c_a.b", "c_x", "c_x"]
 
 
 def test_a_vocabulary_has_no_size_limit_and_restores_the_codes(spark):
@@ -75,6 +78,19 @@ def test_a_vocabulary_has_no_size_limit_and_restores_the_codes(spark):
         CategoryEncoder().fit(many)
 
 
+def test_listed_codes_allow_any_number_of_classes(spark, tmp_path):
+    applications = [
+        {"SK_ID_CURR": 5 * n + 1, "ORGANIZATION_TYPE": f"firm {n}", "FLAG_OWN_CAR": "NY"[n % 2]}
+        for n in range(25_000)
+    ]
+    folder = write_credit_tables(tmp_path, application_train=applications)
+    binary = preparation.binary_encode(spark, folder, str(tmp_path / "out"))
+    assert rows(binary.groupBy("column_name").sum("code")) == [("FLAG_OWN_CAR", 12_500)]
+    indicators = preparation.one_hot_encode(spark, folder).where("SK_ID_CURR = 6")
+    assert indicators.count() == 25_000
+    assert rows(indicators.where("feature_value = 1")) == [(6, "ORGANIZATION_TYPE_firm 1", 1)]
+
+
 def test_gaps_get_the_exact_median_or_the_first_most_frequent_class(spark):
     cells = [(1, "b", True), (2, "a", True), (3, "b", False), (10, "a", None), (None, None, None)]
     table = local_table(spark, cells, "x int, t string, b boolean")
