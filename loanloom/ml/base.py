@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import dataclasses
+import importlib
 from typing import Any, ClassVar
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.util import MLReadable, MLReader, MLWritable, MLWriter
+from pyspark.ml.wrapper import JavaModel
 
 from loanloom.storage import read_json, write_json
 
@@ -19,7 +21,7 @@ def _class_name(kind: type) -> str:
 
 
 class Stored(MLWritable, MLReadable):
-    """Gives a dataclass of JSON values and other ``Stored`` objects ``save`` and ``load``."""
+    """Gives ``save`` and ``load`` to a dataclass of JSON values, MLlib models and its like."""
 
     _kinds: ClassVar[dict[str, type[Stored]]] = {}
 
@@ -59,7 +61,7 @@ class _Writer(MLWriter):
         self._instance = instance
 
     def saveImpl(self, path: str) -> None:
-        write_json(self.sparkSession, f"{path}/{_METADATA}", _to_document(self._instance))
+        write_json(self.sparkSession, f"{path}/{_METADATA}", _store(self._instance, path))
 
 
 class _Reader(MLReader):
@@ -68,7 +70,7 @@ class _Reader(MLReader):
         self._kind = kind
 
     def load(self, path: str) -> Stored:
-        instance = _from_document(read_json(self.sparkSession, f"{path}/{_METADATA}"))
+        instance = _restore(read_json(self.sparkSession, f"{path}/{_METADATA}"), path)
         if not isinstance(instance, self._kind):
             raise TypeError(
                 f"{path} holds a {type(instance).__name__}, not a {self._kind.__name__}"
@@ -76,13 +78,24 @@ class _Reader(MLReader):
         return instance
 
 
-def _to_document(instance: Stored) -> dict:
+def _store(instance: Stored | JavaModel, path: str) -> dict:
+    """Describe an object as JSON. MLlib models save themselves, in folders named by their field."""
+    if isinstance(instance, JavaModel):
+        instance.write().overwrite().save(path)
+        return {"mllib": _class_name(type(instance)).removeprefix("pyspark.ml.")}
     state = {field.name: getattr(instance, field.name) for field in dataclasses.fields(instance)}
-    parts = {name: _to_document(part) for name, part in state.items() if isinstance(part, Stored)}
+    parts = {
+        name: _store(part, f"{path}/{name}")
+        for name, part in state.items()
+        if isinstance(part, Stored | JavaModel)
+    }
     values = {name: value for name, value in state.items() if name not in parts}
     return {"class": _class_name(type(instance)), "values": values, "parts": parts}
 
 
-def _from_document(document: dict) -> Stored:
-    parts = {name: _from_document(part) for name, part in document["parts"].items()}
+def _restore(document: dict, path: str) -> Stored | JavaModel:
+    if "mllib" in document:
+        module, _, name = document["mllib"].rpartition(".")
+        return getattr(importlib.import_module(f"pyspark.ml.{module}"), name).load(path)
+    parts = {name: _restore(part, f"{path}/{name}") for name, part in document["parts"].items()}
     return Stored._kinds[document["class"]](**document["values"], **parts)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 CLIENT = "SK_ID_CURR"
 CREDIT = "SK_ID_BUREAU"
@@ -12,6 +12,8 @@ LABEL = "TARGET"
 SCORE = "SCORE"
 AGENCY_SCORE = "EXT_SOURCE_2"
 REQUEST = "request_id"
+# The table of applications that await their score. It has no label.
+NEW_APPLICATIONS = "application_test"
 
 # The day count that stands for "no date".
 NO_DATE = 365243
@@ -53,6 +55,10 @@ class Table:
     def ddl(self) -> str:
         return ", ".join(f"{column} {kind}" for column, kind in self.types.items())
 
+    def stored_as(self, name: str) -> Table:
+        """The table of the same columns that goes by this name."""
+        return self if name == self.name else replace(self, name=name, export_name=name)
+
 
 def _bigint(names: str) -> dict[str, str]:
     return dict.fromkeys(names.split(), "bigint")
