@@ -12,17 +12,18 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanloom.credit.recipe import application_features, application_values
+from loanloom.credit.recipe import APPLICATION_RATIOS, application_features, application_values
 from loanloom.functions.numeric import finite, percentage
 from loanloom.functions.scores import predicted_at_percent
-from loanloom.functions.sql import decode, is_in, literal, named, quote
+from loanloom.functions.sql import constants, decode, is_in, literal, named, quote
 from loanloom.functions.text import parse_integer, trim_space
 from loanloom.operators.aggregates import aggregate
 from loanloom.operators.columns import keep_values, with_columns
 from loanloom.operators.joins import balanced_join, lookup_join
-from loanloom.operators.metrics import OUTCOMES
 from loanloom.schemas import CLIENT, LABEL, SCORE
+from loanloom.session import together
 from loanloom.sizing import local_table
+from loanloom.storage import materialize
 
 # The dashboard's display labels.
 ALL = "Tout"
@@ -52,6 +53,10 @@ MEASURES = (
 )
 VIEW = "view_id"
 STATUS = "NAME_CONTRACT_STATUS"
+COHORT_FROM_OUTCOMES = {
+    "cohort_count": "tn + fp + fn + tp",
+    "refused_pct": percentage("(fn + tp)", "(tn + fp + fn + tp)"),
+}
 
 _CLASS_COUNTS = {"accepted": f"count_if({LABEL} = 0)", "refused": f"count_if({LABEL} = 1)"}
 
@@ -133,76 +138,100 @@ def outcomes(applications: DataFrame, questions: DataFrame, score: str = SCORE)
     )
 
 
-def class_means(applications: DataFrame, cohorts: DataFrame) -> DataFrame:
-    """Each cohort row once per measure_name, with its accepted_mean and refused_mean."""
-    names = ", ".join(map(literal, MEASURES))
-    return _with_means(
-        applications, cohorts.selectExpr("*", f"explode(array({names})) measure_name")
+def measure_means(applications: DataFrame) -> DataFrame:
+    """The accepted_mean and refused_mean of each measure_name in each cohort that has members."""
+    classes = {"accepted": 0, "refused": 1}
+    sums = {
+        f"{name}_{function}": f"{function}(value) FILTER (WHERE {LABEL} = {label})"
+        for name, label in classes.items()
+        for function in ("sum", "count")
+    }
+    values = applications.selectExpr("*", _one_row_each(_measure_values()))
+    return _by_cohort(values, ["measure_name"], sums).selectExpr(
+        *OPTIONS,
+        "measure_name",
+        *(f"try_divide({name}_sum, {name}_count) AS {name}_mean" for name in classes),
     )
 
 
-def history_status(applications: DataFrame, previous: DataFrame, cohorts: DataFrame) -> DataFrame:
-    """Each cohort row once per status of its earlier applications, with count and share."""
-    per_client = applications.join(_status_counts(previous), CLIENT)
+def class_means(means: DataFrame, cohorts: DataFrame) -> DataFrame:
+    """Each cohort row once per measure_name, with its ``measure_means``."""
+    measures = f"explode({constants(MEASURES)}) AS measure_name"
+    return _with_means(means, cohorts.selectExpr("*", measures))
+
+
+def status_counts(previous: DataFrame) -> DataFrame:
+    """Each client's status_count of earlier applications by how they ended."""
+    decided = previous.where(f"{STATUS} IS NOT NULL")
+    return aggregate(decided, [CLIENT, STATUS], {"status_count": "count(1)"})
+
+
+def history_status(applications: DataFrame, statuses: DataFrame, cohorts: DataFrame) -> DataFrame:
+    """Each cohort row once per status in its members' ``status_counts``, with count and share."""
+    per_client = applications.join(statuses, CLIENT)
     counts = _by_cohort(per_client, [STATUS], {"status_count": "sum(status_count)"})
     share = f"status_count / sum(status_count) OVER (PARTITION BY {', '.join(OPTIONS)})"
     return lookup_join(_normalised(cohorts), with_columns(counts, {"status_share": share}), OPTIONS)
 
 
-def view_overview(applications: DataFrame, views: DataFrame, score: str = SCORE) -> DataFrame:
-    """Per view: its cohort's size, refusal rate and outcomes at its threshold, and its client."""
+def cohort_columns(applications: DataFrame, score: str = SCORE) -> DataFrame:
+    """Just the columns of the applications that the functions here read."""
+    filtered = [column for column, _ in LABELLED_OPTIONS.values()]
+    divided = [column for pair in APPLICATION_RATIOS.values() for column in pair]
+    needed = {CLIENT, "CODE_GENDER", score, *filtered, *divided, *MEASURES}
+    return applications.select(*(quote(name) for name in applications.columns if name in needed))
+
+
+def look_up(applications: DataFrame, views: DataFrame, score: str = SCORE) -> DataFrame:
+    """Each view with the application that its typed ``client_id`` names, if one is ``found``."""
+    typed = with_columns(views, {CLIENT: parse_integer(trim_space("client_id"))})
+    clients = cohort_columns(applications, score).selectExpr("*", "TRUE AS found")
+    joined = balanced_join(typed, clients, [CLIENT], "left")
+    return with_columns(joined, {CLIENT: f"IF(found, {CLIENT}, NULL)"})
+
+
+def view_overview(applications: DataFrame, looked_up: DataFrame, score: str = SCORE) -> DataFrame:
+    """Add each view's total_count, cohort_count, refused_pct and outcomes at its threshold."""
     question = [*OPTIONS, "threshold"]
-    asked = _normalised(views)
+    asked = _normalised(looked_up)
     answers = outcomes(applications, asked.select(*question).distinct(), score)
-    answered = lookup_join(_with_client(applications, asked, {}), answers, question)
-    size = f"({' + '.join(OUTCOMES)})"
-    return _with_total(answered, applications).selectExpr(
-        VIEW,
-        "total_count",
-        f"{size} AS cohort_count",
-        f"{percentage('(fn + tp)', size)} AS refused_pct",
-        *OUTCOMES,
-        f"IF(found, {CLIENT}, NULL) AS {CLIENT}",
-    )
+    answered = _with_total(lookup_join(asked, answers, question), applications)
+    return with_columns(answered, COHORT_FROM_OUTCOMES)
 
 
-def client_cards(applications: DataFrame, views: DataFrame, score: str = SCORE) -> DataFrame:
+def client_cards(looked_up: DataFrame, score: str = SCORE) -> DataFrame:
     """Per view: whether its typed id is 'found', 'blank' or 'unknown', and the client's labels."""
-    traits = {
+    prediction = decode(predicted_at_percent(quote(score), "threshold"), DECISIONS)
+    card = {
+        SCORE: finite(quote(score)),
+        "actual_decision": decode(LABEL, DECISIONS),
+        "predicted_decision": f"IF(found, {prediction}, NULL)",
         "gender": decode("CODE_GENDER", GENDERS),
         "owns_car": decode("FLAG_OWN_CAR", YES_NO),
         "owns_realty": decode("FLAG_OWN_REALTY", YES_NO),
     }
-    facts = {SCORE: finite(quote(score)), "actual_decision": decode(LABEL, DECISIONS)}
-    prediction = decode(predicted_at_percent(SCORE, "threshold"), DECISIONS)
-    return _with_client(applications, views, {**facts, **traits}).selectExpr(
-        VIEW,
-        f"""CASE
-            WHEN found THEN 'found'
-            WHEN {trim_space("client_id")} != '' THEN 'unknown'
-            ELSE 'blank'
-        END AS status""",
-        f"IF(found, {CLIENT}, NULL) AS {CLIENT}",
-        *facts,
-        f"IF(found, {prediction}, NULL) AS predicted_decision",
-        *traits,
-    )
-
-
-def client_measures(applications: DataFrame, views: DataFrame) -> DataFrame:
-    """Per view that names a client and per measure: their value beside the cohort's means."""
-    clients = _with_client(applications, views, _measure_values(), "inner")
-    own = clients.selectExpr(VIEW, *OPTIONS, CLIENT, _one_row_each(dict(zip(MEASURES, MEASURES))))
-    return _with_means(applications, own).selectExpr(
+    status = f"""CASE
+        WHEN found THEN 'found'
+        WHEN {trim_space("client_id")} != '' THEN 'unknown'
+        ELSE 'blank'
+    END AS status"""
+    return looked_up.selectExpr(VIEW, status, CLIENT, *named(card))
+
+
+def client_measures(means: DataFrame, looked_up: DataFrame) -> DataFrame:
+    """Per view that names a client and per measure: their value beside the cohort's ``means``."""
+    values = _one_row_each(_measure_values())
+    own = looked_up.where("found").selectExpr(VIEW, *OPTIONS, CLIENT, values)
+    return _with_means(means, own).selectExpr(
         VIEW, "measure_name", CLIENT, "value AS client_value", "accepted_mean", "refused_mean"
     )
 
 
-def client_history(applications: DataFrame, previous: DataFrame, views: DataFrame) -> DataFrame:
-    """Per view that names a client: their earlier applications by status, most frequent first."""
+def client_history(statuses: DataFrame, looked_up: DataFrame) -> DataFrame:
+    """Per view that names a client: their ``status_counts``, most frequent first."""
     rank = f"row_number() OVER (PARTITION BY {CLIENT} ORDER BY status_count DESC, {STATUS})"
-    ranked = with_columns(_status_counts(previous), {"rank_no": rank})
-    clients = _with_client(applications, views, {}, "inner")
+    ranked = with_columns(statuses, {"rank_no": rank})
+    clients = looked_up.where("found").select(VIEW, CLIENT)
     return balanced_join(clients, ranked, [CLIENT], "left").selectExpr(
         VIEW,
         "coalesce(rank_no, 1) AS rank_no",
@@ -212,6 +241,29 @@ def client_history(applications: DataFrame, previous: DataFrame, views: DataFram
     )
 
 
+def answer_views(
+    applications: DataFrame, previous: DataFrame, views: DataFrame, score: str = SCORE
+) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The ``view_overview``, and by name the five tables of details behind it.
+
+    What several of them need is stored first: the client lookup, the means and the status counts.
+    """
+    looked_up, means, statuses = together(
+        views.sparkSession,
+        lambda: materialize(look_up(applications, views, score)),
+        lambda: materialize(measure_means(applications)),
+        lambda: materialize(status_counts(previous)),
+    )
+    chosen = views.select(VIEW, *OPTIONS)
+    return view_overview(applications, looked_up, score), {
+        "view_means": class_means(means, chosen),
+        "view_history": history_status(applications, statuses, chosen),
+        "client_cards": client_cards(looked_up, score),
+        "client_measures": client_measures(means, looked_up),
+        "client_history": client_history(statuses, looked_up),
+    }
+
+
 def _by_cohort(applications: DataFrame, by: Sequence[str], sums: Mapping[str, str]) -> DataFrame:
     """Additive aggregates for every cohort that has applications, split further ``by`` columns."""
     own = {option: decode(*source, ALL) for option, source in LABELLED_OPTIONS.items()}
@@ -246,32 +298,5 @@ def _one_row_each(values: Mapping[str, str]) -> str:
     return f"stack({len(values)}, {pairs}) AS (measure_name, value)"
 
 
-def _with_means(applications: DataFrame, rows: DataFrame) -> DataFrame:
-    """Add accepted_mean and refused_mean to rows that have options and a measure_name."""
-    classes = {"accepted": 0, "refused": 1}
-    sums = {
-        f"{name}_{function}": f"{function}(value) FILTER (WHERE {LABEL} = {label})"
-        for name, label in classes.items()
-        for function in ("sum", "count")
-    }
-    values = applications.selectExpr("*", _one_row_each(_measure_values()))
-    means = _by_cohort(values, ["measure_name"], sums).selectExpr(
-        *OPTIONS,
-        "measure_name",
-        *(f"try_divide({name}_sum, {name}_count) AS {name}_mean" for name in classes),
-    )
+def _with_means(means: DataFrame, rows: DataFrame) -> DataFrame:
     return lookup_join(_normalised(rows), means, [*OPTIONS, "measure_name"], "left")
-
-
-def _status_counts(previous: DataFrame) -> DataFrame:
-    decided = previous.where(f"{STATUS} IS NOT NULL")
-    return aggregate(decided, [CLIENT, STATUS], {"status_count": "count(1)"})
-
-
-def _with_client(
-    applications: DataFrame, views: DataFrame, columns: Mapping[str, str], how: str = "left"
-) -> DataFrame:
-    """Look each view's typed ``client_id`` up; ``found`` is true where it names an application."""
-    typed = with_columns(views, {CLIENT: parse_integer(trim_space("client_id"))})
-    clients = applications.selectExpr(CLIENT, "TRUE AS found", *named(columns))
-    return balanced_join(typed, clients, [CLIENT], how)

@@ -9,17 +9,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.credit import cohorts
-from loanloom.credit.publishing import export_dashboard
+from loanloom.credit.publishing import export_dashboard, is_published, train_and_publish
 from loanloom.credit.tables import with_known_gender
+from loanloom.functions.scores import f_beta
 from loanloom.functions.sql import quote
+from loanloom.ml.boosting import Boosting
 from loanloom.operators.columns import with_columns
+from loanloom.operators.metrics import OUTCOMES, threshold_sweep
 from loanloom.operators.profile import column_profile
 from loanloom.plans.folders import output_folder, read_applications
 from loanloom.schemas import AGENCY_SCORE, APPLICATIONS, CLIENT, LABEL, PREVIOUS, SCORE
 from loanloom.sources.tables import read_credit_table, read_credit_tables, read_table
-from loanloom.storage import write_tables
+from loanloom.storage import materialize, tidy, write_tables
 
+_COHORT_NUMBERS = (*cohorts.COHORT_FROM_OUTCOMES, *OUTCOMES)
 
+
+@tidy
 def dashboard_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, score: str = AGENCY_SCORE
 ) -> DataFrame:
@@ -30,6 +36,7 @@ def dashboard_export(
     return column_profile(exports).drop("data_type").withColumnRenamed("table_name", "export_name")
 
 
+@tidy
 def dashboard_report(
     spark: SparkSession,
     data_dir: str,
@@ -45,16 +52,48 @@ def dashboard_report(
     applications = read_applications(spark, data_dir, score)
     previous = read_credit_table(spark, data_dir, PREVIOUS)
     views = _views(spark, views_dir or data_dir)
-    chosen = views.selectExpr(cohorts.VIEW, *cohorts.OPTIONS)
-    details = {
-        "view_means": cohorts.class_means(applications, chosen),
-        "view_history": cohorts.history_status(applications, previous, chosen),
-        "client_cards": cohorts.client_cards(applications, views, score),
-        "client_measures": cohorts.client_measures(applications, views),
-        "client_history": cohorts.client_history(applications, previous, views),
-    }
+    overview, details = cohorts.answer_views(applications, previous, views, score)
     write_tables(details, output_folder(spark, data_dir, output_dir))
-    return cohorts.view_overview(applications, views, score)
+    return overview.select(cohorts.VIEW, "total_count", *_COHORT_NUMBERS, CLIENT)
+
+
+@tidy
+def report_on_run(
+    spark: SparkSession, data_dir: str, run_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Answer the views and sweep the threshold with the scores that a training run exported.
+
+    Nothing is fitted or scored. Writes the details of ``dashboard_report`` and the whole sweep.
+    """
+    if not is_published(spark, run_dir):
+        raise FileNotFoundError(f"{run_dir} holds no finished training run")
+    export = f"{run_dir}/dashboard"
+    applications = materialize(cohorts.cohort_columns(read_applications(spark, export, SCORE)))
+    previous = read_credit_table(spark, export, PREVIOUS)
+    overview, details = cohorts.answer_views(applications, previous, _views(spark, data_dir))
+    details["threshold_sweep"] = threshold_sweep(applications, LABEL, SCORE)
+    sweep = write_tables(details, output_folder(spark, data_dir, output_dir))["threshold_sweep"]
+    numbers = ["double(threshold) AS threshold", *_COHORT_NUMBERS, f"{f_beta(9)} AS f9"]
+    of_views = overview.selectExpr(
+        "'view' AS section", f"{cohorts.VIEW} AS item_no", *numbers, CLIENT, SCORE
+    )
+    of_steps = with_columns(sweep, cohorts.COHORT_FROM_OUTCOMES).selectExpr(
+        "'sweep' AS section", "bigint(step_no) AS item_no", *numbers
+    )
+    return of_views.unionByName(of_steps, allowMissingColumns=True)
+
+
+@tidy
+def published_run_report(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Boosting = Boosting(),
+) -> DataFrame:
+    """Publish a training run with given settings as ``run``, then report on its own scores."""
+    folder = output_folder(spark, data_dir, output_dir)
+    train_and_publish(read_credit_tables(spark, data_dir), f"{folder}/run", None, settings)
+    return report_on_run(spark, data_dir, f"{folder}/run", folder)
 
 
 def threshold_decision(
@@ -77,6 +116,7 @@ def cohort_members(
     return chosen.selectExpr(CLIENT, LABEL, "CODE_GENDER", "FLAG_OWN_CAR", "FLAG_OWN_REALTY")
 
 
+@tidy
 def cohort_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the size and refusal rate of every cohort that the filters can form."""
     return cohorts.sizes(read_applications(spark, data_dir), cohorts.all_cohorts(spark))
@@ -89,32 +129,43 @@ def cohort_confusion(spark: SparkSession, data_dir: str, score: str = AGENCY_SCO
     return with_columns(answers, {"threshold": "int(threshold)"})
 
 
+@tidy
 def cohort_class_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare mean amounts and ratios of accepted and refused applications in every cohort."""
-    return cohorts.class_means(read_applications(spark, data_dir), cohorts.all_cohorts(spark))
+    means = cohorts.measure_means(read_applications(spark, data_dir))
+    return cohorts.class_means(means, cohorts.all_cohorts(spark))
 
 
+@tidy
 def cohort_history_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the earlier applications of every cohort ended."""
     applications, previous = read_credit_tables(spark, data_dir, [APPLICATIONS, PREVIOUS]).values()
-    return cohorts.history_status(applications, previous, cohorts.all_cohorts(spark))
+    statuses = cohorts.status_counts(previous)
+    return cohorts.history_status(applications, statuses, cohorts.all_cohorts(spark))
 
 
+@tidy
 def client_lookup(spark: SparkSession, data_dir: str, score: str = AGENCY_SCORE) -> DataFrame:
     """Check each view's typed client id, and show that client's outcome, score and traits."""
     applications = read_applications(spark, data_dir, score)
-    return cohorts.client_cards(applications, _views(spark, data_dir), score)
+    looked_up = cohorts.look_up(applications, _views(spark, data_dir), score)
+    return cohorts.client_cards(looked_up, score)
 
 
+@tidy
 def client_vs_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each viewed client's amounts and ratios beside the means of the view's cohort."""
-    return cohorts.client_measures(read_applications(spark, data_dir), _views(spark, data_dir))
+    applications = read_applications(spark, data_dir)
+    looked_up = cohorts.look_up(applications, _views(spark, data_dir))
+    return cohorts.client_measures(cohorts.measure_means(applications), looked_up)
 
 
+@tidy
 def client_history_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each viewed client's earlier applications by how they ended."""
     applications, previous = read_credit_tables(spark, data_dir, [APPLICATIONS, PREVIOUS]).values()
-    return cohorts.client_history(applications, previous, _views(spark, data_dir))
+    looked_up = cohorts.look_up(applications, _views(spark, data_dir))
+    return cohorts.client_history(cohorts.status_counts(previous), looked_up)
 
 
 def _views(spark: SparkSession, data_dir: str) -> DataFrame:
