@@ -5,7 +5,8 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 from typing import get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,21 +58,21 @@ _OPTION_STYLES = {
 }
 
 
-def jobs() -> dict[str, Job]:
-    """All jobs by name."""
+def jobs(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Job]:
+    """The jobs of some modules by name."""
     return {
         name: job
-        for module in _MODULES
+        for module in modules
         for name, job in inspect.getmembers(module, inspect.isfunction)
         if job.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(offered: Mapping[str, Job]) -> argparse.ArgumentParser:
     """The parser, derived from the jobs' signatures and docstrings."""
-    parser = argparse.ArgumentParser("loanloom", description="Credit-risk analytics on Spark.")
+    parser = argparse.ArgumentParser("loanloom", description="Run a job on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in offered.items():
         text = inspect.getdoc(job)
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.add_argument("data_dir", help="the folder to read")
@@ -92,10 +93,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _MODULES) -> None:
     """Run one job."""
-    options = vars(build_parser().parse_args(arguments))
-    job, result_path = jobs()[options.pop("job")], options.pop("result")
+    offered = jobs(modules)
+    options = vars(build_parser(offered).parse_args(arguments))
+    job, result_path = offered[options.pop("job")], options.pop("result")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("loanloom").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()

@@ -13,6 +13,7 @@ from loanloom.operators.correlation import correlations
 from loanloom.plans.folders import read_applications
 from loanloom.schemas import APPLICATIONS, CLIENT, CREDIT_TABLES, LABEL, PAYMENTS, Table
 from loanloom.sources.tables import read_credit_tables
+from loanloom.storage import tidy
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +54,7 @@ def missing_by_id_band(spark: SparkSession, data_dir: str, bands: int = 100) ->
     return profile.missing_by_band(read_applications(spark, data_dir), CLIENT, bands)
 
 
+@tidy
 def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and rank the classes of every text column and of the label."""
     tables = read_credit_tables(spark, data_dir)
@@ -61,6 +63,7 @@ def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.value_counts({name: tables[name].selectExpr(*counted[name]) for name in tables})
 
 
+@tidy
 def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the sorted values of each application text column, for filter menus and legends."""
     texts = read_applications(spark, data_dir).selectExpr(*APPLICATIONS.text_columns)
@@ -68,6 +71,7 @@ def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return values.selectExpr("column_name", "value_no", "category")
 
 
+@tidy
 def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise every numeric column of applications and payments, with exact quartiles."""
     return profile.numeric_summary(_numbers(spark, data_dir, [APPLICATIONS, PAYMENTS]))
@@ -78,6 +82,7 @@ def numeric_summary_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.approximate_summary(_numbers(spark, data_dir, CREDIT_TABLES))
 
 
+@tidy
 def box_stats(
     spark: SparkSession, data_dir: str, group: str = "OCCUPATION_TYPE", value: str = "AMT_CREDIT"
 ) -> DataFrame:
@@ -85,12 +90,14 @@ def box_stats(
     return profile.box_stats(read_applications(spark, data_dir), group, value)
 
 
+@tidy
 def correlation_matrix(spark: SparkSession, data_dir: str, absolute: bool = False) -> DataFrame:
     """Correlate all numeric application columns, each pair over the rows where both are known."""
     columns = APPLICATIONS.numeric_columns
     return correlations(pack(read_applications(spark, data_dir), columns), columns, absolute)
 
 
+@tidy
 def strong_feature_correlations(
     spark: SparkSession, data_dir: str, critical: float = 0.9
 ) -> DataFrame:

@@ -23,7 +23,7 @@ from loanloom.schemas import (
 )
 from loanloom.sources.catalog import Assembly
 from loanloom.sources.tables import read_credit_table, read_credit_tables
-from loanloom.storage import write_table, write_tables
+from loanloom.storage import tidy, write_table, write_tables
 
 PAYMENT_OVERVIEW = """
     SK_ID_CURR_x TARGET NAME_CONTRACT_TYPE_x AMT_CREDIT_x
@@ -32,6 +32,7 @@ PAYMENT_OVERVIEW = """
 """.split()
 
 
+@tidy
 def assemble_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Join applications, earlier applications and payments into one flat row per payment.
 
@@ -45,6 +46,7 @@ def assemble_tables(spark: SparkSession, data_dir: str, output_dir: str | None =
     return columns.clear_non_finite(flat.selectExpr(*PAYMENT_OVERVIEW))
 
 
+@tidy
 def cascade_subset(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, where: str = f"{LABEL} = 1"
 ) -> DataFrame:
@@ -59,6 +61,7 @@ def cascade_subset(
     return aggregate(rows, rows.columns, {"row_count": "count(1)"})
 
 
+@tidy
 def pad_missing_histories(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

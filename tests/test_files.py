@@ -11,12 +11,12 @@ import pandas as pd
 import pytest
 
 from loanloom import storage
-from loanloom.plans import dashboard, enrichment, relations
+from loanloom.plans import dashboard, enrichment, modelling, relations
 from loanloom.schemas import CREDIT_TABLES
 from loanloom.session import in_parallel
 from loanloom.sizing import local_table
 from loanloom.sources.batches import BatchedTables
-from loanloom.sources.csv_tables import write_csv_tables
+from loanloom.sources.csv_tables import read_csv, write_csv_tables
 from loanloom.sources.images import decoded_sizes
 from loanloom.sources.tables import read_credit_tables
 from tests.hostile import ODD_DOUBLES, ODD_TEXTS
@@ -113,6 +113,7 @@ def test_upserts_give_the_latest_row_across_merges(spark, tmp_path):
         store.upsert(batch, "t", table, ["k"], merge_every=2)
         assert rows(store.latest("t", ["k"])) == sorted(current.items())
     assert store.read("t").count() == len(current) + 2
+    assert store.superseded("t") == [f"{tmp_path}/t/batch_id={batch}" for batch in (2, 3)]
 
 
 def session_on(master: str, configured: str | None, chosen: list):
@@ -143,3 +144,23 @@ def test_scratch_space_removes_only_what_was_made_inside_it(spark, tmp_path):
     assert not storage.exists(spark, from_thread.inputFiles()[0])
     assert earlier.count() == 3
     assert [path.name for path in tmp_path.iterdir()] == ["kept.txt"]
+
+
+def test_a_job_leaves_only_the_scratch_tables_that_its_result_reads(spark, tiny):
+    def scratch() -> set[str]:
+        names = storage.list_names(spark, storage.shared_root(spark))
+        return {name for name in names if name.startswith(("scratch-", "rdd-"))}
+
+    before = scratch()
+    modelling.pca_by_variance(spark, tiny)
+    assert scratch() == before
+    made = modelling.oversample_minority(spark, tiny)
+    assert scratch() - before == {file.split("/")[-2] for file in made.inputFiles()}
+    assert made.count() > 0
+
+
+def test_unreadable_numbers_in_plain_csv_are_counted(spark, tmp_path, caplog):
+    (tmp_path / "t.csv").write_text("whole,real,word\n1.5,NA,x\n2,two,y\nx,,z\n")
+    table = read_csv(spark, str(tmp_path / "t.csv"), {"whole": "bigint", "real": "double"})
+    assert rows(table, "count(whole)", "count(real)") == [(1, 0)]
+    assert "{'whole': 2, 'real': 1}" in caplog.text
