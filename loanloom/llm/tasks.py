@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import itertools
-import re
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
@@ -15,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from loanloom.llm.documents import WHOLE_TEXT, add_fields
+from loanloom.sources.files import locate
 
 SLICE_BYTES = 8 * 2**20
 _ROWS_PER_BATCH = 512
@@ -106,7 +106,7 @@ def arrow_schema(fields: str) -> pa.Schema:
 @contextmanager
 def create_file(uri: str) -> Iterator[pa.NativeFile]:
     """Write a file that gets its name only once it is complete."""
-    files, path = _locate(uri)
+    files, path = locate(uri)
     files.create_dir(path.rpartition("/")[0])
     with files.open_output_stream(f"{path}.partial", compression=None) as stream:
         yield stream
@@ -115,10 +115,6 @@ def create_file(uri: str) -> Iterator[pa.NativeFile]:
 
 def open_file(uri: str) -> pa.NativeFile:
     """Open a file for random access; a mounted one is mapped, so that reading copies nothing."""
-    files, path = _locate(uri)
+    files, path = locate(uri)
     is_mounted = isinstance(files, fs.LocalFileSystem)
     return pa.memory_map(path) if is_mounted else files.open_input_file(path)
-
-
-def _locate(uri: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
