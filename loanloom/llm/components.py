@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanloom.llm.tasks import stream_rows
-from loanloom.operators.joins import salted_join
+from loanloom.operators.joins import balanced_join, salted_join
 from loanloom.storage import materialize, tidy
 
 # Given the payloads of some members, a test of which of the ``others`` one member is linked with.
@@ -31,7 +31,8 @@ def link_groups(members: DataFrame, linker: Linker) -> DataFrame:
     near copies in linear time. Whoever is not then part of the group's largest component is a stray
     and meets every block of the group, so no link is missed.
     """
-    is_hub = f"pmod(xxhash64(id, 'hub'), size) < least({_HUBS}, size DIV blocks DIV 2)"
+    hubs = f"IF(blocks > 1, least({_HUBS}, size DIV blocks DIV 2), 0)"
+    is_hub = f"pmod(xxhash64(id, 'hub'), size) < {hubs}"
     tiles = f"IF({is_hub}, sequence(0, blocks - 1), array(pmod(xxhash64(id), blocks)))"
     # Hubs go first, so a component that holds some bears the same name in every block.
     dealt = members.selectExpr("*", f"NOT {is_hub} AS late", f"explode({tiles}) AS tile")
@@ -107,18 +108,20 @@ def connected_components(links: DataFrame) -> DataFrame:
     number, and each pass is stored.
     """
     links = materialize(links.distinct())
-    while True:
+    while not _are_stars(links):
         smallest = links.groupBy("id").agg(F.min("parent").alias("smallest"))
-        above = salted_join(links, smallest.toDF("parent", "grandparent"), ["parent"], "left")
-        ends = above.join(smallest.hint("merge"), "id").selectExpr(
-            "IF(parent = smallest, id, smallest) AS near",
-            "coalesce(grandparent, parent) AS far",
-            "parent != smallest OR grandparent IS NOT NULL AS moved",
+        hooked = balanced_join(links, smallest, ["id"], "left")
+        above = balanced_join(hooked, smallest.toDF("parent", "grandparent"), ["parent"], "left")
+        ends = above.selectExpr(
+            "IF(parent = smallest, id, smallest) AS near", "coalesce(grandparent, parent) AS far"
         )
-        pairs = ends.where("near != far").groupBy(
-            F.greatest("near", "far").alias("id"), F.least("near", "far").alias("parent")
-        )
-        stored = materialize(pairs.agg(F.max("moved").alias("moved")))
-        links = stored.drop("moved")
-        if stored.where("moved").isEmpty():
-            return links
+        moved = ends.selectExpr("greatest(near, far) AS id", "least(near, far) AS parent")
+        links = materialize(moved.where("id != parent").distinct())
+    return links
+
+
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every id has one parent and is nobody's parent."""
+    roles = links.selectExpr("stack(2, id, 1, parent, 0) AS (node, is_child)").groupBy("node")
+    unsettled = F.expr("max(is_child) = 1 AND count(1) > 1 AS is_unsettled")
+    return roles.agg(unsettled).where("is_unsettled").count() == 0
