@@ -133,6 +133,7 @@ def read_archives(spark: SparkSession, folder: str, payloads: bool = False) -> D
                     yield name, offset, length, *facts, payload if payloads else None
 
     listed = spark.read.parquet(f"{folder}/{MANIFEST}").select("file")
+    # Dealing the archives' names from one list gives all tasks equally many.
     dealt = listed.coalesce(1).repartition(shuffle_partitions(spark))
     records = stream_rows(dealt, read, f"{_RECORDS}, payload binary")
     return records if payloads else records.drop("payload")

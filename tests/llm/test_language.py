@@ -11,7 +11,7 @@ from tests.llm.support import by_id, documents, prose, untidy
 from tests.support import read_rows, rows
 
 DICTIONARIES = {"aa": prose(1, 300).encode(), "bb": prose(2, 300).encode()}
-VERDICT = "struct(lang_pred, rejected)"
+DECISION = "struct(lang_pred, rejected)"
 
 
 def test_held_out_documents_are_identified(spark, given):
@@ -36,15 +36,15 @@ def test_narrow_margins_and_texts_without_letters_are_rejected(spark):
     late = f"{prose(1, 20)}{' 12' * 50_000} {prose(2, 200)}"
     docs = documents(spark, [prose(1, 30).upper(), late, "漢字", "12 + 3!", "", None])
     expected = [("aa", False), ("bb", False), ("aa", True), *[("und", True)] * 3]
-    assert by_id(identify_languages(docs, DICTIONARIES), VERDICT) == dict(enumerate(expected))
+    assert by_id(identify_languages(docs, DICTIONARIES), DECISION) == dict(enumerate(expected))
 
 
 def test_one_language_or_none(spark):
     docs = documents(spark, [prose(1, 30)])
     alone = identify_languages(docs, {"aa": DICTIONARIES["aa"]})
-    assert by_id(alone, VERDICT) == {0: ("aa", False)}
+    assert by_id(alone, DECISION) == {0: ("aa", False)}
     assert learn_dictionaries(docs.selectExpr("*", "NULL AS lang")) == {}
-    assert by_id(identify_languages(docs, {}), VERDICT) == {0: ("und", True)}
+    assert by_id(identify_languages(docs, {}), DECISION) == {0: ("und", True)}
 
 
 def test_untidy_and_empty_tables(spark):
