@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from loanloom.functions.sql import quote
 from loanloom.operators.joins import lookup_join
 from loanloom.sizing import MAX_STATE_ROWS, collect_bounded, source_bytes
+from loanloom.storage import materialize
 
 ID, TEXT = "doc_id", "text"
 WHOLE_TEXT = f"coalesce({TEXT}, '')"
@@ -55,16 +56,17 @@ def spare_name(df: DataFrame) -> str:
 def sample_texts(df: DataFrame, group: str, size: int) -> DataFrame:
     """At most ``size`` different texts of each group, chosen by their hash, with the group.
 
-    Group sizes give a hash cut-off, so only about twice the sample is ever shuffled.
+    Group sizes give a first cut-off, so only about twice the sample is stored. The exact cut-off
+    is then found among the hashes alone, and the texts stay spread over all tasks.
     """
     texts = df.selectExpr(quote(group), TEXT, f"xxhash64({TEXT}) AS draw")
     sizes = df.groupBy(quote(group)).agg(F.count("*").alias("group_rows"))
-    likely = lookup_join(texts, sizes, [group]).where(
-        f"(draw / pow(2, 64) + 0.5) * group_rows <= {2 * size + 30}"
-    )
+    is_likely = f"(draw / pow(2, 64) + 0.5) * group_rows <= {2 * size + 30}"
+    likely = materialize(lookup_join(texts, sizes, [group]).where(is_likely))
     place = F.row_number().over(Window.partitionBy(quote(group)).orderBy("draw"))
-    ranked = likely.distinct().withColumn("place", place)
-    return ranked.where(f"place <= {size}").select(quote(group), TEXT)
+    ranked = likely.select(quote(group), "draw").distinct().withColumn("place", place)
+    chosen = lookup_join(likely, ranked.where(f"place <= {size}"), [group, "draw"], "left_semi")
+    return chosen.select(quote(group), TEXT).distinct()
 
 
 def splitters(df: DataFrame, order: Sequence[str], ranges: int) -> list[Row]:

@@ -23,6 +23,7 @@ from loanloom.llm.token_files import audit_documents, write_token_files
 from loanloom.llm.toxicity import train_toxicity
 from loanloom.llm.vocabulary import tokenizer_file
 from loanloom.llm.warc import read_archives, write_archives
+from loanloom.operators.joins import lookup_join
 from loanloom.sources.tables import read_table
 from loanloom.storage import fresh_folder, tidy, write_table
 
@@ -112,7 +113,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = 0.7)
     labels = read_table(spark, data_dir, "labels").where(~held_out)
     prior = labels.selectExpr("(count_if(toxic = 1) + 1) / (count(toxic) + 2)").first()[0]
     unlabelled = read_table(spark, data_dir, "documents").where(~held_out)
-    toxic = unlabelled.join(labels.where("toxic = 1"), ID, "left_semi")
+    toxic = lookup_join(unlabelled, labels.where("toxic = 1").select(ID), [ID], "left_semi")
     scored = train_toxicity(toxic, unlabelled, prior).score(_documents(spark, data_dir), threshold)
     return scored.select(ID, held_out.alias("held_out"), "score", "predicted")
 
