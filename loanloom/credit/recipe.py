@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from loanloom.functions.numeric import finite, positive_part, ratio, signed_ratio, without
 from loanloom.functions.sql import literal, named
-from loanloom.ml.encoding import MISSING_CLASS, CategoryCodes
+from loanloom.ml.encoding import MISSING_CLASS, CategoryCodes, indicator_name
 from loanloom.operators.aggregates import (
     Spec,
     indicator_statistics,
@@ -242,6 +242,26 @@ CARDS = Block(
 CLIENT_BLOCKS = (OTHER_CREDITS, EARLIER_APPLICATIONS, SHOP_AND_CASH_LOANS, INSTALMENTS, CARDS)
 
 
+def share_name(table: str, column: str, value: str | None) -> str:
+    """The client feature that is positive exactly when the client's history holds a class."""
+    share = f"{indicator_name(column, value)}_MEAN"
+    if table == BUREAU_MONTHS.name:
+        return f"{OTHER_CREDITS.prefix}{share}_MEAN"
+    return next(block.prefix for block in CLIENT_BLOCKS if block.table.name == table) + share
+
+
+def twins(codes: Codes) -> dict[str, str]:
+    """For the statistics of a two-class card status, the equal ones of its later class."""
+    cards = codes[CARD_MONTHS.name]
+    return {
+        f"{CARDS.prefix}{column}_{function}": (
+            f"{CARDS.prefix}{indicator_name(column, cards.classes[column][1])}_{function}"
+        )
+        for column in cards.binary_columns
+        for function in map(str.upper, CARD_FUNCTIONS)
+    }
+
+
 def with_monthly_reports(
     bureau: DataFrame, reports: DataFrame, codes: Codes, scope: Sequence[str] = ()
 ) -> DataFrame:

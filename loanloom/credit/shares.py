@@ -15,6 +15,7 @@ from loanloom.operators.aggregates import aggregate, from_counts
 from loanloom.operators.columns import with_columns
 from loanloom.operators.joins import attach, lookup_join, measured
 from loanloom.schemas import BUREAU_MONTHS, CLIENT, CREDIT, Table
+from loanloom.storage import materialize
 
 _MISSING = literal(MISSING_CLASS)
 
@@ -33,7 +34,7 @@ def status_shares(bureau: DataFrame, reports: DataFrame) -> DataFrame:
     owners = bureau.selectExpr(CLIENT, CREDIT, "'STATUS' AS column_name")
     credits = attach(owners, by_credit, [CREDIT])
     summed = aggregate(credits, [CLIENT, "column_name", "category"], {"weight": "sum(share)"})
-    spread = _over_all_classes(measured(summed), counts, CLIENT)
+    spread = _over_all_classes(materialize(summed), counts, CLIENT)
     return _shares(spread, CLIENT, OTHER_CREDITS.prefix, "_MEAN_MEAN")
 
 

@@ -40,9 +40,7 @@ def with_applications(tables: CreditTables, applications: DataFrame) -> CreditTa
     return {**tables, APPLICATIONS.name: applications}
 
 
-def cascade(
-    tables: CreditTables, applications: DataFrame, keep_repeats: bool = True
-) -> CreditTables:
+def cascade(tables: CreditTables, applications: DataFrame) -> CreditTables:
     """The given applications with just their histories; monthly reports follow their credits."""
     # Measuring the chosen ids lets a small choice from huge tables go without any shuffle.
     clients = measured(applications.select(CLIENT))
@@ -52,7 +50,7 @@ def cascade(
         if table is BUREAU:
             return bureau
         parents = measured(bureau.select(CREDIT)) if table is BUREAU_MONTHS else clients
-        return restrict(tables[table.name], parents, parents.columns, keep_repeats)
+        return restrict(tables[table.name], parents, parents.columns)
 
     given = [table for table in HISTORIES if table.name in tables]
     kept = in_parallel(applications.sparkSession, cut, given)
