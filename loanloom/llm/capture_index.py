@@ -67,8 +67,7 @@ def build_index(captures: DataFrame, run_rows: int = 50_000) -> DataFrame:
         "coalesce(bigint(offset), -1)",
         f"struct({', '.join(map(quote, others))}) AS details",
     )
-    details = packed._jdf.schema().apply("details").dataType().sql()
-    entry = f"{_KEY_FIELDS}, details: {details}"
+    entry = f"{_KEY_FIELDS}, details: struct<{packed.schema['details'].dataType.toDDL()}>"
     columns = f"struct<{entry}>"
     keyed = materialize(
         stream_rows(packed, lambda rows: ((url_key(url), *rest) for url, *rest in rows), columns)
