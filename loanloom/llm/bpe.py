@@ -25,7 +25,7 @@ from loanloom.llm.vocabulary import WordwiseEncoder, is_verbatim, read_tokenizer
 
 # Moves the symbol of a word's last byte to a character of its own, if word ends are marked.
 _WORD_END_SHIFT = 0x200
-_MAX_REMEMBERED_PAIRS = 500_000
+_MAX_REMEMBERED_PAIRS = 170_000
 _UNSUPPORTED = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 
 

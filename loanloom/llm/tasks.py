@@ -16,8 +16,9 @@ from pyspark.sql.types import StructType
 from loanloom.llm.documents import WHOLE_TEXT, add_fields
 from loanloom.sources.files import locate
 
-SLICE_BYTES = 8 * 2**20
+SLICE_BYTES = 4 * 2**20
 _ROWS_PER_BATCH = 512
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def per_worker[Source, Built](
@@ -34,18 +35,23 @@ def per_worker[Source, Built](
         held = shared.value
         if "built" not in held:
             held["built"] = build(held["source"])
+            del held["source"]
         return held["built"]
 
     return load
 
 
 def slices(values: pa.Array) -> Iterator[slice]:
-    """Cut an array into runs of at most ``SLICE_BYTES``; a larger single value stays whole."""
+    """Cut an array into runs of at most ``SLICE_BYTES``; a larger single value stays whole.
+
+    Workers outlive their tasks, so what Arrow has freed goes back to the system after each run.
+    """
     waiting = [(0, len(values))] if len(values) else []
     while waiting:
         start, stop = waiting.pop()
         if stop - start == 1 or values[start:stop].nbytes <= SLICE_BYTES:
             yield slice(start, stop)
+            pa.default_memory_pool().release_unused()
         else:
             waiting += [((start + stop) // 2, stop), (start, (start + stop) // 2)]
 
@@ -53,7 +59,13 @@ def slices(values: pa.Array) -> Iterator[slice]:
 def array_function(
     convert: Callable[[pa.Array], pa.Array], result_type: str
 ) -> Callable[[Column], Column]:
-    """A column function that passes its values to ``convert`` in slices of bounded size."""
+    """A column function that passes its values to ``convert`` in slices of bounded size.
+
+    Unless the session has a limit of its own, it is also told to send Python small batches.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, 3 * SLICE_BYTES // 2)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return (convert(batch[part]) for batch in batches for part in slices(batch))

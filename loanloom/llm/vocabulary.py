@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 from loanloom.storage import read_json
@@ -82,17 +83,22 @@ class WordwiseEncoder:
         words = pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), data)
         return words, np.searchsorted(starts, bounds)
 
-    def _learn(self, words: pa.StringArray) -> pa.Array:
+    def _learn(self, words: pa.StringArray) -> np.ndarray:
         """Encode and remember the new words; return the place of each word in memory."""
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words = coded.dictionary
+        coded = words.dictionary_encode()
+        # The memory is scanned against these few words, which spares a hash table of all of it.
+        matches = pc.index_in(self._words, coded.dictionary)
+        places = np.full(len(coded.dictionary), -1, np.int32)
+        places[matches.drop_null().to_numpy()] = pc.indices_nonzero(matches.is_valid()).to_numpy()
+        new = coded.dictionary.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
         fresh = [
-            pa.array(self._encode(self._words.slice(at, _ENCODED_AT_ONCE).to_pylist()), TOKEN_LISTS)
-            for at in range(known, len(self._words), _ENCODED_AT_ONCE)
+            pa.array(self._encode(new.slice(start, _ENCODED_AT_ONCE).to_pylist()), TOKEN_LISTS)
+            for start in range(0, len(new), _ENCODED_AT_ONCE)
         ]
+        self._words = pa.concat_arrays([self._words, new])
         self._tokens = pa.concat_arrays([self._tokens, *fresh])
-        return coded.indices[known:]
+        return places[coded.indices.to_numpy()]
 
     def _forget(self) -> None:
         # Frequent words turn up early, so the later ones are the cheaper ones to lose.
