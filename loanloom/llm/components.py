@@ -10,8 +10,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanloom.functions.draws import uniform
 from loanloom.llm.tasks import stream_rows
-from loanloom.operators.joins import balanced_join, salted_join
+from loanloom.operators.joins import balanced_join
 from loanloom.storage import materialize, tidy
 
 # Given the payloads of some members, a test of which of the ``others`` one member is linked with.
@@ -32,7 +33,8 @@ def link_groups(members: DataFrame, linker: Linker) -> DataFrame:
     and meets every block of the group, so no link is missed.
     """
     hubs = f"IF(blocks > 1, least({_HUBS}, size DIV blocks DIV 2), 0)"
-    is_hub = f"pmod(xxhash64(id, 'hub'), size) < {hubs}"
+    # The same ids are hubs wherever they occur, so overlapping groups mostly repeat their links.
+    is_hub = f"{uniform('hub', 0, 'id')} * size < {hubs}"
     tiles = f"IF({is_hub}, sequence(0, blocks - 1), array(pmod(xxhash64(id), blocks)))"
     # Hubs go first, so a component that holds some bears the same name in every block.
     dealt = members.selectExpr("*", f"NOT {is_hub} AS late", f"explode({tiles}) AS tile")
@@ -77,15 +79,15 @@ def _strays(labels: DataFrame) -> DataFrame | None:
         return None
     sizes = labels.groupBy("group", "label").count()
     largest = sizes.groupBy("group").agg(F.expr("max(struct(count, label)).label AS largest"))
-    judged = salted_join(labels, largest, ["group"], "left").groupBy("group", "id")
-    strays = materialize(judged.agg(F.expr("every(label != largest) AS stray")).where("stray"))
+    compared = balanced_join(labels, largest, ["group"], "left").groupBy("group", "id")
+    strays = materialize(compared.agg(F.expr("every(label != largest) AS stray")).where("stray"))
     return None if strays.isEmpty() else strays
 
 
 def _stray_tiles(members: DataFrame, strays: DataFrame) -> DataFrame:
     """Deal members so that each block of strays shares a tile with every other block."""
     counts = strays.groupBy("group").agg(F.count("*").alias("strays"))
-    open_groups = salted_join(members.where("blocks > 1"), counts, ["group"])
+    open_groups = balanced_join(members.where("blocks > 1"), counts, ["group"])
     marked = open_groups.join(strays, ["group", "id"], "left").selectExpr(
         "*", "stray IS NULL AS late", "ceil(blocks * strays / size) AS stray_blocks"
     )

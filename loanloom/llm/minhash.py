@@ -24,7 +24,7 @@ from loanloom.functions.sql import quote
 from loanloom.llm.components import connected_components, link_groups
 from loanloom.llm.documents import ID, TEXT, WHOLE_TEXT, spare_name
 from loanloom.llm.tasks import examine_texts
-from loanloom.operators.joins import salted_join
+from loanloom.operators.joins import balanced_join, salted_join
 from loanloom.storage import materialize, tidy
 
 # The chance that banding, or the estimate, loses a pair that lies exactly on the threshold.
@@ -214,5 +214,5 @@ def _neighbourhoods(
     sizes = members.groupBy("group").agg(
         F.count("*").alias("size"), F.expr(f"least(ceil({load}), count(1)) AS blocks")
     )
-    sized = materialize(salted_join(members.drop("n_shingles"), sizes, ["group"], "left"))
+    sized = materialize(balanced_join(members.drop("n_shingles"), sizes, ["group"], "left"))
     return materialize(texts.withColumnRenamed(TEXT, "payload").join(sized, "id"))
