@@ -125,7 +125,7 @@ class MinHash:
         return lambda one, others: self.estimate(packed[one], packed[others]) >= least
 
     def confirmed_links(self, texts: Sequence[str]) -> Callable:
-        """Which of some texts are linked, judged by their full sets."""
+        """Which of some texts are linked, by their full sets."""
         sets = [self.shingles(text) for text in texts]
         sizes = np.array([len(shingles) for shingles in sets])
         known, numbers = np.unique(np.concatenate(sets), return_inverse=True)
@@ -190,15 +190,15 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
 
 def _candidates(originals: DataFrame, minhash: MinHash) -> DataFrame:
     """The members of each band bucket of two or more, with their signatures."""
-    entries = originals.selectExpr("id", "explode(bands) AS group")
+    entries = originals.selectExpr("id", "digest", "explode(bands) AS group")
     buckets = entries.groupBy("group").agg(
-        F.count("*").alias("size"), F.expr("bit_xor(xxhash64(id)) AS membership")
+        F.count("*").alias("size"), F.expr("bit_xor(xxhash64(digest)) AS membership")
     )
     # Near copies meet in most bands; of buckets with the same members, one is enough.
     alike = buckets.where("size > 1").groupBy("size", "membership")
     different = alike.agg(F.min("group").alias("group"))
     sized = different.selectExpr("group", "size", f"ceil(size / {minhash.block_rows}) AS blocks")
-    members = salted_join(entries, sized, ["group"], "left").where("size IS NOT NULL")
+    members = salted_join(entries.drop("digest"), sized, ["group"], "left").dropna()
     signatures = originals.selectExpr("id", "signature AS payload")
     return materialize(members.join(signatures.hint("merge"), "id"))
 
@@ -206,7 +206,7 @@ def _candidates(originals: DataFrame, minhash: MinHash) -> DataFrame:
 def _neighbourhoods(
     parents: DataFrame, originals: DataFrame, texts: DataFrame, minhash: MinHash
 ) -> DataFrame:
-    """The members of each component of likely links, with their texts."""
+    """The members of each component of likely links, with their texts; repeated rows once."""
     heads = parents.selectExpr("parent AS id", "parent").distinct()
     grouped = parents.union(heads).toDF("id", "group")
     members = materialize(grouped.join(originals.select("id", "n_shingles").hint("merge"), "id"))
@@ -215,4 +215,4 @@ def _neighbourhoods(
         F.count("*").alias("size"), F.expr(f"least(ceil({load}), count(1)) AS blocks")
     )
     sized = materialize(balanced_join(members.drop("n_shingles"), sizes, ["group"], "left"))
-    return materialize(texts.withColumnRenamed(TEXT, "payload").join(sized, "id"))
+    return materialize(texts.withColumnRenamed(TEXT, "payload").join(sized, "id").distinct())

@@ -12,7 +12,7 @@ from loanloom.llm import jobs, jobs_sql
 from loanloom.llm.components import connected_components
 from loanloom.llm.minhash import MinHash, drop_near_duplicates, group_near_duplicates
 from loanloom.sizing import local_table
-from tests.llm.support import AWKWARD_TEXTS, documents, prose, untidy
+from tests.llm.support import AWKWARD_TEXTS, DOCUMENTS, documents, prose, untidy
 from tests.support import assert_same_rows, rows, sql_result
 
 
@@ -99,6 +99,13 @@ def test_untidy_and_empty_tables(spark):
     assert drop_near_duplicates(docs.limit(0)).isEmpty()
 
 
+def test_texts_that_share_an_id_all_bring_their_links(spark):
+    texts = [(key, prose(seed, size)) for key, seed in ((1, 1), (3, 3)) for size in (100, 101)]
+    texts += [(2, prose(1, 102)), (2, prose(3, 102)), (4, prose(4, 100))]
+    grouped = group_near_duplicates(local_table(spark, texts, DOCUMENTS))
+    assert set(rows(grouped, "doc_id", "component_id")) == {(1, 1), (2, 1), (3, 1), (4, 4)}
+
+
 def test_the_job_equals_its_sql(spark, given):
     expected = sql_result(jobs_sql.SHINGLE_COMPONENTS, given)
     assert_same_rows(jobs.near_duplicates(spark, given).toArrow(), expected)
