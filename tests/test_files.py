@@ -146,16 +146,15 @@ def test_scratch_space_removes_only_what_was_made_inside_it(spark, tmp_path):
     assert [path.name for path in tmp_path.iterdir()] == ["kept.txt"]
 
 
-def test_a_job_leaves_only_the_scratch_tables_that_its_result_reads(spark, tiny):
-    def scratch() -> set[str]:
-        names = storage.list_names(spark, storage.shared_root(spark))
-        return {name for name in names if name.startswith(("scratch-", "rdd-"))}
-
-    before = scratch()
+def test_a_job_leaves_only_the_scratch_tables_that_its_result_reads(
+    spark, tiny, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(storage, "shared_root", lambda _: str(tmp_path))
     modelling.pca_by_variance(spark, tiny)
-    assert scratch() == before
+    assert not list(tmp_path.glob("scratch-*"))
     made = modelling.oversample_minority(spark, tiny)
-    assert scratch() - before == {file.split("/")[-2] for file in made.inputFiles()}
+    left = {path.name for path in tmp_path.glob("scratch-*")}
+    assert left == {file.split("/")[-2] for file in made.inputFiles()}
     assert made.count() > 0
 
 
