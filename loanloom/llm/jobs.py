@@ -49,9 +49,12 @@ def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return anchored.selectExpr(ID, f"{digest('anchors')} AS fingerprint", "anchors")
 
 
-def repeated_passages(spark: SparkSession, data_dir: str, min_chars: int = 120) -> DataFrame:
+def repeated_passages(
+    spark: SparkSession, data_dir: str, min_chars: int = 120, passage_words: int = 50
+) -> DataFrame:
     """Cut the lines and passages that an earlier document already has, and list the cuts."""
-    cut = remove_repeats(_documents(spark, data_dir).select(ID, TEXT), min_chars=min_chars)
+    docs = _documents(spark, data_dir).select(ID, TEXT)
+    cut = remove_repeats(docs, min_chars=min_chars, passage_words=passage_words)
     return cut.selectExpr(
         ID,
         "bigint(size(removed)) AS n_removed",

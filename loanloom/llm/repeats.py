@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import itertools
 import re
 import unicodedata
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import xxhash
@@ -23,13 +25,19 @@ LINES = r"\n\s*"
 # A passage pasted into the middle of a line is found only if lines also end with their sentences.
 SENTENCE_LINES = r"[.!?\n。！？](?:\s+|(?<=[\n。！？]))"
 
-_UNITS = "units array<struct<start: int, end: int, digest: bigint, size: int>>"
-_CONTENT = ["digest", "size"]
+_UNITS = "units array<struct<start: int, end: int, digest: bigint, words: int>>"
+_WORD = re.compile(r"\S+")
+
+type Unit = tuple[int, int, int, int]
 
 
 @tidy
 def remove_repeats(
-    docs: DataFrame, unit_end: str = SENTENCE_LINES, min_chars: int = 0, rank: str | None = None
+    docs: DataFrame,
+    unit_end: str = SENTENCE_LINES,
+    min_chars: int = 0,
+    rank: str | None = None,
+    passage_words: int | None = None,
 ) -> DataFrame:
     """Cut every later occurrence of a unit out of ``text``, and list the cuts in ``removed``.
 
@@ -38,46 +46,91 @@ def remove_repeats(
     Repeated units that follow each other form one cut, which is made only if it spans ``min_chars``
     code points; that spares short phrases that recur by chance.
 
+    With ``passage_words``, a repeat of more words than that is found wherever it begins and ends.
+    Long units are then wrapped into lines of at most three tenths as many words, at places that
+    their words alone decide. So only a part of a line stays at either end of the repeat, and what
+    lies between is cut even if it is shorter than ``min_chars``.
+
     A cut has its ``start`` and ``end`` in the original text, and the ``kept_doc_id`` and
     ``kept_start`` at which its longest unit first occurs. Null, empty and blank texts stay as they
     are. Rows equal in id and text are one document; other ties are settled by the text's hash.
     """
+    if passage_words is not None and passage_words < 10:
+        raise ValueError("a passage must have at least 10 words")
+    width = passage_words and passage_words * 3 // 10
+    is_long = f"element_at(run, -1).end - run[0].start >= {min_chars}"
+    if width:
+        is_long += f" OR aggregate(run, 0, (n, u) -> n + u.words) > {passage_words - 2 * width}"
     ranks = [] if rank is None else [quote(rank)]
     order = [key for column in (*ranks, ID) for key in (f"{column} IS NULL", column)]
     standing = ", ".join(f"{key} AS key_{number}" for number, key in enumerate(order[:-1]))
     ranked = docs.selectExpr(f"struct({standing}, {ROW_KEY} AS row_key) AS source", TEXT)
-    split = partial(_units, re.compile(unit_end))
+    split = partial(_units, re.compile(unit_end), width)
     stored = materialize(examine_texts(ranked, lambda: split, _UNITS).drop(TEXT))
     units = stored.selectExpr("source", "inline(units)")
-    found = materialize(_cuts(_later_occurrences(units), min_chars))
+    found = materialize(_cuts(_later_occurrences(units), is_long))
     marked = add_lists(docs, found, "removed")
     return marked.withColumn(TEXT, F.expr(replace_spans(TEXT, "removed")))
 
 
-def _units(unit_end: re.Pattern, text: str) -> tuple[list[tuple[int, int, int, int]]]:
+def _units(unit_end: re.Pattern, width: int | None, text: str) -> tuple[list[Unit]]:
     units, start = [], 0
     for end in (*(match.end() for match in unit_end.finditer(text)), len(text)):
-        words = unicodedata.normalize("NFKC", text[start:end]).casefold().split()
-        if content := " ".join(words).encode():
-            units.append((start, end, xxhash.xxh3_64_intdigest(content) - 2**63, len(content)))
+        words = _plain_words(text[start:end])
+        if width and len(words) > width:
+            offsets = [word.start() for word in _WORD.finditer(text, start, end)]
+            offsets = [start, *offsets[1:], end]
+            lines = itertools.pairwise([0, *_line_breaks(words, width), len(words)])
+            units += (_unit(offsets[at], offsets[stop], words[at:stop]) for at, stop in lines)
+        elif words:
+            units.append(_unit(start, end, words))
         start = end
     return (units,)
 
 
+def _plain_words(text: str) -> list[str]:
+    """The normal form of each run of characters other than white space."""
+    if unicodedata.is_normalized("NFKC", text):
+        return text.casefold().split()
+    return [unicodedata.normalize("NFKC", word).casefold() for word in text.split()]
+
+
+def _unit(start: int, end: int, words: Sequence[str]) -> Unit:
+    return start, end, xxhash.xxh3_64_intdigest(" ".join(words).encode()) - 2**63, len(words)
+
+
+def _line_breaks(words: Sequence[str], width: int) -> Iterator[int]:
+    """The words that begin a new line: of any ``width`` gaps in a row, the least one is a break.
+
+    A gap ranks by the hash of its two words. A break that ties with later gaps also stands for
+    them, so that one word repeated many times fills whole lines.
+    """
+    gaps = [xxhash.xxh3_64_intdigest(" ".join(two).encode()) for two in itertools.pairwise(words)]
+    chosen = -1
+    for last in range(width - 1, len(gaps)):
+        if chosen <= last - width:
+            chosen = min(range(last, last - width, -1), key=gaps.__getitem__)
+            yield chosen + 1
+        elif gaps[last] < gaps[chosen]:
+            chosen = last
+            yield chosen + 1
+
+
 def _later_occurrences(units: DataFrame) -> DataFrame:
     """All units but the first of their content. A frequent one costs a row per task to rank."""
     place = F.struct("source", "start")
-    totals = units.groupBy(*_CONTENT).agg(F.min(place).alias("first"), F.count("*").alias("times"))
+    totals = units.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("times"))
     repeated = totals.where("times > 1").drop("times")
     # Grouped by content, the right side has no hot keys; a left join does not look for any there.
-    return salted_join(units, repeated, _CONTENT, "left").where(
+    return salted_join(units, repeated, ["digest"], "left").where(
         "first.source.row_key != source.row_key OR first.start != start"
     )
 
 
-def _cuts(later: DataFrame, min_chars: int) -> DataFrame:
-    """Each document's runs of adjacent repeated units that are long enough."""
-    unit = "struct(start, end, first.source.row_key.id AS kept_doc_id, first.start AS kept_start)"
+def _cuts(later: DataFrame, is_long: str) -> DataFrame:
+    """Each document's runs of adjacent repeated units that pass ``is_long``, a test of ``run``."""
+    kept = "first.source.row_key.id AS kept_doc_id, first.start AS kept_start"
+    unit = f"struct(start, end, words, {kept})"
     in_order = F.expr(f"sort_array(collect_set({unit})) AS units")
     listed = later.groupBy("source.row_key").agg(in_order)
     places = "sequence(0, size(units) - 1)"
@@ -85,7 +138,7 @@ def _cuts(later: DataFrame, min_chars: int) -> DataFrame:
         filter({places}, n -> NOT get(units, n - 1).end <=> units[n].start),
         filter({places}, n -> NOT get(units, n + 1).start <=> units[n].end),
         (head, tail) -> slice(units, head + 1, tail - head + 1))"""
-    long_runs = f"filter({runs}, run -> element_at(run, -1).end - run[0].start >= {min_chars})"
+    long_runs = f"filter({runs}, run -> {is_long})"
     cut = """aggregate(
         run, run[0], (best, u) -> IF(u.end - u.start > best.end - best.start, u, best),
         best -> named_struct('start', run[0].start, 'end', element_at(run, -1).end,

@@ -8,7 +8,7 @@ import pytest
 
 from loanloom.llm import jobs
 from loanloom.llm.repeats import LINES, PARAGRAPHS, remove_repeats
-from tests.llm.support import by_id, documents, prose, untidy
+from tests.llm.support import AWKWARD_TEXTS, by_id, documents, prose, untidy
 from tests.support import read_rows, rows
 
 
@@ -44,6 +44,35 @@ def test_a_passage_inside_a_line_goes_and_short_phrases_stay(spark):
     assert cleaned == {0: texts[0], 1: f"Yes. {long_text} {sentences[0]}own end", 2: texts[2]}
 
 
+@pytest.mark.parametrize("sentence_words", [7, 30, 1_000])
+def test_a_passage_is_found_wherever_it_begins_and_ends(spark, sentence_words):
+    draw = random.Random(sentence_words)
+
+    def sentences(count):
+        words = prose(draw.getrandbits(60), count).split()
+        return "".join(f"{w[:3]}{'.' * (draw.random() < 1 / sentence_words)} " for w in words)
+
+    passages = [sentences(51) for _ in range(150)]
+    parts = [(sentences(40), passage, sentences(40)) for passage in passages * 2]
+    docs = documents(spark, map("".join, parts))
+    cuts = by_id(remove_repeats(docs, min_chars=1_000, passage_words=50), "removed")
+    for number, passage in enumerate(passages):
+        ((start, end, kept_doc_id, _),) = cuts[number + len(passages)]
+        assert (cuts[number], kept_doc_id) == ([], number)
+        removed = "".join(parts[number + len(passages)])[start:end]
+        assert " ".join(passage.split()[15:-15]) in removed
+
+
+def test_wrapped_lines_keep_their_offsets_in_any_text(spark):
+    long_line = f"{prose(1, 20)} ¨ﬁ´ {' '.join(AWKWARD_TEXTS[3:])} {prose(2, 20)}"
+    texts = [long_line, long_line.replace(" ", "\u2003 "), "la " * 70, "own " + "la " * 51, None]
+    cleaned = by_id(remove_repeats(documents(spark, texts), min_chars=40, passage_words=50), "text")
+    assert (cleaned[0], cleaned[1], cleaned[4]) == (long_line, "", None)
+    assert cleaned[3].startswith("own") and len(cleaned[3].split()) <= 30
+    with pytest.raises(ValueError, match="at least 10"):
+        remove_repeats(documents(spark, texts), passage_words=3)
+
+
 def test_untidy_and_empty_tables(spark):
     docs = untidy(spark, "same\nsame\n", ["removed", "source", "units", "first"])
     result = remove_repeats(docs)
