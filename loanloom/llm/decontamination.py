@@ -13,11 +13,12 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 
 import ahocorasick
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanloom.llm.documents import TEXT
+from loanloom.llm.documents import ROW_KEY, TEXT, add_lists
 from loanloom.llm.tasks import per_worker, text_findings
+from loanloom.operators.joins import union_all
 from loanloom.sizing import collect_bounded
 from loanloom.storage import materialize, tidy
 
@@ -42,28 +43,41 @@ def find_leaks(
     overlap, the earliest with the fewest edits is listed. Null items and those under ``min_words``
     words prove nothing and match nothing; repeated items count once. Null texts are clean.
 
-    Documents are never shuffled. Items are broadcast in blocks of about ``block_chars`` characters,
-    and each further block takes another pass over the documents.
+    Items are broadcast in blocks of about ``block_chars`` characters. One block needs no shuffle.
+    Several take a pass over the texts each, of which only the findings are stored, and one join.
     """
     if not 0 <= error_percent < 100:
         raise ValueError("error_percent must be at least 0 and below 100")
     known = items.selectExpr("bigint(item_id)", TEXT).where(f"{TEXT} IS NOT NULL").distinct()
     characters = known.agg(F.sum(F.length(TEXT))).first()[0] or 1
     blocks = math.ceil(characters / block_chars)
-    marked = docs.withColumn("leaks", F.array().cast(_LEAKS))
-    for block in range(blocks):
+
+    def leaks_of(block: int) -> Column:
         share = collect_bounded(known.where(f"pmod(xxhash64({TEXT}), {blocks}) = {block}"), "items")
         load = per_worker(
             docs.sparkSession,
             lambda rows: ItemMatcher(rows, error_percent, min_words),
             [tuple(row) for row in share],
         )
-        leaks = F.concat("leaks", text_findings(load, f"found {_LEAKS}")["found"])
-        # Storing the earlier passes keeps all but one block out of a task's memory.
-        marked = (materialize(marked) if block else marked).withColumn("leaks", F.sort_array(leaks))
+        return F.sort_array(text_findings(load, f"found {_LEAKS}")["found"])
+
+    if blocks == 1:
+        marked = docs.withColumn("leaks", leaks_of(0))
+    else:
+        marked = add_lists(docs, _gathered(docs, map(leaks_of, range(blocks))), "leaks")
     return marked.withColumn("contaminated", F.size("leaks") > 0)
 
 
+def _gathered(docs: DataFrame, searches: Iterable[Column]) -> DataFrame:
+    """The ``leaks`` of all searches by row_key. Storing each keeps the others out of its tasks."""
+    row_key = F.expr(ROW_KEY).alias("row_key")
+    found = union_all(
+        materialize(docs.select(row_key, F.explode(leaks).alias("leak"))) for leaks in searches
+    )
+    listed = F.sort_array(F.collect_set("leak")).alias("leaks")
+    return materialize(found.groupBy("row_key").agg(listed))
+
+
 class ItemMatcher:
     """Finds the approximate occurrences of a block of (item_id, text) items in single texts."""
 
@@ -94,7 +108,7 @@ class ItemMatcher:
             if (match := self._verify(number, words[start:end], start))
         ]
         spans = [word.span() for word in WORD.finditer(text)] if found else []
-        return ([(spans[first][0], spans[last][1], *rest) for first, last, *rest in found],)
+        return ([(spans[first][0], spans[last][1], *rest) for first, last, *rest in set(found)],)
 
     def _windows(self, plain: str) -> dict[int, set[tuple[int, int]]]:
         """For each item with a hit, the stretches of words in which it could lie."""
