@@ -78,8 +78,8 @@ def salted_join(
         raise ValueError(f"a {how} join cannot be salted")
     # Hashing the text form lets key columns of different widths agree.
     fingerprint = f"xxhash64({', '.join(f'string({quote(key)})' for key in keys)})"
-    on_left = _hot_keys(left, fingerprint, hot_rows)
-    on_right = _hot_keys(right, fingerprint, hot_rows) if how == "inner" else {}
+    on_left = hot_keys(left, fingerprint, hot_rows)
+    on_right = hot_keys(right, fingerprint, hot_rows) if how == "inner" else {}
     if not on_left and not on_right:
         return _join(left, right.hint("merge"), keys, how, match_nulls)
     split_left = {key: ways for key, ways in on_left.items() if ways >= on_right.get(key, 0)}
@@ -93,8 +93,11 @@ def salted_join(
     ).drop("_salt")
 
 
-def _hot_keys(df: DataFrame, fingerprint: str, hot_rows: int) -> dict[int, int]:
-    """Into how many parts to split each frequent key; estimates affect balance, never results."""
+def hot_keys(df: DataFrame, fingerprint: str, hot_rows: int) -> dict[int, int]:
+    """The frequent values of a bigint expression, and into how many parts to split each.
+
+    There are at most ``MAX_HOT_KEYS``. They come from a sample, so let them affect only balance.
+    """
     rate = min(1.0, _SIGHTINGS / hot_rows)
     sizes = df.sample(rate, seed=0).selectExpr(f"{fingerprint} AS key").groupBy("key").count()
     frequent = sizes.selectExpr("key", f"count / {hot_rows * rate}D AS heat").where("heat >= 1")
