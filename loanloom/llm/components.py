@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 from collections.abc import Callable, Iterator, Sequence
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -22,7 +23,14 @@ type Linker = Callable[[Sequence], Callable[[int, np.ndarray], np.ndarray]]
 _HUBS = 8
 
 
-def link_groups(members: DataFrame, linker: Linker) -> DataFrame:
+class Crowds(NamedTuple):
+    """For groups with over ``max_strays`` strays, a function from their members' ids to links."""
+
+    max_strays: int
+    link: Callable[[DataFrame], DataFrame]
+
+
+def link_groups(members: DataFrame, linker: Linker, crowds: Crowds | None = None) -> DataFrame:
     """Enough (id, parent) links to connect all that ``linker`` links within a group; parent < id.
 
     ``members`` is a stored table of group, id, payload, and the group's ``size`` and number of
@@ -30,7 +38,8 @@ def link_groups(members: DataFrame, linker: Linker) -> DataFrame:
 
     A group is first cut into blocks that share a few hub members. That connects a large group of
     near copies in linear time. Whoever is not then part of the group's largest component is a stray
-    and meets every block of the group, so no link is missed.
+    and meets every block of the group, so no link is missed. With many strays that takes quadratic
+    time, so ``crowds`` may offer another exact way for such groups.
     """
     hubs = f"IF(blocks > 1, least({_HUBS}, size DIV blocks DIV 2), 0)"
     # The same ids are hubs wherever they occur, so overlapping groups mostly repeat their links.
@@ -40,8 +49,20 @@ def link_groups(members: DataFrame, linker: Linker) -> DataFrame:
     dealt = members.selectExpr("*", f"NOT {is_hub} AS late", f"explode({tiles}) AS tile")
     labels = materialize(_label_tiles(dealt, linker))
     strays = _strays(labels.where("blocks > 1"))
-    if strays is not None:
-        labels = labels.union(_label_tiles(_stray_tiles(members, strays), linker))
+    if strays is None:
+        return _links(labels)
+    links = _links(labels)
+    if crowds is not None:
+        counts = strays.groupBy("group").count()
+        crowded = materialize(counts.where(f"count > {crowds.max_strays}"))
+        if not crowded.isEmpty():
+            ids = balanced_join(members, crowded, ["group"], "left_semi").select("id").distinct()
+            links = links.union(crowds.link(ids))
+            strays = materialize(balanced_join(strays, crowded, ["group"], "left_anti"))
+    return links.union(_links(_label_tiles(_stray_tiles(members, strays), linker)))
+
+
+def _links(labels: DataFrame) -> DataFrame:
     links = labels.where("id != label")
     return links.selectExpr("greatest(id, label) AS id", "least(id, label) AS parent")
 

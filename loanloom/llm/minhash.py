@@ -5,7 +5,8 @@
 3. Candidates whose packed low bits estimate a high enough similarity form neighbourhoods.
 4. Within a neighbourhood, links are confirmed on the full sets.
 
-Texts are shuffled only for the last step, and no step lists the pairs of a group.
+Texts are shuffled only for the last step, and no step lists the pairs of a group. A large group that
+is similar without being linked is first taken apart by its members' rarest shingles.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import xxhash
@@ -21,10 +22,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanloom.functions.sql import quote
-from loanloom.llm.components import connected_components, link_groups
+from loanloom.llm.components import Crowds, connected_components, link_groups
 from loanloom.llm.documents import ID, TEXT, WHOLE_TEXT, spare_name
+from loanloom.llm.rare_shingles import possible_links
 from loanloom.llm.tasks import examine_texts
-from loanloom.operators.joins import balanced_join, salted_join
+from loanloom.operators.joins import balanced_join, lookup_join, salted_join
 from loanloom.storage import materialize, tidy
 
 # The chance that banding, or the estimate, loses a pair that lies exactly on the threshold.
@@ -40,7 +42,9 @@ class MinHash:
     """Documents are linked if their sets share at least ``percent`` of their union.
 
     A signature keeps the lowest ``bits`` bits of each of ``permutations`` minima. Groups are split
-    into blocks of about ``block_rows`` documents and ``block_shingles`` shingles at most.
+    into blocks of about ``block_rows`` documents and ``block_shingles`` shingles at most. Up to
+    ``max_strays`` unconnected members of a group are compared with all its blocks; a group with
+    more is regrouped by rare shingles. Neither way loses a link.
     """
 
     percent: int = 80
@@ -49,6 +53,7 @@ class MinHash:
     bits: int = 2
     block_rows: int = 256
     block_shingles: int = 2_000_000
+    max_strays: int = 4_096
 
     def __post_init__(self) -> None:
         if not (10 <= self.percent < 100 and 1 <= self.bits <= 8 and self.permutations % 64 == 0):
@@ -162,9 +167,10 @@ def group_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
     originals = materialize(usable.groupBy("digest").agg(F.min("id").alias("id"), *shared))
     firsts = originals.selectExpr("digest", "id AS parent")
     copies = salted_join(usable.select("digest", "id"), firsts, ["digest"], "left")
-    likely = link_groups(_candidates(originals, minhash), minhash.likely_links)
+    crowds = Crowds(minhash.max_strays, partial(_links_in_crowd, originals, texts, minhash))
+    likely = link_groups(_candidates(originals, minhash), minhash.likely_links, crowds)
     neighbours = _neighbourhoods(connected_components(likely), originals, texts, minhash)
-    confirmed = link_groups(neighbours, minhash.confirmed_links)
+    confirmed = link_groups(neighbours, minhash.confirmed_links, crowds)
     parents = connected_components(confirmed.union(copies.where("id != parent").drop("digest")))
     return sketches.join(parents, "id", "left").selectExpr(
         f"id AS {ID}",
@@ -203,6 +209,21 @@ def _candidates(originals: DataFrame, minhash: MinHash) -> DataFrame:
     return materialize(members.join(signatures.hint("merge"), "id"))
 
 
+@tidy
+def _links_in_crowd(
+    originals: DataFrame, texts: DataFrame, minhash: MinHash, ids: DataFrame
+) -> DataFrame:
+    """The confirmed links among some ids, sought only where rare shingles are shared."""
+
+    def listed(text: str) -> tuple[np.ndarray]:
+        return (minhash.shingles(text).view(np.int64),)
+
+    chosen = lookup_join(texts, ids, ["id"], "left_semi")
+    sets = examine_texts(chosen, lambda: listed, "shingles array<bigint>")
+    parents = connected_components(possible_links(sets, minhash.percent))
+    return link_groups(_neighbourhoods(parents, originals, texts, minhash), minhash.confirmed_links)
+
+
 def _neighbourhoods(
     parents: DataFrame, originals: DataFrame, texts: DataFrame, minhash: MinHash
 ) -> DataFrame:
