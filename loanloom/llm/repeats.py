@@ -9,14 +9,14 @@ from collections.abc import Iterator, Sequence
 from functools import partial
 
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanloom.functions.sql import quote
+from loanloom.functions.sql import is_in, quote
 from loanloom.llm.documents import ID, ROW_KEY, TEXT, add_lists
 from loanloom.llm.spans import replace_spans
 from loanloom.llm.tasks import examine_texts
-from loanloom.operators.joins import salted_join
+from loanloom.operators.joins import HOT_KEY_ROWS, hot_keys
 from loanloom.storage import materialize, tidy
 
 # What ends a unit. It takes the white space that follows it, so that units tile their text.
@@ -117,14 +117,17 @@ def _line_breaks(words: Sequence[str], width: int) -> Iterator[int]:
 
 
 def _later_occurrences(units: DataFrame) -> DataFrame:
-    """All units but the first of their content. A frequent one costs a row per task to rank."""
-    place = F.struct("source", "start")
-    totals = units.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("times"))
-    repeated = totals.where("times > 1").drop("times")
-    # Grouped by content, the right side has no hot keys; a left join does not look for any there.
-    return salted_join(units, repeated, ["digest"], "left").where(
-        "first.source.row_key != source.row_key OR first.start != start"
-    )
+    """All units but the earliest of their digest, each with the place of that ``first`` one.
+
+    Units are shuffled once. Those of a hot digest stay where they are: every task offers its
+    earliest, and the winners, of which there are at most ``MAX_HOT_KEYS``, are broadcast.
+    """
+    is_hot = F.expr(is_in("digest", hot_keys(units, "digest", HOT_KEY_ROWS)))
+    hot, earliest = units.where(is_hot), F.min(F.struct("source", "start"))
+    winners = hot.groupBy("digest").agg(earliest.alias("first"))
+    usual = units.where(~is_hot).withColumn("first", earliest.over(Window.partitionBy("digest")))
+    placed = usual.unionByName(hot.join(F.broadcast(winners), "digest"))
+    return placed.where("first.source.row_key != source.row_key OR first.start != start")
 
 
 def _cuts(later: DataFrame, is_long: str) -> DataFrame:

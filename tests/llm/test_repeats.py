@@ -6,14 +6,16 @@ import random
 
 import pytest
 
-from loanloom.llm import jobs
+from loanloom.llm import jobs, repeats
 from loanloom.llm.repeats import LINES, PARAGRAPHS, remove_repeats
 from tests.llm.support import AWKWARD_TEXTS, by_id, documents, prose, untidy
 from tests.support import read_rows, rows
 
 
 @pytest.mark.usefixtures("nothing_is_small")
-def test_only_the_earliest_of_equal_lines_stays(spark):
+@pytest.mark.parametrize("hot_rows", [3, 100, 100_000])
+def test_only_the_earliest_of_equal_lines_stays(spark, monkeypatch, hot_rows):
+    monkeypatch.setattr(repeats, "HOT_KEY_ROWS", hot_rows)
     draw = random.Random(0)
     pool = [f"{prose(n, 3)} é😀" for n in range(400)] + ["the hot line"] * 200
     styles = (str, str.upper, lambda line: line.replace(" ", " \t"))
