@@ -19,7 +19,18 @@ from loanloom.llm.minhash import drop_near_duplicates
 from loanloom.llm.secrets import redact_secrets
 from loanloom.llm.vocabulary import tokenizer_file
 from loanloom.sources.tables import read_table
-from loanloom.storage import fresh_folder, scratch_space, write_table
+from loanloom.storage import (
+    address,
+    exists,
+    fresh_folder,
+    move_file,
+    read_json,
+    scratch_space,
+    write_json,
+    write_table,
+)
+
+PROGRESS = "progress.json"
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,16 +73,50 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``, storing each result as ``<stage>.parquet``."""
+def run(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None, resume: bool = False
+) -> DataFrame:
+    """Apply the stages to ``documents``, storing each result as ``<stage>.parquet``.
+
+    ``progress.json`` names the input folder and the number of rows that each finished stage kept.
+    With ``resume``, a stopped run on the same, unchanged input goes on after its last such stage.
+    """
     folder = output_dir or fresh_folder(spark, "corpus")
+    source = address(spark, sf_dir)
+    kept_rows = _finished_stages(spark, folder, source) if resume else {}
+    _record_progress(spark, folder, source, kept_rows)
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
+        path = f"{folder}/{name}.parquet"
+        if name in kept_rows:
+            docs = spark.read.parquet(path)
+            continue
         with scratch_space(spark):
-            docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}.parquet")
+            docs = write_table(stage(spark, docs, sf_dir), path)
+        kept_rows[name] = docs.count()
+        _record_progress(spark, folder, source, kept_rows)
     return docs
 
 
+def _finished_stages(spark: SparkSession, folder: str, source: str) -> dict[str, int]:
+    """The row counts of the leading stages that an earlier run has stored in the folder."""
+    if not exists(spark, f"{folder}/{PROGRESS}"):
+        return {}
+    progress = read_json(spark, f"{folder}/{PROGRESS}")
+    finished = list(progress["kept_rows"])
+    if progress["source"] != source or finished != [name for name, _ in STAGES[: len(finished)]]:
+        raise ValueError(f"{folder} holds a run with another input or other stages")
+    return progress["kept_rows"]
+
+
+def _record_progress(
+    spark: SparkSession, folder: str, source: str, kept_rows: dict[str, int]
+) -> None:
+    """Replace the record by renaming, so that a stop cannot leave half of one."""
+    write_json(spark, f"{folder}/{PROGRESS}.partial", {"source": source, "kept_rows": kept_rows})
+    move_file(spark, f"{folder}/{PROGRESS}.partial", f"{folder}/{PROGRESS}")
+
+
 def _boxed(docs: DataFrame) -> DataFrame:
     """Id and text beside the whole row as a struct, where no finding can replace a column."""
     return spread_texts(docs).select(ID, TEXT, F.struct("*").alias("row"))
