@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -67,4 +69,43 @@ def test_a_run_keeps_most_documents_although_executors_lose_their_data(
 
     monkeypatch.setattr(DataFrameWriter, "parquet", write_then_lose)
     assert rows(corpus_pipeline.run(spark, tiny, str(tmp_path))) == expected
-    assert {path.stem for path in tmp_path.iterdir()} == set(dict(corpus_pipeline.STAGES))
+    stored = {path.stem: len(read_rows(tmp_path, path.stem)) for path in tmp_path.glob("*.parquet")}
+    assert stored.keys() == dict(corpus_pipeline.STAGES).keys()
+    assert json.loads((tmp_path / corpus_pipeline.PROGRESS).read_text())["kept_rows"] == stored
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(
+    spark, tiny, given, tmp_path, monkeypatch
+):
+    started, failing = [], set()
+
+    def multiples_of(number):
+        def stage(spark, docs, sf_dir):
+            started.append(number)
+            if number in failing:
+                raise InterruptedError
+            return docs.where(f"doc_id % {number} = 0")
+
+        return f"multiples_of_{number}", stage
+
+    def run(data_dir=tiny, **options):
+        started.clear()
+        return rows(corpus_pipeline.run(spark, data_dir, str(tmp_path), **options), "doc_id")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(multiples_of, (2, 3, 5))))
+    expected = run(resume=True)
+    assert expected and started == [2, 3, 5]
+
+    # The later tables of the first run are still there, but do not belong to the stopped one.
+    failing.add(3)
+    with pytest.raises(InterruptedError):
+        run()
+    failing.clear()
+    assert run(resume=True) == expected and started == [3, 5]
+    assert run(resume=True) == expected and started == []
+
+    with pytest.raises(ValueError, match="another input"):
+        run(given, resume=True)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(multiples_of, (2, 7, 3, 5))))
+    with pytest.raises(ValueError, match="other stages"):
+        run(resume=True)
