@@ -52,13 +52,17 @@ def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(
     spark: SparkSession, data_dir: str, min_chars: int = 120, passage_words: int = 50
 ) -> DataFrame:
-    """Cut the lines and passages that an earlier document already has, and list the cuts."""
+    """Cut the lines and passages that an earlier document already has, and list the cuts.
+
+    Whole lines go at any length; ``min_chars`` and ``passage_words`` say what counts as a passage.
+    """
     docs = _documents(spark, data_dir).select(ID, TEXT)
     cut = remove_repeats(docs, min_chars=min_chars, passage_words=passage_words)
     return cut.selectExpr(
         ID,
         "bigint(size(removed)) AS n_removed",
         "aggregate(removed, 0L, (total, cut) -> total + cut.end - cut.start) AS removed_chars",
+        "bigint(size(filter(removed, cut -> cut.kind = 'passage'))) AS n_passages",
         "removed",
         TEXT,
     )

@@ -12,9 +12,9 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanloom.functions.sql import is_in, quote
+from loanloom.functions.sql import is_in, let, quote
 from loanloom.llm.documents import ID, ROW_KEY, TEXT, add_lists
-from loanloom.llm.spans import replace_spans
+from loanloom.llm.spans import replace_spans, running
 from loanloom.llm.tasks import examine_texts
 from loanloom.operators.joins import HOT_KEY_ROWS, hot_keys
 from loanloom.storage import materialize, tidy
@@ -25,10 +25,10 @@ LINES = r"\n\s*"
 # A passage pasted into the middle of a line is found only if lines also end with their sentences.
 SENTENCE_LINES = r"[.!?\n。！？](?:\s+|(?<=[\n。！？]))"
 
-_UNITS = "units array<struct<start: int, end: int, digest: bigint, words: int>>"
+_UNITS = "units array<struct<start: int, end: int, digest: bigint, words: int, whole: boolean>>"
 _WORD = re.compile(r"\S+")
 
-type Unit = tuple[int, int, int, int]
+type Unit = tuple[int, int, int, int, bool]
 
 
 @tidy
@@ -43,8 +43,9 @@ def remove_repeats(
 
     Units are equal if they agree after NFKC, case folding and collapsing white space. The earliest
     occurrence stays: by the column ``rank`` if given, then by id (nulls last), then by offset.
-    Repeated units that follow each other form one cut, which is made only if it spans ``min_chars``
-    code points; that spares short phrases that recur by chance.
+    Repeated units that follow each other form one cut of the ``kind`` 'passage' if they span
+    ``min_chars`` code points. Elsewhere, every later copy of a whole line (or paragraph, if those
+    are the units) is cut as a 'line', however short. Only short phrases inside a line are spared.
 
     With ``passage_words``, a repeat of more words than that is found wherever it begins and ends.
     Long units are then wrapped into lines of at most three tenths as many words, at places that
@@ -65,7 +66,7 @@ def remove_repeats(
     order = [key for column in (*ranks, ID) for key in (f"{column} IS NULL", column)]
     standing = ", ".join(f"{key} AS key_{number}" for number, key in enumerate(order[:-1]))
     ranked = docs.selectExpr(f"struct({standing}, {ROW_KEY} AS row_key) AS source", TEXT)
-    split = partial(_units, re.compile(unit_end), width)
+    split = partial(_units, re.compile(unit_end), width, min_chars > 0)
     stored = materialize(examine_texts(ranked, lambda: split, _UNITS).drop(TEXT))
     units = stored.selectExpr("source", "inline(units)")
     found = materialize(_cuts(_later_occurrences(units), is_long))
@@ -73,9 +74,13 @@ def remove_repeats(
     return marked.withColumn(TEXT, F.expr(replace_spans(TEXT, "removed")))
 
 
-def _units(unit_end: re.Pattern, width: int | None, text: str) -> tuple[list[Unit]]:
-    units, start = [], 0
-    for end in (*(match.end() for match in unit_end.finditer(text)), len(text)):
+def _units(
+    unit_end: re.Pattern, width: int | None, whole_lines: bool, text: str
+) -> tuple[list[Unit]]:
+    """The units that tile a text and, with ``whole_lines``, one more that spans each line."""
+    units, start, line_start, line_words = [], 0, 0, []
+    ends = [(match.end(), "\n" in match[0]) for match in unit_end.finditer(text)]
+    for end, ends_line in (*ends, (len(text), True)):
         words = _plain_words(text[start:end])
         if width and len(words) > width:
             offsets = [word.start() for word in _WORD.finditer(text, start, end)]
@@ -84,6 +89,11 @@ def _units(unit_end: re.Pattern, width: int | None, text: str) -> tuple[list[Uni
             units += (_unit(offsets[at], offsets[stop], words[at:stop]) for at, stop in lines)
         elif words:
             units.append(_unit(start, end, words))
+        line_words += words
+        if ends_line:
+            if whole_lines and line_words:
+                units.append(_unit(line_start, end, line_words, whole=True))
+            line_start, line_words = end, []
         start = end
     return (units,)
 
@@ -95,8 +105,10 @@ def _plain_words(text: str) -> list[str]:
     return [unicodedata.normalize("NFKC", word).casefold() for word in text.split()]
 
 
-def _unit(start: int, end: int, words: Sequence[str]) -> Unit:
-    return start, end, xxhash.xxh3_64_intdigest(" ".join(words).encode()) - 2**63, len(words)
+def _unit(start: int, end: int, words: Sequence[str], whole: bool = False) -> Unit:
+    """Whole lines are hashed with a seed of their own, so that they equal only whole lines."""
+    digest = xxhash.xxh3_64_intdigest(" ".join(words).encode(), int(whole))
+    return start, end, digest - 2**63, len(words), whole
 
 
 def _line_breaks(words: Sequence[str], width: int) -> Iterator[int]:
@@ -131,20 +143,36 @@ def _later_occurrences(units: DataFrame) -> DataFrame:
 
 
 def _cuts(later: DataFrame, is_long: str) -> DataFrame:
-    """Each document's runs of adjacent repeated units that pass ``is_long``, a test of ``run``."""
+    """Each document's runs of adjacent repeated units that pass ``is_long``, a test of ``run``.
+
+    Of the other runs, the whole lines are cut. A repeated line stands for the units inside it.
+    """
     kept = "first.source.row_key.id AS kept_doc_id, first.start AS kept_start"
-    unit = f"struct(start, end, words, {kept})"
+    unit = f"struct(start, NOT whole AS inside, end, words, {kept})"
     in_order = F.expr(f"sort_array(collect_set({unit})) AS units")
     listed = later.groupBy("source.row_key").agg(in_order)
-    places = "sequence(0, size(units) - 1)"
-    runs = f"""zip_with(
-        filter({places}, n -> NOT get(units, n - 1).end <=> units[n].start),
-        filter({places}, n -> NOT get(units, n + 1).start <=> units[n].end),
-        (head, tail) -> slice(units, head + 1, tail - head + 1))"""
-    long_runs = f"filter({runs}, run -> {is_long})"
-    cut = """aggregate(
-        run, run[0], (best, u) -> IF(u.end - u.start > best.end - best.start, u, best),
-        best -> named_struct('start', run[0].start, 'end', element_at(run, -1).end,
-            'kept_doc_id', best.kept_doc_id, 'kept_start', best.kept_start))"""
-    cuts = listed.selectExpr("row_key", f"transform({long_runs}, run -> {cut}) AS removed")
-    return cuts.where("size(removed) > 0")
+    covered = running("transform(units, u -> u.end)", "greatest({}, {})")
+    outer = let("covered", covered, "filter(units, (u, n) -> n = 0 OR u.end > get(covered, n - 1))")
+    passage = f"array({_cut('run', 'passage')})"
+    line_cuts = f"transform({_runs('lines')}, block -> {_cut('block', 'line')})"
+    lines = let("lines", "filter(run, u -> NOT u.inside)", line_cuts)
+    by_run = f"flatten(transform({_runs('tiles')}, run -> IF({is_long}, {passage}, {lines})))"
+    # As a generator, the test for emptiness does not work the cuts out a second time.
+    removed = f"explode(filter(array({let('tiles', outer, by_run)}), cuts -> size(cuts) > 0))"
+    return listed.selectExpr("row_key", f"{removed} AS removed")
+
+
+def _runs(units: str) -> str:
+    """An array of sorted units that do not overlap, split wherever two of them do not touch."""
+    places = f"transform({units}, (u, n) -> n)"
+    return f"""zip_with(
+        filter({places}, n -> NOT get({units}, n - 1).end <=> {units}[n].start),
+        filter({places}, n -> NOT get({units}, n + 1).start <=> {units}[n].end),
+        (head, tail) -> slice({units}, head + 1, tail - head + 1))"""
+
+
+def _cut(run: str, kind: str) -> str:
+    return f"""aggregate(
+        {run}, {run}[0], (best, u) -> IF(u.end - u.start > best.end - best.start, u, best),
+        best -> named_struct('start', {run}[0].start, 'end', element_at({run}, -1).end,
+            'kept_doc_id', best.kept_doc_id, 'kept_start', best.kept_start, 'kind', '{kind}'))"""
