@@ -56,17 +56,18 @@ def spare_name(df: DataFrame) -> str:
 def sample_texts(df: DataFrame, group: str, size: int) -> DataFrame:
     """At most ``size`` different texts of each group, chosen by their hash, with the group.
 
-    Group sizes give a first cut-off, so only about twice the sample is stored. The exact cut-off
-    is then found among the hashes alone, and the texts stay spread over all tasks.
+    A group's number of different texts gives a first cut-off, so only about twice the sample is
+    stored, however many copies there are. The exact cut-off is then found among the hashes alone,
+    and the texts stay spread over all tasks.
     """
     texts = df.selectExpr(quote(group), TEXT, f"xxhash64({TEXT}) AS draw")
-    sizes = df.groupBy(quote(group)).agg(F.count("*").alias("group_rows"))
-    is_likely = f"(draw / pow(2, 64) + 0.5) * group_rows <= {2 * size + 30}"
-    likely = materialize(lookup_join(texts, sizes, [group]).where(is_likely))
+    sizes = texts.groupBy(quote(group)).agg(F.count_distinct("draw").alias("group_texts"))
+    is_likely = f"(draw / pow(2, 64) + 0.5) * group_texts <= {2 * size + 30}"
+    likely = materialize(lookup_join(texts, sizes, [group]).where(is_likely).distinct())
     place = F.row_number().over(Window.partitionBy(quote(group)).orderBy("draw"))
     ranked = likely.select(quote(group), "draw").distinct().withColumn("place", place)
     chosen = lookup_join(likely, ranked.where(f"place <= {size}"), [group, "draw"], "left_semi")
-    return chosen.select(quote(group), TEXT).distinct()
+    return chosen.select(quote(group), TEXT)
 
 
 def splitters(df: DataFrame, order: Sequence[str], ranges: int) -> list[Row]:

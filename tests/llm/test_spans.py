@@ -50,3 +50,11 @@ def test_splitters_cut_sparse_keys_evenly(spark):
     cuts = splitters(spark.range(20_000).selectExpr("id * id * id AS key"), ["key"], 4)
     assert [round(cut.key ** (1 / 3) / 5_000) for cut in cuts] == [1, 2, 3]
     assert splitters(spark.range(0), ["id"], 4) == []
+
+
+def test_copies_do_not_shrink_a_sample(spark):
+    text = "IF(id < 205, concat('text ', id), 'one text with many copies') AS text"
+    table = spark.range(20_000).selectExpr("id < 5 OR id >= 10000 AS rare", text)
+    sample = sample_texts(table, "rare", 20)
+    assert rows(sample.groupBy("rare").count()) == [(False, 20), (True, 6)]
+    assert rows(sample) == rows(sample_texts(table.distinct(), "rare", 20))
