@@ -2,7 +2,8 @@
 
 Some patterns give a secret away by themselves. Others, such as a user name, a host or an opaque
 string, are everywhere and matter only beside the rest of a credential. These weak candidates are
-interval-joined to the other parts of their paragraph and reported only if their complement is near.
+reported only if their paragraph holds their complement: a certain part anywhere in it, or another
+weak one nearby, which an interval join finds.
 """
 
 from __future__ import annotations
@@ -80,7 +81,8 @@ def find_secrets(docs: DataFrame, reach: int = 200) -> DataFrame:
 
     Certain kinds are always reported. An account name needs a secret, a weak secret needs an
     identifier, and an endpoint needs both, or a certain secret. A partner lies in the same
-    paragraph, at most ``reach`` code points away, and does not overlap the candidate.
+    paragraph and does not overlap the candidate. A certain partner counts at any distance, and a
+    weak one up to ``reach`` code points away.
 
     Null and empty texts have no spans. Each row is judged by its own text, whatever its id.
     """
@@ -119,18 +121,23 @@ def _parts(docs: DataFrame) -> DataFrame:
 
 
 def _linked(parts: DataFrame, reach: int) -> DataFrame:
-    """The weak candidates that have their complement within reach.
+    """The weak candidates whose complement is certain and in their scope, or weak and within reach.
 
-    Intervals meet in bins about as wide as the reach. Only a few parts fit into one, so the join
-    stays linear however many parts a paragraph holds.
+    Weak intervals meet in bins about as wide as the reach, and only a few fit into one. The certain
+    parts of a scope shrink to a last start and a first end per role, which tell whether any of them
+    lies clear of a candidate. So both joins stay linear however many parts a paragraph holds.
     """
+    scope, weak = ["row_key", "scope"], parts.where("NOT certain")
     bins = "explode(sequence((start - {0}) DIV {1}, (end + {0}) DIV {1})) AS bin"
-    candidates = parts.where("NOT certain").selectExpr("*", bins.format(0, reach + 1))
     mate = "struct(start, end, role, certain) AS mate"
-    partners = parts.selectExpr("row_key", "scope", mate, bins.format(reach, reach + 1))
-    pairs = candidates.join(partners.hint("merge"), ["row_key", "scope", "bin"]).where(
-        f"mate.role != role AND greatest(mate.start - end, start - mate.end) BETWEEN 0 AND {reach}"
-    )
+    gap = "greatest(mate.start - end, start - mate.end)"
+    candidates = weak.selectExpr("*", bins.format(0, reach + 1))
+    partners = weak.selectExpr(*scope, mate, bins.format(reach, reach + 1))
+    near = candidates.join(partners.hint("merge"), [*scope, "bin"]).where(f"{gap} <= {reach}")
+    by_role = parts.where("certain").groupBy(*scope, "role", "certain")
+    bounds = by_role.agg(F.max("start").alias("start"), F.min("end").alias("end"))
+    vouched = weak.join(bounds.selectExpr(*scope, mate).hint("merge"), scope)
+    pairs = near.drop("bin").unionByName(vouched).where(f"mate.role != role AND {gap} >= 0")
     company = pairs.groupBy("row_key", "start", "end", "kind_no", "role").agg(
         F.expr(f"any(mate.role = '{IDENTIFIER}') AS by_identifier"),
         F.expr(f"any(mate.role = '{SECRET}') AS by_secret"),

@@ -20,7 +20,9 @@ LINKED = {
     OPAQUE: [],
     f"{ACCESS_ID}\n\n{OPAQUE}": ["access"],
     f"{ACCESS_ID}{' ' * 200}{OPAQUE}": ["access", "opaque"],
-    f"{ACCESS_ID}{' ' * 201}{OPAQUE}": ["access"],
+    f"{ACCESS_ID}{' ' * 201}{OPAQUE}": ["access", "opaque"],
+    f"login=me{' ' * 200}{OPAQUE}": ["account", "opaque"],
+    f"login=me{' ' * 201}{OPAQUE}": [],
     f"{OPAQUE}{' ' * 200}{ACCESS_ID}": ["opaque", "access"],
     "Server=db.example.test;Uid=made_up;Pwd=abc123": ["host", "account", "passcode"],
     "user: made_up visits https://example.test/ from 192.0.2.1": [],
@@ -59,6 +61,23 @@ def test_weak_candidates_need_their_complement_in_scope(spark):
     assert {text: kinds[number] for number, text in enumerate(LINKED)} == LINKED
 
 
+def test_a_certain_part_vouches_for_its_whole_paragraph(spark):
+    # All of these credentials are made up for the test.
+    far, digits = " " * 5_000, "0123456789abcdef" * 2
+    block = f"{ACCESS_ID}\naws_session_token = {'madeUp' * 100}\naws_secret_access_key = {OPAQUE}"
+    expected = {
+        block: "*\naws_session_*\naws_secret_access_*",
+        f"{OPAQUE}{far}{ACCESS_ID}": f"*{far}*",
+        f"login=me{far}password=made-up{far}192.0.2.1": f"*{far}*{far}*",
+        f"{ACCESS_ID}{far}pin=1234 at 192.0.2.1": f"*{far}* at *",
+        f"https://example.test/{digits}{far}{digits}": f"*{far}*",
+        f"https://example.test/{digits}/x/{digits}": "https://example.test/*/x/*",
+        f"{ACCESS_ID}{far}\n\n{OPAQUE}": f"*{far}\n\n{OPAQUE}",
+    }
+    redacted = by_id(redact_secrets(documents(spark, expected), "*"), "text")
+    assert redacted == dict(enumerate(expected.values()))
+
+
 def test_a_long_paragraph_full_of_credentials_is_redacted_whole(spark):
     text = "é user=made_up password=0123456789abcdef0123456789 " * 5_000
     assert by_id(redact_secrets(documents(spark, [text]), "*"), "text") == {0: "é * * " * 5_000}
