@@ -25,7 +25,7 @@ from loanloom.storage import materialize, tidy
 # Chinese and Japanese are written without spaces, so each of their characters is a word.
 WORD = re.compile(r"[^\W\u2e80-\u9fff]+|\w")
 
-_LEAKS = "array<struct<start: int, end: int, item_id: bigint, edits: int>>"
+_HIT = "struct<start: int, end: int, item_id: bigint, edits: int, short: boolean, whole: boolean>"
 
 
 @tidy
@@ -40,8 +40,11 @@ def find_leaks(
 
     ``items`` has item_id and text. Case and punctuation are ignored, and up to ``error_percent`` of
     an item's words may be replaced, left out or added. Of occurrences so close that they could
-    overlap, the earliest with the fewest edits is listed. Null items and those under ``min_words``
-    words prove nothing and match nothing; repeated items count once. Null texts are clean.
+    overlap, the earliest with the fewest edits is listed. Null items and those without a word
+    match nothing; repeated items count once. Null texts are clean.
+
+    Items under ``min_words`` words must occur without an edit, and are listed as ``short_leaks``.
+    So few words also meet by chance, so they contaminate only a text that holds nothing else.
 
     Items are broadcast in blocks of about ``block_chars`` characters. One block needs no shuffle.
     Several take a pass over the texts each, of which only the findings are stored, and one join.
@@ -59,13 +62,21 @@ def find_leaks(
             lambda rows: ItemMatcher(rows, error_percent, min_words),
             [tuple(row) for row in share],
         )
-        return F.sort_array(text_findings(load, f"found {_LEAKS}")["found"])
+        return F.sort_array(text_findings(load, f"found array<{_HIT}>")["found"])
 
     if blocks == 1:
         marked = docs.withColumn("leaks", leaks_of(0))
     else:
         marked = add_lists(docs, _gathered(docs, map(leaks_of, range(blocks))), "leaks")
-    return marked.withColumn("contaminated", F.size("leaks") > 0)
+    fields = ", ".join(f"'{name}', hit.{name}" for name in ("start", "end", "item_id", "edits"))
+    listed = f"transform(filter(leaks, hit -> {{}}), hit -> named_struct({fields}))"
+    return marked.withColumns(
+        {
+            "leaks": F.expr(listed.format("NOT hit.short")),
+            "contaminated": F.expr("exists(leaks, hit -> NOT hit.short OR hit.whole)"),
+            "short_leaks": F.expr(listed.format("hit.short")),
+        }
+    )
 
 
 def _gathered(docs: DataFrame, searches: Iterable[Column]) -> DataFrame:
@@ -79,15 +90,19 @@ def _gathered(docs: DataFrame, searches: Iterable[Column]) -> DataFrame:
 
 
 class ItemMatcher:
-    """Finds the approximate occurrences of a block of (item_id, text) items in single texts."""
+    """Finds the approximate occurrences of a block of (item_id, text) items in single texts.
+
+    Each hit also says whether its item is short, and whether it covers all words of the text.
+    """
 
     def __init__(self, items: Iterable[tuple[int, str]], error_percent: int, min_words: int):
         self._items: list[tuple[int, list[str], int]] = []
+        self._min_words = min_words
         places = defaultdict(list)
         for item_id, text in items:
             words = _plain(text).split()
-            if len(words) >= max(min_words, 1):
-                budget = len(words) * error_percent // 100
+            if words:
+                budget = len(words) * error_percent // 100 if len(words) >= min_words else 0
                 cuts = [len(words) * piece // (budget + 1) for piece in range(budget + 2)]
                 for start, end in zip(cuts, cuts[1:]):
                     places[" ".join(words[start:end])].append((len(self._items), end))
@@ -97,12 +112,12 @@ class ItemMatcher:
             self._pieces.add_word(f" {piece} ", owners)
         self._pieces.make_automaton()
 
-    def __call__(self, text: str) -> tuple[list[tuple[int, int, int, int]]]:
+    def __call__(self, text: str) -> tuple[list[tuple[int, int, int, int, bool, bool]]]:
         plain = _plain(text)
         windows = self._windows(plain) if self._items else {}
         words = plain.split() if windows else []
         found = [
-            match
+            (*match, match[:2] == (0, len(words) - 1))
             for number, spans in windows.items()
             for start, end in _merged(spans)
             if (match := self._verify(number, words[start:end], start))
@@ -123,14 +138,14 @@ class ItemMatcher:
         return windows
 
     def _verify(self, number: int, window: list[str], offset: int) -> tuple | None:
-        """The first and last word, item id and edits of the item's best match in a window."""
+        """The first and last word, item id, edits and shortness of a window's best match."""
         item_id, item, budget = self._items[number]
         distances = list(suffix_distances(item, window))
         if (edits := min(distances)) > budget:
             return None
         last = distances.index(edits)
         reach = list(suffix_distances(item[::-1], window[last::-1])).index(edits)
-        return offset + last - reach, offset + last, item_id, edits
+        return offset + last - reach, offset + last, item_id, edits, len(item) < self._min_words
 
 
 def suffix_distances(pattern: Sequence[str], words: Iterable[str]) -> Iterator[int]:

@@ -108,7 +108,9 @@ def near_duplicates(spark: SparkSession, data_dir: str, percent: int = 85) -> Da
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the benchmark items that each document holds, verbatim or slightly edited."""
     searched = find_leaks(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
-    return searched.selectExpr(ID, "contaminated", "bigint(size(leaks)) AS n_leaks", "leaks")
+    return searched.selectExpr(
+        ID, "contaminated", "bigint(size(leaks)) AS n_leaks", "leaks", "short_leaks"
+    )
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:
