@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from itertools import starmap
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from loanloom.functions.numeric import finite
-from loanloom.functions.sql import constants, let, literal, named, quote
+from loanloom.functions.sql import constants, literal, named
 from loanloom.operators.aggregates import aggregate
-from loanloom.operators.joins import balanced_join, union_all
+from loanloom.operators.joins import balanced_join, restrict, union_all
+from loanloom.operators.matrices import CHUNK_ROWS, SMALL_BATCHES
 from loanloom.schemas import APPLICATIONS, CLIENT, CREDIT_TABLES, HISTORIES, Table
+from loanloom.session import defaults
 from loanloom.storage import list_names, materialize, move_file, scratch_folder, scratch_space
 
 ROWS_PER_DOCUMENT = 20_000
@@ -20,6 +25,8 @@ ROWS_PER_DOCUMENT = 20_000
 DOCUMENTS_PER_FILE = 10_000
 
 _TAB = literal("\t")
+_FIRST_COLUMN = literal(r'":\{"\w++":\{([^}]*+)')
+_NULL_CELL = literal('":null(?<=[0-9]":null)')
 _UNDIVIDED = ("1L AS parts", "0L AS part")
 _IS_APPLICATION = f"table_no = {CREDIT_TABLES.index(APPLICATIONS)}"
 
@@ -57,7 +64,8 @@ def to_whole_bundles(
 def write_bundle_lines(bundles: DataFrame, path: str, compression: str = "gzip") -> None:
     """Write one document per line, replacing an earlier export."""
     writer = bundles.select("document").write.option("maxRecordsPerFile", DOCUMENTS_PER_FILE)
-    writer.mode("overwrite").text(path, compression)
+    with defaults(bundles.sparkSession, SMALL_BATCHES):
+        writer.mode("overwrite").text(path, compression)
 
 
 def write_bundle_files(bundles: DataFrame, root: str) -> None:
@@ -73,23 +81,27 @@ def write_bundle_files(bundles: DataFrame, root: str) -> None:
 
 
 def count_written(spark: SparkSession, path: str) -> DataFrame:
-    """Per client in a folder of bundle lines: the rows of each history, and all missing_cells."""
-    schema = ", ".join(
-        f"{quote(t.bundle_key)} map<string, map<string, string>>" for t in CREDIT_TABLES
+    """Per client in a folder of ``write_bundle_lines``: each history's rows, and missing_cells.
+
+    The text is searched rather than parsed cell by cell. Every pattern holds an unescaped quote and
+    a colon, which only the end of a key can match. A table's first column holds whole numbers.
+    """
+    application = f"substring_index(value, {literal(json.dumps(HISTORIES[0].bundle_key) + ':')}, 1)"
+    searched = spark.read.text(path).selectExpr(
+        f"regexp_extract_all(value, {_FIRST_COLUMN}) AS firsts",
+        f"regexp_count({application}, {_NULL_CELL}) AS in_application",
+        f"regexp_count(value, {_NULL_CELL}) AS in_all",
     )
-    bundles = spark.read.text(path).selectExpr(f"from_json(value, {literal(schema)}) AS bundle")
-    columns = {table: f"map_values(bundle.{quote(table.bundle_key)})" for table in CREDIT_TABLES}
-    nulls = "aggregate({}, 0L, (n, c) -> n + size(filter(map_values(c), cell -> cell IS NULL)))"
-    counts = bundles.selectExpr(
-        f"bigint(map_values({columns[APPLICATIONS]}[0])[0]) AS {CLIENT}",
-        *named({table.name: f"size({columns[table]}[0])" for table in HISTORIES}),
-        f"{nulls.format(columns[APPLICATIONS])} AS in_application",
-        f"{' + '.join(nulls.format(columns[table]) for table in HISTORIES)} AS in_histories",
+    first = {table: f"firsts[{number}]" for number, table in enumerate(CREDIT_TABLES)}
+    counts = searched.selectExpr(
+        f"try_cast(substring_index({first[APPLICATIONS]}, ':', -1) AS bigint) AS {CLIENT}",
+        *named({table.name: f"regexp_count({first[table]}, ':')" for table in HISTORIES}),
+        "in_application",
+        "in_all",
     )
     totals = {table.name: f"sum({table.name})" for table in HISTORIES}
-    return aggregate(
-        counts, [CLIENT], {**totals, "missing_cells": "max(in_application) + sum(in_histories)"}
-    )
+    missing = "max(in_application) + sum(in_all - in_application)"
+    return aggregate(counts, [CLIENT], {**totals, "missing_cells": missing})
 
 
 def _json_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -114,9 +126,19 @@ def _pieces(rows: DataFrame) -> DataFrame:
         for number, table in enumerate(CREDIT_TABLES)
     }
     parts = aggregate(rows, [CLIENT, "part", "parts"], gathered)
-    return parts.where(f"size({APPLICATIONS.name}) > 0").selectExpr(
-        CLIENT, "part", "parts", *named({t.name: _json_columns(t) for t in CREDIT_TABLES})
+    ordered = parts.where(f"size({APPLICATIONS.name}) > 0").selectExpr(
+        CLIENT, "part", "parts", *named({name: f"sort_array({name})" for name in gathered})
     )
+    layout = {table.name: (len(table.columns), table is APPLICATIONS) for table in CREDIT_TABLES}
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk in pa.table(batch).to_batches(CHUNK_ROWS):
+                tables = [_json_columns(chunk, name, *own) for name, own in layout.items()]
+                yield pa.record_batch([*chunk.columns[: -len(tables)], *tables], chunk.column_names)
+
+    keys = ordered.drop(*layout).schema.toDDL()
+    return ordered.mapInArrow(spell, ", ".join([keys, *(f"{t} array<string>" for t in layout)]))
 
 
 def _documents(pieces: DataFrame) -> DataFrame:
@@ -129,8 +151,10 @@ def _in_parts(rows: DataFrame, rows_per_document: int) -> DataFrame:
     """Add ``parts``, the client's number of documents, and ``part``, the one a row goes into."""
     sizes = aggregate(rows, [CLIENT], {"parts": f"ceil(count(1) / {rows_per_document})"})
     large = materialize(sizes.where("parts > 1"))
+    # Unlike an inner join, a semi join is applied at the scans, before any cell is spelled.
+    of_large = restrict(rows, large, [CLIENT])
     # Serial numbers also part identical rows. A retry may change them, so they are stored.
-    numbered = balanced_join(rows, large, [CLIENT]).selectExpr(
+    numbered = balanced_join(of_large, large, [CLIENT]).selectExpr(
         "*", "monotonically_increasing_id() AS serial"
     )
     part = f"IF({_IS_APPLICATION}, sequence(0, parts - 1), array(pmod(xxhash64(serial), parts)))"
@@ -146,14 +170,26 @@ def _json_value(column: str, kind: str) -> str:
     return f"coalesce(string({finite(column) if kind == 'double' else column}), 'null')"
 
 
-def _json_columns(table: Table) -> str:
-    """Each column's ``label:value`` list, with labels that no other part of the client uses."""
-    label = "i" if table is APPLICATIONS else "i * parts + part"
-    labels = f"""transform(rows, (cells, i) -> concat('"', {label}, '":'))"""
-    values = "array_join(zip_with(labels, rows, (label, cells) -> concat(label, cells[j])), ',')"
-    columns = f"transform(sequence(0, {len(table.columns) - 1}), j -> {values})"
-    rows = f"transform(sort_array({table.name}), cells -> split(cells, {_TAB}))"
-    return let("rows", rows, let("labels", labels, columns))
+def _json_columns(pieces: pa.RecordBatch, name: str, width: int, is_repeated: bool) -> pa.Array:
+    """Each column's ``label:value`` list, for every piece's rows of the table ``name``.
+
+    No other part of the client uses these labels, unless the table ``is_repeated`` in all parts.
+    """
+    sizes = pieces[name].value_lengths().to_numpy()
+    offsets, owner = np.append(0, sizes.cumsum()), np.arange(len(pieces)).repeat(sizes)
+    labels = np.arange(len(owner)) - offsets[owner]
+    if not is_repeated:
+        labels = labels * pieces["parts"].to_numpy()[owner] + pieces["part"].to_numpy()[owner]
+    keys = pc.binary_join_element_wise('"', pa.array(labels).cast(pa.string()), '"', "")
+    cells = pc.split_pattern(pieces[name].flatten().cast(pa.string()), "\t").flatten()
+    columns = []
+    for column in range(width):
+        values = cells.take(np.arange(column, len(cells), width))
+        members = pa.ListArray.from_arrays(offsets, pc.binary_join_element_wise(keys, values, ":"))
+        columns.append(pc.binary_join(members, ","))
+    by_piece = np.arange(width * len(pieces)).reshape(width, -1).T.ravel()
+    texts = pa.concat_arrays(columns).take(by_piece)
+    return pa.ListArray.from_arrays(np.arange(len(pieces) + 1) * width, texts)
 
 
 def _json_table(table: Table) -> str:
