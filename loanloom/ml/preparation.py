@@ -210,7 +210,7 @@ class VectorPreparation(Fitted):
         scales = np.array([deviation or 1.0 for deviation in self.deviations])
 
         # Spark would interpret a lambda over the array cell by cell.
-        def prepare(features: pa.Array) -> pa.Array:
+        def prepare(features: pa.Array, sizes: pa.Array) -> pa.Array:
             present = features.drop_null()
             if not len(present):
                 return pa.nulls(len(features), pa.list_(pa.float64()))
@@ -221,7 +221,9 @@ class VectorPreparation(Fitted):
             points /= scales
             if not features.null_count:
                 return to_lists(points)
-            absent = features.is_null().to_numpy(False)
+            absent = sizes.is_null().to_numpy(False)
             return to_lists(points).take(pa.array(np.cumsum(~absent) - 1, mask=absent))
 
-        return dataset.withColumn(FEATURES, F.arrow_udf(prepare, "array<double>")(FEATURES))
+        # Read twice, the array is not inlined into the call, where nested lambdas would fail.
+        prepared = F.arrow_udf(prepare, "array<double>")(FEATURES, F.array_size(FEATURES))
+        return dataset.withColumn(FEATURES, prepared)
