@@ -5,12 +5,14 @@ from __future__ import annotations
 import pyarrow.parquet as pq
 import pytest
 
+from loanloom.credit import builder as building
 from loanloom.credit.builder import FeatureBuilder, fit_on_train
 from loanloom.credit.tables import cascade, pad_history
 from loanloom.operators.columns import distinct_names, exact_column, exact_names
 from loanloom.plans import features, features_sql
 from loanloom.plans.folders import read_split_tables
 from loanloom.schemas import CREDIT_TABLES
+from loanloom.sizing import local_table
 from loanloom.sources.tables import read_credit_tables
 from tests.support import (
     assert_same_rows,
@@ -225,3 +227,21 @@ def test_cutting_or_padding_twice_changes_nothing(spark, tiny):
     assert padded.dtypes[:-1] == tables["bureau"].dtypes
     assert tables["bureau"].count() < padded.count()
     assert pad_history(padded, applications, "SK_ID_BUREAU").count() == padded.count()
+
+
+def test_features_are_described_without_a_text_key_for_every_cell(spark, monkeypatch):
+    own = [("train", [1.0, None]), ("train", [3.0, 4.0]), ("it's", [5.0, None]), (None, [6.0, 7.0])]
+    matrix = local_table(spark, own, "split string, features array<double>")
+    aggregate, key_types = building.aggregate, []
+
+    def recorded(df, keys, aggregates):
+        key_types.extend(dict(df.dtypes)[key] for key in keys)
+        return aggregate(df, keys, aggregates)
+
+    monkeypatch.setattr(building, "aggregate", recorded)
+    assert building._describe(matrix, ["a", "b"]) == {
+        "a": {"train": (2, 0, 2.0), "it's": (1, 0, 5.0), None: (1, 0, 6.0)},
+        "b": {"train": (2, 1, 4.0), "it's": (1, 1, None), None: (1, 0, 7.0)},
+    }
+    assert key_types == ["int"]
+    assert building._describe(matrix.limit(0), ["a", "b"]) == {"a": {}, "b": {}}
