@@ -75,8 +75,14 @@ def score_bundles(
     folder = output_folder(spark, data_dir, output_dir)
     if model_dir is None:
         model_dir = f"{folder}/model"
-        fit_and_save(spark, data_dir, model_dir)
-    parsed = _parsed(spark, data_dir, requests_dir)
+        # Parsing needs no model, so it can use the cores that training leaves idle.
+        parsed, _ = together(
+            spark,
+            lambda: _parsed(spark, data_dir, requests_dir),
+            lambda: fit_and_save(spark, data_dir, model_dir),
+        )
+    else:
+        parsed = _parsed(spark, data_dir, requests_dir)
     responses = CreditModel.load(model_dir).answer(parsed)
     partial = bundle_reader.partial_requests(parsed)
     written = write_tables({"responses": responses, "partial_requests": partial}, folder)
